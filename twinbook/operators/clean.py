@@ -24,10 +24,10 @@ def fallback_column(df: DataFrame, target: str = "target_id", source: str = "key
                     flag: str | None = "from_keyword") -> DataFrame:
     """A null or '' ``target`` takes ``source``; no trimming."""
     use = F.col(target).isNull() | (F.col(target) == "")
-    out = df.withColumn(target, F.when(use, F.col(source)).otherwise(F.col(target)))
+    cols = {target: F.when(use, F.col(source)).otherwise(F.col(target))}
     if flag:
-        out = out.withColumn(flag, use)
-    return out
+        cols[flag] = use
+    return df.withColumns(cols)
 
 
 def drop_total_rows(df: DataFrame, column: str = "profile_id") -> DataFrame:

@@ -140,7 +140,7 @@ def period_label(calls: DataFrame) -> DataFrame:
         return F.coalesce(*[F.when(args[k] != "", args[k]) for k in keys])
 
     def as_date(c):
-        return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, F.lit("yyyy-M-d")))
+        return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "yyyy-M-d"))
 
     start_text, end_text = first_present(START_ARGS), first_present(END_ARGS)
     in_report = F.regexp_extract_all(args["report_date"], F.lit(r"([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"), F.lit(1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +24,9 @@ def warehouse_scan(spark: SparkSession, table: DataFrame, sids: DataFrame,
     sql = (f"SELECT {cols} FROM {{table}} t LEFT SEMI JOIN {{sids}} s "
            f"ON CAST(t.sid AS STRING) = s.sid "
            f"WHERE t.`{date_column}` BETWEEN :start_date AND :end_date")
-    return spark.sql(sql, args={"start_date": F.lit(start_date).cast("date"),
-                                "end_date": F.lit(end_date).cast("date")},
-                     table=table, sids=sids.select("sid"))
+    args = {"start_date": datetime.date.fromisoformat(start_date),
+            "end_date": datetime.date.fromisoformat(end_date)}
+    return spark.sql(sql, args=args, table=table, sids=sids.select("sid"))
 
 
 def _sums(metrics: Sequence[str]) -> list[Column]:

@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings applied by ``configure``: JSON bodies and maps with a repeated key
 # keep the last value (as JSON parsers commonly do), AQE re-plans joins and partition
-# counts at run time, and skewed join partitions are split.
+# counts at run time, and skewed join partitions are split.  Constraint
+# propagation is off: decoding builds wide projections of generated variant
+# paths, on which inferring constraints takes minutes and finds nothing.
 SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

@@ -174,11 +174,11 @@ def _with_total(df: DataFrame, depth: int) -> DataFrame:
 
     At each level the keys are walked in order; a key holding a list returns the
     level's own total when it has one, an object key is searched first, and the
-    level's own total is the fallback.  Per-level totals and list flags are
-    computed once as columns, so the search itself stays a small expression.
+    level's own total is the fallback.  Every level's own total and list flag is
+    computed once as a column, which the (cached) search expression refers to.
     """
-    return df.withColumns(_total_columns(depth)).withColumn(
-        "declared_total", F.expr(_total_search_sql(depth))).drop(*_total_columns(depth).keys())
+    cols, search = _total_exprs(depth)
+    return df.withColumns(cols).withColumn("declared_total", search).drop(*cols)
 
 
 @lru_cache(maxsize=None)
@@ -186,25 +186,14 @@ def _total_nodes(depth: int) -> tuple[tuple[str, ...], ...]:
     return tuple([()] + _preorder(depth))
 
 
-def _total_columns(depth: int) -> dict[str, Column]:
-    nodes = _total_nodes(depth)
-    return _total_columns_cached(depth) if nodes else {}
-
-
 @lru_cache(maxsize=None)
-def _total_columns_cached(depth: int) -> dict[str, Column]:
+def _total_exprs(depth: int) -> tuple[dict[str, Column], Column]:
     nodes = _total_nodes(depth)
+    index = {p: i for i, p in enumerate(nodes)}
     cols = {f"_t{i}": F.expr(_local_total_sql(p)) for i, p in enumerate(nodes)}
     cols.update({f"_a{i}": F.expr(
         f"try_variant_get({_V}, '{_vpath(p)}', 'array<variant>') IS NOT NULL")
         for i, p in enumerate(nodes) if p})
-    return cols
-
-
-@lru_cache(maxsize=None)
-def _total_search_sql(depth: int) -> str:
-    nodes = _total_nodes(depth)
-    index = {p: i for i, p in enumerate(nodes)}
 
     def search(path: tuple[str, ...], left: int) -> str:
         local = f"_t{index[path]}"
@@ -214,7 +203,8 @@ def _total_search_sql(depth: int) -> str:
                    f"{search(path + (k,), left - 1)} END" for k in LIST_KEYS]
         return "coalesce(" + ", ".join(per_key + [local]) + ")"
 
-    return f"CASE WHEN {_V} IS NOT NULL THEN {search((), depth)} END"
+    found = F.expr(f"CASE WHEN {_V} IS NOT NULL THEN {search((), depth)} END")
+    return cols, found
 
 
 # ---------------------------------------------------------------- public API

@@ -17,14 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window
 
 from twinbook.sources import envelope
 
 DEFAULT_MAX_PAGES = 1000
 
 
-def _per_call(responses: DataFrame) -> DataFrame:
-    d = envelope.decode(responses, with_total=True)
+def _per_call(responses: DataFrame, with_total: bool = True) -> DataFrame:
+    d = envelope.decode(responses, with_total=with_total)
     return d.withColumn("n_records", F.coalesce(F.size("items"), F.lit(0)))
 
 
@@ -65,14 +66,15 @@ def page_audit(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> Data
 
 def skipped_batches(responses: DataFrame) -> DataFrame:
     """Request batches with a timeout: all their pages are lost, even landed ones."""
-    calls = _per_call(responses)
+    calls = _per_call(responses, with_total=False)
     out = calls.groupBy("request_id").agg(
         F.first("tool_name").alias("tool_name"), F.first("user_key").alias("user_key"),
         F.min_by("shop_values", F.struct("page_no", "attempt", "response_id")).alias("shop_values"),
         F.count_distinct(F.when(F.col("status") == "ok", F.col("page_no"))).alias("pages_landed"),
         F.sum("n_records").alias("records_lost"),
-        F.min(F.when(F.col("status") == "timeout", F.col("fetched_at"))).alias("timed_out_at"))
-    return out.where(F.col("timed_out_at").isNotNull()).select(
+        F.min(F.when(F.col("status") == "timeout", F.col("fetched_at"))).alias("timed_out_at"),
+        F.bool_or(F.col("status") == "timeout").alias("_timed_out"))
+    return out.where(F.col("_timed_out")).select(
         "request_id", "tool_name", "user_key", "shop_values",
         F.col("pages_landed").cast("bigint"), F.col("records_lost").cast("bigint"),
         "timed_out_at")
@@ -90,8 +92,9 @@ def landing_selection(responses: DataFrame) -> DataFrame:
     each with the declared total of its page."""
     calls = envelope.without_timeouts(_per_call(responses), responses)
     ok = calls.where(F.col("outcome") == "ok")
-    best = ok.groupBy("request_id", "page_no").agg(F.max("attempt").alias("attempt"))
-    chosen = ok.join(best, ["request_id", "page_no", "attempt"], "left_semi")
+    page = Window.partitionBy("request_id", "page_no")
+    chosen = ok.withColumn("_best", F.max("attempt").over(page)).where(
+        F.col("attempt") == F.col("_best"))
     recs = envelope.explode_records(
         chosen, list(envelope.RECORD_COLUMNS) + ["declared_total"])
     return recs.select("response_id", "record_ord", "request_id", "user_key", "tool_name",
