@@ -66,36 +66,29 @@ def record_scope_keys(records: DataFrame, key_field: str) -> DataFrame:
     return records.withColumns({"_scope_sid": sid, "_scope_item": item})
 
 
-def covered_shops(calls: DataFrame, shops: DataFrame) -> DataFrame:
-    """(response_id, sid) of the shops each call covered.
-
-    A call names its shops in ``shop_values``; an empty list means all of the
-    user's shops in the roster.
-    """
-    named = calls.where(F.size("shop_values") > 0).select(
-        "response_id", F.explode("shop_values").alias("sid"))
-    everyone = calls.where(F.size("shop_values") == 0).select("response_id", "user_key").join(
-        shops.select("user_key", "sid"), "user_key").select("response_id", "sid")
-    return named.unionByName(everyone)
-
-
-def scope_to_listing(records: DataFrame, calls: DataFrame, lines: DataFrame,
-                     shops: DataFrame, key_field: str) -> DataFrame:
+def scope_to_listing(records: DataFrame, lines: DataFrame, shops: DataFrame,
+                     key_field: str) -> DataFrame:
     """Keep records whose (sid, item) is listed by a shop the call covered.
 
-    ``records`` needs ``response_id`` and the fields used by
-    ``record_scope_keys``; records with no sid or a blank or '-' item are
-    dropped.  Adds ``_scope_sid`` and ``_scope_item``.
+    ``records`` carry their call's ``user_key`` and ``shop_values`` and the
+    fields used by ``record_scope_keys``.  A call covers the shops it names, or
+    all of its user's roster shops when it names none; the first case needs no
+    join at all, the second one semi-join on (user, shop).  Records with no sid
+    or a blank or '-' item are dropped.  Adds ``_scope_sid`` and ``_scope_item``.
     """
     keyed = record_scope_keys(records, key_field).where(
         F.col("_scope_sid").isNotNull() & F.col("_scope_item").isNotNull()
         & ~F.col("_scope_item").isin("", "-"))
     listed = listing_keys(lines, [key_field]).select(
         F.col("sid").alias("_scope_sid"), F.col("item").alias("_scope_item"))
-    cover = covered_shops(calls, shops).select(
-        "response_id", F.col("sid").alias("_scope_sid")).distinct()
-    return keyed.join(listed, ["_scope_sid", "_scope_item"], "left_semi").join(
-        cover, ["response_id", "_scope_sid"], "left_semi")
+    in_listing = keyed.join(listed, ["_scope_sid", "_scope_item"], "left_semi")
+    named = in_listing.where((F.size("shop_values") > 0)
+                             & F.array_contains("shop_values", F.col("_scope_sid")))
+    roster_shops = shops.where(F.col("sid").isNotNull()).select(
+        "user_key", F.col("sid").alias("_scope_sid")).distinct()
+    everyone = in_listing.where(F.size("shop_values") == 0).join(
+        roster_shops, ["user_key", "_scope_sid"], "left_semi")
+    return named.unionByName(everyone)
 
 
 # ---------------------------------------------------------------- enrichment

@@ -103,8 +103,11 @@ def calls_of(t: Tables, tool_name: str) -> DataFrame:
 
 def tool_records(t: Tables, tool_name: str, fields, drop_timeouts: bool = True) -> DataFrame:
     """Decoded records of one tool with the named fields as text columns."""
-    calls = calls_of(t, tool_name)
-    recs = envelope.explode_records(envelope.decode(calls), CALL_COLUMNS)
+    if t.decoded_calls is not None:
+        decoded = t.decoded_calls.where(F.col("tool_name") == tool_name)
+    else:
+        decoded = envelope.decode(calls_of(t, tool_name))
+    recs = envelope.explode_records(decoded, CALL_COLUMNS)
     if drop_timeouts:
         recs = envelope.without_timeouts(recs, t.tool_responses)
     return envelope.record_fields(recs, fields)
@@ -134,8 +137,7 @@ SETTLEMENT_FIELDS = ("sid", "store_id", "sids", "msku", "seller_sku", "sellerSku
 def settlement_tool(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(records after scoping and cleaning, raw records) of the settlement tool."""
     recs = tool_records(t, "settlement_report", SETTLEMENT_FIELDS)
-    scoped = scope.scope_to_listing(recs, calls_of(t, "settlement_report"), t.listing_records,
-                                    shops(t, roster.TEXT_TOOL), "msku")
+    scoped = scope.scope_to_listing(recs, t.listing_records, shops(t, roster.TEXT_TOOL), "msku")
     cleaned = clean.require_keys(scoped, ["sid", "msku", "reportDateMonth"])
     return cleaned, recs
 
@@ -208,8 +210,7 @@ def performance_tool(t: Tables, metric_fields) -> tuple[DataFrame, DataFrame]:
     recs = tool_records(t, "asin_performance", PERFORMANCE_FIELDS + tuple(metric_fields))
     filled = scope.fill_single_shop(recs, calls_of(t, "asin_performance"),
                                     shops(t, roster.TEXT_TOOL))
-    scoped = scope.scope_to_listing(filled, calls_of(t, "asin_performance"), t.listing_records,
-                                    shops(t, roster.TEXT_TOOL), "asin")
+    scoped = scope.scope_to_listing(filled, t.listing_records, shops(t, roster.TEXT_TOOL), "asin")
     cleaned = clean.require_keys(scoped, ["asin"])
     resolved = clean.resolve_nested_key(cleaned)
     return clean.constant_dimensions(resolved), recs

@@ -393,8 +393,7 @@ def scope_to_listing(spark, base_dir):
     """Settlement records whose shop and sku a covered shop lists."""
     t = _t(spark, base_dir)
     recs = _records(t, ["settlement_report"], C.SETTLEMENT_FIELDS)
-    kept = scope.scope_to_listing(recs, C.calls_of(t, "settlement_report"), t.listing_records,
-                                  C.shops(t, roster.TEXT_TOOL), "msku")
+    kept = scope.scope_to_listing(recs, t.listing_records, C.shops(t, roster.TEXT_TOOL), "msku")
     return kept.select("response_id", "record_ord", F.col("_scope_sid").alias("sid"),
                        F.col("_scope_item").alias("item"))
 
@@ -540,7 +539,7 @@ def case_suite(spark, base_dir):
 def suite_summary(spark, base_dir):
     """Pass or fail verdict and key counts of every reconciliation case."""
     from twinbook.plans import runner
-    return runner.suite_summary(_t(spark, base_dir))
+    return runner.suite_summary(_t(spark, base_dir), work=work_dir(spark, "summary"))
 
 
 def report_sink(spark, base_dir):

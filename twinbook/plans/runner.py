@@ -67,8 +67,12 @@ def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
         "case_name STRING, tool_name STRING, table_name STRING, period STRING, tolerance DOUBLE",
     ).write.mode("overwrite").parquet(f"{case_dir}/context")
     calls = C.calls_of(t, spec.tool_name)
-    landing.skipped_batches(calls).write.mode("overwrite").parquet(f"{case_dir}/skipped")
-    envelope.response_rejects(calls).write.mode("overwrite").parquet(f"{case_dir}/rejects")
+    decoded = None
+    if t.decoded_calls is not None:
+        decoded = t.decoded_calls.where(F.col("tool_name") == spec.tool_name)
+    landing.skipped_batches(calls, decoded).write.mode("overwrite").parquet(f"{case_dir}/skipped")
+    envelope.response_rejects(calls, decoded).write.mode("overwrite").parquet(
+        f"{case_dir}/rejects")
     if sides.db_excluded is not None:
         sides.db_excluded.write.mode("overwrite").parquet(f"{case_dir}/db_excluded")
     log = compare.run_log_rows(stored, spec.pairs, spec.name, spec.tool_name, spec.table_name,
@@ -77,15 +81,32 @@ def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
     return spark.read.parquet(f"{case_dir}/long")
 
 
+def store_decoded(t: Tables, path: str) -> Tables:
+    """Decode every landed call once, store it, and let the cases read it.
+
+    Decoding JSON is the costliest step and every case needs it; storing the
+    decoded calls also cuts the lineage, so a lost executor re-reads the stored
+    table instead of re-decoding.
+    """
+    envelope.decode(t.tool_responses, with_total=True).write.mode("overwrite").parquet(path)
+    return t.use_decoded(t.spark.read.parquet(path))
+
+
 def run_suite(t: Tables, out_dir: str, names=None) -> DataFrame:
     """Run every case; return the combined run log written under ``out_dir``."""
+    store_decoded(t, f"{out_dir}/decoded_calls")
     for name in names or C.CASES:
         run_case(t, name, out_dir)
     return t.spark.read.parquet(f"{out_dir}/run_log")
 
 
-def suite_summary(t: Tables, names=None) -> DataFrame:
-    """Verdict and key counts of every case, one row per case."""
+def suite_summary(t: Tables, names=None, work: str | None = None) -> DataFrame:
+    """Verdict and key counts of every case, one row per case.
+
+    With ``work`` the decoded calls are stored there once and shared by all cases.
+    """
+    if work is not None:
+        store_decoded(t, f"{work}/decoded_calls")
     parts = []
     for name in names or C.CASES:
         spec, _ = C.CASES[name]

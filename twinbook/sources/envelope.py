@@ -19,6 +19,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 from twinbook.functions.text import strip
 
@@ -259,10 +260,18 @@ RECORD_COLUMNS = ("response_id", "request_id", "user_key", "tool_name",
 
 
 def explode_records(decoded: DataFrame, keep: Iterable[str] = RECORD_COLUMNS) -> DataFrame:
-    """One row per record of a decoded call, with its 0-based ``record_ord``."""
+    """One row per record of a decoded call, with its 0-based ``record_ord``.
+
+    ``posexplode_outer`` plus a filter on the generated position is used on
+    purpose: a plain ``explode`` makes the optimizer infer ``size(items) > 0``
+    and push that test, with the whole decoding expression inlined, below the
+    decode -- decoding every payload twice, the first time before the input is
+    spread across tasks.
+    """
     keep = list(keep)
     return decoded.select(
-        *keep, F.posexplode("items").alias("record_ord", "_item")).withColumns({
+        *keep, F.posexplode_outer("items").alias("record_ord", "_item")).where(
+        F.col("record_ord").isNotNull()).withColumns({
             "record_ord": F.col("record_ord").cast("int"),
             "record": _record_text(F.col("_item")),
         }).drop("_item")
@@ -297,17 +306,20 @@ def without_timeouts(df: DataFrame, responses: DataFrame) -> DataFrame:
     return df.join(timed_out_requests(responses), "request_id", "left_anti")
 
 
-def response_rejects(responses: DataFrame) -> DataFrame:
+def response_rejects(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Calls that carry no usable records, with the reason.
 
     A reject is superseded when a later attempt of the same page is 'ok'.
+    ``decoded`` may pass calls already decoded (and stored) by ``decode``.
+    The last 'ok' attempt of each page comes from a window, so the reject test
+    stays above it and is never pushed down into the decoding.
     """
-    d = decode(responses)
-    rejects = d.where((F.col("outcome") != "ok") | F.col("items").isNull()).withColumn(
-        "reason", F.when(F.col("outcome") == "ok", F.lit("no_list")).otherwise(F.col("outcome")))
-    ok_attempts = d.where(F.col("outcome") == "ok").groupBy("request_id", "page_no").agg(
-        F.max("attempt").alias("_last_ok"))
-    out = rejects.join(ok_attempts, ["request_id", "page_no"], "left").withColumn(
+    d = decoded if decoded is not None else decode(responses)
+    page = Window.partitionBy("request_id", "page_no")
+    d = d.withColumn("_last_ok", F.max(F.when(F.col("outcome") == "ok", F.col("attempt"))).over(page))
+    reason = (F.when(F.col("outcome") != "ok", F.col("outcome"))
+              .when(F.col("items").isNull(), F.lit("no_list")))
+    out = d.withColumn("reason", reason).where(F.col("reason").isNotNull()).withColumn(
         "superseded", F.coalesce(F.col("_last_ok") > F.col("attempt"), F.lit(False)))
     return out.select("response_id", "request_id", "tool_name", "user_key", "page_no",
                       "attempt", "status", "reason", "diagnostic", "superseded")

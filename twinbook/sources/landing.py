@@ -24,15 +24,17 @@ from twinbook.sources import envelope
 DEFAULT_MAX_PAGES = 1000
 
 
-def _per_call(responses: DataFrame, with_total: bool = True) -> DataFrame:
-    d = envelope.decode(responses, with_total=with_total)
+def _per_call(responses: DataFrame, with_total: bool = True,
+              decoded: DataFrame | None = None) -> DataFrame:
+    d = decoded if decoded is not None else envelope.decode(responses, with_total=with_total)
     return d.withColumn("n_records", F.coalesce(F.size("items"), F.lit(0)))
 
 
-def page_audit(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def page_audit(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+               decoded: DataFrame | None = None) -> DataFrame:
     """Per request batch: pages, calls, records, declared total, seconds, timeout,
     failed pages and whether the page cap was reached with a full last page."""
-    calls = _per_call(responses).withColumn(
+    calls = _per_call(responses, decoded=decoded).withColumn(
         "_length", F.get_json_object("arguments", "$.length").try_cast("bigint"))
     pages = calls.groupBy("request_id", "page_no").agg(
         F.first("tool_name").alias("tool_name"), F.first("user_key").alias("user_key"),
@@ -64,9 +66,9 @@ def page_audit(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> Data
         "first_fetch", "last_fetch")
 
 
-def skipped_batches(responses: DataFrame) -> DataFrame:
+def skipped_batches(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Request batches with a timeout: all their pages are lost, even landed ones."""
-    calls = _per_call(responses, with_total=False)
+    calls = _per_call(responses, with_total=False, decoded=decoded)
     out = calls.groupBy("request_id").agg(
         F.first("tool_name").alias("tool_name"), F.first("user_key").alias("user_key"),
         F.min_by("shop_values", F.struct("page_no", "attempt", "response_id")).alias("shop_values"),
@@ -91,10 +93,9 @@ def landing_selection(responses: DataFrame) -> DataFrame:
     """Records to land: no timed-out batch, and per page its highest 'ok' attempt,
     each with the declared total of its page."""
     calls = envelope.without_timeouts(_per_call(responses), responses)
-    ok = calls.where(F.col("outcome") == "ok")
     page = Window.partitionBy("request_id", "page_no")
-    chosen = ok.withColumn("_best", F.max("attempt").over(page)).where(
-        F.col("attempt") == F.col("_best"))
+    best = F.max(F.when(F.col("outcome") == "ok", F.col("attempt"))).over(page)
+    chosen = calls.withColumn("_best", best).where(F.col("attempt") == F.col("_best"))
     recs = envelope.explode_records(
         chosen, list(envelope.RECORD_COLUMNS) + ["declared_total"])
     return recs.select("response_id", "record_ord", "request_id", "user_key", "tool_name",

@@ -94,9 +94,7 @@ def roster_replies_decoded(replies: DataFrame, with_items: bool = True) -> DataF
 def normalize_roster(replies: DataFrame) -> DataFrame:
     """JSON roster records mapped onto one shop schema; keyless records rejected."""
     decoded = roster_replies_decoded(replies.where(F.col("tool_name") == JSON_TOOL))
-    records = envelope.explode_records(
-        decoded.where(F.col("outcome") == "ok"),
-        ["response_id", "user_key", "user_ord"])
+    records = envelope.explode_records(decoded, ["response_id", "user_key", "user_ord"])
     fields = SID_ALIASES + PROFILE_ALIASES + NAME_ALIASES + COUNTRY_ALIASES
     records = envelope.record_fields(records, fields)
     sid = _first_present(SID_ALIASES)

@@ -20,12 +20,20 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir
         self._derived: dict = {}
+        self.decoded_calls: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
 
+    def use_decoded(self, decoded: DataFrame) -> "Tables":
+        """Read records from calls decoded and stored once, instead of decoding
+        ``tool_responses`` again in every job."""
+        self.decoded_calls = decoded
+        self._derived.clear()
+        return self
+
     def derived(self, key, build):
         """A DataFrame derived from these tables, built once per key.
 
