@@ -442,7 +442,7 @@ def listing_refresh(spark, base_dir):
     t = _t(spark, base_dir)
     target = work_dir(spark, "listing")
     snapshot = scope.merge_listing_snapshot(None, t.listing_records)
-    snapshot.write.mode("overwrite").parquet(target)
+    snapshot.write.parquet(target)
     return scope.snapshot_view(spark.read.parquet(target))
 
 
@@ -520,9 +520,8 @@ def tracker_mapping(spark, base_dir):
     """Store the slot table and the match table of logged reports and the tracker."""
     t = _t(spark, base_dir)
     target = work_dir(spark, "tracker")
-    tracker.tracker_slots(t.tracker_cells).write.mode("overwrite").parquet(f"{target}/slots")
-    tracker.tracker_mapping(t.run_history, t.tracker_cells).write.mode("overwrite").parquet(
-        f"{target}/matches")
+    tracker.tracker_slots(t.tracker_cells).write.parquet(f"{target}/slots")
+    tracker.tracker_mapping(t.run_history, t.tracker_cells).write.parquet(f"{target}/matches")
     return spark.read.parquet(f"{target}/matches")
 
 

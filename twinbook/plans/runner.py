@@ -48,6 +48,10 @@ def write_detail(detail: DataFrame, path: str) -> None:
 def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
     """Run one case and write all of its outputs under ``out_dir``.
 
+    ``out_dir`` should be a fresh folder per run: case outputs are never
+    replaced.  The ranked detail table is shared across runs; rewriting a case
+    and period replaces just that case's partitions.
+
     Returns the stored long comparison table.
     """
     spark = t.spark
@@ -55,26 +59,26 @@ def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
     sides = build(t)
     long = C.reconcile_case(sides, cleaner)
     case_dir = f"{out_dir}/cases/{case}"
-    long.write.mode("overwrite").parquet(f"{case_dir}/long")
+    long.write.mode("errorifexists").parquet(f"{case_dir}/long")
     stored = spark.read.parquet(f"{case_dir}/long")
     write_detail(ranked_detail(stored, spec), f"{out_dir}/detail")
-    compare.metric_summary(stored, spec.pairs).write.mode("overwrite").parquet(
+    compare.metric_summary(stored, spec.pairs).write.mode("errorifexists").parquet(
         f"{case_dir}/metric_summary")
-    compare.case_summary(stored, list(spec.keys)).write.mode("overwrite").parquet(
+    compare.case_summary(stored, list(spec.keys)).write.mode("errorifexists").parquet(
         f"{case_dir}/case_summary")
     spark.createDataFrame(
         [(spec.name, spec.tool_name, spec.table_name, spec.period, float(spec.tolerance))],
         "case_name STRING, tool_name STRING, table_name STRING, period STRING, tolerance DOUBLE",
-    ).write.mode("overwrite").parquet(f"{case_dir}/context")
+    ).write.mode("errorifexists").parquet(f"{case_dir}/context")
     calls = C.calls_of(t, spec.tool_name)
     decoded = None
     if t.decoded_calls is not None:
         decoded = t.decoded_calls.where(F.col("tool_name") == spec.tool_name)
-    landing.skipped_batches(calls, decoded).write.mode("overwrite").parquet(f"{case_dir}/skipped")
-    envelope.response_rejects(calls, decoded).write.mode("overwrite").parquet(
+    landing.skipped_batches(calls, decoded).write.mode("errorifexists").parquet(f"{case_dir}/skipped")
+    envelope.response_rejects(calls, decoded).write.mode("errorifexists").parquet(
         f"{case_dir}/rejects")
     if sides.db_excluded is not None:
-        sides.db_excluded.write.mode("overwrite").parquet(f"{case_dir}/db_excluded")
+        sides.db_excluded.write.mode("errorifexists").parquet(f"{case_dir}/db_excluded")
     log = compare.run_log_rows(stored, spec.pairs, spec.name, spec.tool_name, spec.table_name,
                                report_files(spec), C.EXCEPTION_THRESHOLD)
     log.write.mode("append").parquet(f"{out_dir}/run_log")
@@ -88,7 +92,7 @@ def store_decoded(t: Tables, path: str) -> Tables:
     decoded calls also cuts the lineage, so a lost executor re-reads the stored
     table instead of re-decoding.
     """
-    envelope.decode(t.tool_responses, with_total=True).write.mode("overwrite").parquet(path)
+    envelope.decode(t.tool_responses, with_total=True).write.mode("errorifexists").parquet(path)
     return t.use_decoded(t.spark.read.parquet(path))
 
 

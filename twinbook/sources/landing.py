@@ -3,8 +3,9 @@
 ``land_responses`` decodes every landed call once and writes
 
 * ``records``   -- one row per record, partitioned by ``tool_name``;
-* ``rejects``   -- calls without usable records, with the reason;
-* ``page_audit`` and ``skipped`` -- paging summaries and timed-out batches.
+* ``runs/<id>/rejects`` -- calls without usable records, with the reason;
+* ``runs/<id>/page_audit`` and ``runs/<id>/skipped`` -- paging summaries and
+  timed-out batches, a fresh folder per run (nothing is ever replaced).
 
 The records table doubles as the ledger of landed calls: a rerun reads the
 landed ``response_id`` values (a one-column Parquet scan) and appends only the
@@ -14,6 +15,8 @@ job that stops part way leaves nothing half-written and the rerun completes it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -117,9 +120,10 @@ def land_responses(responses: DataFrame, path: str, max_pages: int = DEFAULT_MAX
     if landed is not None:
         selected = selected.join(landed, "response_id", "left_anti")
     selected.write.mode("append").partitionBy("tool_name").parquet(f"{path}/records")
-    envelope.response_rejects(responses).write.mode("overwrite").parquet(f"{path}/rejects")
-    page_audit(responses, max_pages).write.mode("overwrite").parquet(f"{path}/page_audit")
-    skipped_batches(responses).write.mode("overwrite").parquet(f"{path}/skipped")
+    run = f"{path}/runs/{uuid.uuid4().hex}"
+    envelope.response_rejects(responses).write.parquet(f"{run}/rejects")
+    page_audit(responses, max_pages).write.parquet(f"{run}/page_audit")
+    skipped_batches(responses).write.parquet(f"{run}/skipped")
 
 
 def landed_records(spark: SparkSession, path: str) -> DataFrame:

@@ -177,7 +177,7 @@ def store_rosters(replies: DataFrame, path: str) -> DataFrame:
     empty = [t for t in (TEXT_TOOL, JSON_TOOL) if not counts.get(t)]
     if empty:
         raise ValueError(f"empty shop roster for tool(s): {', '.join(empty)}")
-    rosters.write.mode("overwrite").partitionBy("tool_name").parquet(path)
+    rosters.write.mode("errorifexists").partitionBy("tool_name").parquet(path)
     spark = replies.sparkSession
     return spark.read.parquet(path).select(
         "tool_name", "shop_key", "user_key", "user_ord", "sid", "profile_id", "name", "country")
