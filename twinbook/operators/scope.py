@@ -72,8 +72,9 @@ def scope_to_listing(records: DataFrame, lines: DataFrame, shops: DataFrame,
 
     ``records`` carry their call's ``user_key`` and ``shop_values`` and the
     fields used by ``record_scope_keys``.  A call covers the shops it names, or
-    all of its user's roster shops when it names none; the first case needs no
-    join at all, the second one semi-join on (user, shop).  Records with no sid
+    all of its user's roster shops when it names none.  One left join against
+    the (small, distinct) roster pairs flags the second case, so the records
+    flow through a single branch.  Records with no sid
     or a blank or '-' item are dropped.  Adds ``_scope_sid`` and ``_scope_item``.
     """
     keyed = record_scope_keys(records, key_field).where(
@@ -82,13 +83,14 @@ def scope_to_listing(records: DataFrame, lines: DataFrame, shops: DataFrame,
     listed = listing_keys(lines, [key_field]).select(
         F.col("sid").alias("_scope_sid"), F.col("item").alias("_scope_item"))
     in_listing = keyed.join(listed, ["_scope_sid", "_scope_item"], "left_semi")
-    named = in_listing.where((F.size("shop_values") > 0)
-                             & F.array_contains("shop_values", F.col("_scope_sid")))
     roster_shops = shops.where(F.col("sid").isNotNull()).select(
-        "user_key", F.col("sid").alias("_scope_sid")).distinct()
-    everyone = in_listing.where(F.size("shop_values") == 0).join(
-        roster_shops, ["user_key", "_scope_sid"], "left_semi")
-    return named.unionByName(everyone)
+        "user_key", F.col("sid").alias("_scope_sid")).distinct().withColumn(
+        "_user_shop", F.lit(True))
+    flagged = in_listing.join(roster_shops, ["user_key", "_scope_sid"], "left")
+    named = F.size("shop_values") > 0
+    covered = F.when(named, F.array_contains("shop_values", F.col("_scope_sid"))).otherwise(
+        F.coalesce(F.col("_user_shop"), F.lit(False)))
+    return flagged.where(covered).drop("_user_shop")
 
 
 # ---------------------------------------------------------------- enrichment
