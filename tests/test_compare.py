@@ -178,3 +178,15 @@ def test_rank_within_matches_a_window(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = {r["id"]: r["p"] for r in df.select("id", F.row_number().over(w).alias("p")).collect()}
     assert got == want
+
+
+def test_tool_key_scope_on_the_aligned_table(spark):
+    # Db keys count only where the tool side has the same trimmed (shop, sku);
+    # blank skus never match.
+    tool = spark.createDataFrame([("1", "A ", "5"), ("2", " ", "1")], "s STRING, k STRING, t STRING")
+    db = spark.createDataFrame([("1", "A", D(5)), ("1", "B", D(2)), ("2", " ", D(1)), ("3", "A", D(9))],
+                               "s STRING, k STRING, d DECIMAL(18,2)")
+    rows = compare.reconcile_long(tool, db, ["s", "k"], PAIRS, scope_keys=["s", "k"]).collect()
+    got = {(r["s"], r["k"]): (r["presence"], r["db_value"]) for r in rows}
+    assert got == {("1", "A "): ("tool_only", None), ("1", "A"): ("db_only", D(5)),
+                   ("2", " "): ("tool_only", None)}

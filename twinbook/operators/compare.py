@@ -15,7 +15,9 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinbook.functions.text import EXACT, exact
+from pyspark.sql.window import Window
+
+from twinbook.functions.text import EXACT, exact, strip
 from twinbook.functions.verdict import (
     abs_diff, diff_rate, exception_flag, presence, tolerance_passed,
 )
@@ -45,11 +47,29 @@ def aligned(df: DataFrame, keys: Sequence[str], metrics: Sequence[str],
     return df.select(*cols, F.lit(side).alias(_SIDE))
 
 
+def _in_tool_scope(sums: DataFrame, scope_keys: Sequence[str]) -> Column:
+    """True where some tool-side key shares this key's trimmed scope key.
+
+    Evaluated as a window over the aligned sums partitioned by the trimmed scope
+    key: one shuffle of already-aggregated rows instead of reading the tool side
+    a second time for a semi-join.  Blank scope keys never match.
+    """
+    trimmed = [strip(F.col(k)) for k in scope_keys]
+    w = Window.partitionBy(*trimmed)
+    filled = F.lit(True)
+    for c in trimmed:
+        filled = filled & c.isNotNull() & (c != "")
+    return filled & F.max(F.col(_HAS_TOOL)).over(w)
+
+
 def side_sums(tool: DataFrame, db: DataFrame, keys: Sequence[str], pairs: Pairs,
-              db_keys: Sequence[str] | None = None) -> DataFrame:
+              db_keys: Sequence[str] | None = None,
+              scope_keys: Sequence[str] | None = None) -> DataFrame:
     """One row per key found on either side: ``_t{i}``/``_d{i}`` sums and presence flags.
 
-    A side whose values for a key are all null sums to null.
+    A side whose values for a key are all null sums to null.  With
+    ``scope_keys`` the db side is restricted to keys whose trimmed scope key
+    occurs on the tool side (db-only keys outside that scope are dropped).
     """
     t = aligned(tool, keys, [p[0] for p in pairs], _TOOL)
     d = aligned(db, keys, [p[1] for p in pairs], _DB, db_keys)
@@ -63,9 +83,28 @@ def side_sums(tool: DataFrame, db: DataFrame, keys: Sequence[str], pairs: Pairs,
     grouped = t.unionByName(d).groupBy(*keys).agg(*aggs)
     if not keys:
         grouped = grouped.where(F.col(_HAS_TOOL) | F.col(_HAS_DB))
+    if scope_keys:
+        scoped = {f"_d{i}": F.when(F.col("_in_scope"), F.col(f"_d{i}")) for i in range(len(pairs))}
+        scoped[_HAS_DB] = F.col(_HAS_DB) & F.col("_in_scope")
+        grouped = grouped.withColumn("_in_scope", _in_tool_scope(grouped, scope_keys)).where(
+            F.col(_HAS_TOOL) | F.col("_in_scope")).withColumns(scoped).drop("_in_scope")
     return grouped
 
 
+def out_of_scope(tool: DataFrame, db: DataFrame, keys: Sequence[str], pairs: Pairs,
+                 scope_keys: Sequence[str]) -> DataFrame:
+    """Db-side sums per key that tool-key scoping removes (with the keys)."""
+    t = aligned(tool, keys, [p[0] for p in pairs], _TOOL)
+    d = aligned(db, keys, [p[1] for p in pairs], _DB)
+    is_tool = F.col(_SIDE) == _TOOL
+    aggs = [F.sum(F.when(~is_tool, F.col(f"_m{i}"))).cast(EXACT).alias(p[1])
+            for i, p in enumerate(pairs)]
+    grouped = t.unionByName(d).groupBy(*keys).agg(
+        *aggs, F.max(is_tool).alias(_HAS_TOOL), F.max(~is_tool).alias(_HAS_DB))
+    out = grouped.withColumn("_in_scope", _in_tool_scope(grouped, scope_keys))
+    return out.where(F.col(_HAS_DB) & ~F.col("_in_scope")).select(*keys, *[p[1] for p in pairs])
+
+
 def _judge(df: DataFrame, tolerance: float) -> DataFrame:
     tv, dv = F.col("tool_value"), F.col("db_value")
     df = df.withColumn("diff", abs_diff(tv, dv))
@@ -91,9 +130,15 @@ def long_from_sums(sums: DataFrame, keys: Sequence[str], pairs: Pairs,
 
 
 def reconcile_long(tool: DataFrame, db: DataFrame, keys: Sequence[str], pairs: Pairs,
-                   tolerance: float = 0.01, db_keys: Sequence[str] | None = None) -> DataFrame:
-    """Align two sides per key and judge every metric pair (the long table)."""
-    return long_from_sums(side_sums(tool, db, keys, pairs, db_keys), keys, pairs, tolerance)
+                   tolerance: float = 0.01, db_keys: Sequence[str] | None = None,
+                   scope_keys: Sequence[str] | None = None) -> DataFrame:
+    """Align two sides per key and judge every metric pair (the long table).
+
+    ``scope_keys`` (a subset of ``keys``) restricts the db side to keys whose
+    trimmed scope key the tool side reported.
+    """
+    sums = side_sums(tool, db, keys, pairs, db_keys, scope_keys)
+    return long_from_sums(sums, keys, pairs, tolerance)
 
 
 def reconcile_wide(tool: DataFrame, db: DataFrame, keys: Sequence[str], pairs: Pairs,

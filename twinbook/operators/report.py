@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from twinbook.functions.period import report_period_label
+from twinbook.session import checkpoint_base
 from twinbook.functions.text import to_exact
 
 
@@ -22,15 +23,21 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     group, a tiny table of those counts (at most partitions x groups rows, so
     safe to broadcast) gives every partition its offset, and the rank is the
     offset plus the row's position in its partition.
+
+    The sorted rows are checkpointed (to the shared checkpoint folder) before
+    they are read twice: partition ids must be the same in both reads, and
+    adaptive execution may otherwise coalesce the two range shuffles
+    differently.
     """
     group_cols = [F.col(g) for g in group]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *group_cols, *order).sortWithinPartitions(
         *group_cols, *order)
+    checkpoint_base(df.sparkSession)
     tagged = ordered.withColumns({
         "_pid": F.spark_partition_id(),
         "_idx": F.monotonically_increasing_id(),
-    })
+    }).checkpoint(eager=True)
     counts = tagged.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(

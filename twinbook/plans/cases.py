@@ -95,6 +95,7 @@ class CaseSides:
     db_excluded: DataFrame | None = None
     raw_records: DataFrame | None = None
     extras: dict = field(default_factory=dict)
+    scope_keys: tuple[str, ...] | None = None
 
 
 def calls_of(t: Tables, tool_name: str) -> DataFrame:
@@ -153,9 +154,8 @@ def build_settlement(t: Tables) -> CaseSides:
     tool = cleaned.select("sid", "msku", F.col("reportDateMonth").alias("month"),
                           *[p[0] for p in SETTLEMENT_PAIRS])
     rolled = settlement_rollup(t).withColumnRenamed("settlement_date", "month")
-    db = scope.scope_to_tool_keys(rolled, tool, ["sid", "msku"], ["sid", "msku"])
-    excluded = scope.excluded_by_tool_keys(rolled, tool, ["sid", "msku"], ["sid", "msku"])
-    return CaseSides(SETTLEMENT, tool, db, excluded, raw, {"cleaned": cleaned})
+    return CaseSides(SETTLEMENT, tool, rolled, None, raw, {"cleaned": cleaned},
+                     scope_keys=("sid", "msku"))
 
 
 # ---------------------------------------------------------------- advertising
@@ -189,9 +189,7 @@ def build_ads(t: Tables, spec: CaseSpec) -> CaseSides:
     rolled = warehouse.period_rollup(
         t.ad_report_daily.where(F.col("report_kind") == kind), sids(t, roster.JSON_TOOL),
         ["sid"], [p[1] for p in AD_PAIRS], "report_date", START_DATE, END_DATE)
-    db = scope.scope_to_tool_keys(rolled, tool, ["sid"], ["sid"])
-    excluded = scope.excluded_by_tool_keys(rolled, tool, ["sid"], ["sid"])
-    return CaseSides(spec, tool, db, excluded, raw, {"cleaned": cleaned})
+    return CaseSides(spec, tool, rolled, None, raw, {"cleaned": cleaned}, scope_keys=("sid",))
 
 
 # ---------------------------------------------------------------- product performance
@@ -227,9 +225,8 @@ def build_orders(t: Tables) -> CaseSides:
     rolled = _asin_filled(warehouse.period_rollup(
         t.order_report_daily, sids(t, roster.TEXT_TOOL), ["sid", "asin", "msku", "fnsku"],
         [p[1] for p in ORDER_PAIRS], "report_date", START_DATE, END_DATE))
-    db = scope.scope_to_tool_keys(rolled, tool, ["sid", "asin"], ["sid", "asin"])
-    excluded = scope.excluded_by_tool_keys(rolled, tool, ["sid", "asin"], ["sid", "asin"])
-    return CaseSides(ORDERS, tool, db, excluded, raw, {"cleaned": cleaned})
+    return CaseSides(ORDERS, tool, rolled, None, raw, {"cleaned": cleaned},
+                     scope_keys=("sid", "asin"))
 
 
 def traffic_rollup(t: Tables) -> DataFrame:
@@ -243,9 +240,8 @@ def build_traffic(t: Tables) -> CaseSides:
     cleaned, raw = performance_tool(t, [p[0] for p in TRAFFIC_PAIRS])
     tool = cleaned.select("sid", "asin", "report_date", *[p[0] for p in TRAFFIC_PAIRS])
     rolled = _asin_filled(traffic_rollup(t))
-    db = scope.scope_to_tool_keys(rolled, tool, ["sid", "asin"], ["sid", "asin"])
-    excluded = scope.excluded_by_tool_keys(rolled, tool, ["sid", "asin"], ["sid", "asin"])
-    return CaseSides(TRAFFIC, tool, db, excluded, raw, {"cleaned": cleaned})
+    return CaseSides(TRAFFIC, tool, rolled, None, raw, {"cleaned": cleaned},
+                     scope_keys=("sid", "asin"))
 
 
 # ---------------------------------------------------------------- inventory
@@ -279,7 +275,25 @@ def reconcile_case(sides: CaseSides, cleaner_default=None) -> DataFrame:
     spec = sides.spec
     tool, db = clean.apply_cleaner(sides.tool, sides.db, spec.tool_name, spec.table_name,
                                    cleaner_default)
-    return compare.reconcile_long(tool, db, list(spec.keys), list(spec.pairs), spec.tolerance)
+    return compare.reconcile_long(tool, db, list(spec.keys), list(spec.pairs), spec.tolerance,
+                                  scope_keys=sides.scope_keys)
+
+
+def scoped_db(sides: CaseSides) -> DataFrame:
+    """The db side after tool-key scoping, as rows of the warehouse rollup."""
+    if not sides.scope_keys:
+        return sides.db
+    keys = list(sides.scope_keys)
+    return scope.scope_to_tool_keys(sides.db, sides.tool, keys, keys)
+
+
+def excluded_db(sides: CaseSides) -> DataFrame | None:
+    """Db-side sums per compared key that tool-key scoping removed."""
+    if not sides.scope_keys:
+        return None
+    spec = sides.spec
+    return compare.out_of_scope(sides.tool, sides.db, list(spec.keys), list(spec.pairs),
+                                list(sides.scope_keys))
 
 
 def run_reconcile(t: Tables, case: str) -> DataFrame:

@@ -348,7 +348,7 @@ def clean_profile(spark, base_dir):
     t = _t(spark, base_dir)
     sides = C.build_settlement(t)
     raw_rows = _records(t, ["settlement_report"]).agg(F.count(F.lit(1))).scalar()
-    db_rows = sides.db.agg(F.count(F.lit(1))).scalar()
+    db_rows = C.scoped_db(sides).agg(F.count(F.lit(1))).scalar()
     counts = sides.extras["cleaned"].agg(
         F.count(F.lit(1)).alias("clean_rows"),
         *[F.count(p[0]).alias(f"_nn{i}") for i, p in enumerate(C.SETTLEMENT_PAIRS)])

@@ -77,8 +77,9 @@ def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
     landing.skipped_batches(calls, decoded).write.mode("errorifexists").parquet(f"{case_dir}/skipped")
     envelope.response_rejects(calls, decoded).write.mode("errorifexists").parquet(
         f"{case_dir}/rejects")
-    if sides.db_excluded is not None:
-        sides.db_excluded.write.mode("errorifexists").parquet(f"{case_dir}/db_excluded")
+    excluded = C.excluded_db(sides)
+    if excluded is not None:
+        excluded.write.mode("errorifexists").parquet(f"{case_dir}/db_excluded")
     log = compare.run_log_rows(stored, spec.pairs, spec.name, spec.tool_name, spec.table_name,
                                report_files(spec), C.EXCEPTION_THRESHOLD)
     log.write.mode("append").parquet(f"{out_dir}/run_log")

@@ -45,22 +45,31 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
     return configure(spark)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's written tables.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the SparkContext.
 
-    It lives under the cluster's shared ``spark.checkpoint.dir``.  Only a local
-    session without that setting gets a new temporary folder, which is then also
-    registered as its checkpoint folder.
+    It is ``spark.checkpoint.dir`` when the session names one.  Only a local
+    session without that setting gets a new temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for written tables")
         base = tempfile.mkdtemp(prefix="twinbook-")
-        spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's written tables.
+
+    It lives under the cluster's shared ``spark.checkpoint.dir``.  Only a local
+    session without that setting gets a new temporary folder, which is then also
+    registered as its checkpoint folder.
+    """
+    base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
