@@ -229,9 +229,10 @@ def listing_snapshot_rows(lines: DataFrame) -> DataFrame:
     parts = []
     for kf in LISTING_ITEM_FIELDS:
         items = listing_items(lines, kf).select(
-            "fetch_id", F.lit(kf).alias("key_field"), F.col("_item").alias("item"))
+            "fetch_id", F.col("requested_sid").cast("string").alias("shop"),
+            F.lit(kf).alias("key_field"), F.col("_item").alias("item"))
         parts.append(items)
-    items = parts[0].unionByName(parts[1]).join(latest, "fetch_id").distinct()
+    items = parts[0].unionByName(parts[1]).join(latest, ["fetch_id", "shop"]).distinct()
     return items.select(F.col("shop").alias("sid"), "key_field", "item", "fetch_id",
                         "fetched_at", "rows", "declared_total")
 
