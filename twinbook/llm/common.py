@@ -13,12 +13,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-#: Bytes of text worked on at once; one longer text is a slice of its own.
+#: Bytes and rows of text worked on at once; one longer text is a slice of its own.
 SLICE_BYTES = 1 << 21
+SLICE_ROWS = 1 << 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,10 +28,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batch cut into runs of rows that hold about SLICE_BYTES of text each."""
+    """The batch cut into runs of at most SLICE_ROWS rows and about SLICE_BYTES of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
-    cuts = np.flatnonzero(np.diff(part)) + 1
+    cuts = np.union1d(np.flatnonzero(np.diff(part)) + 1, np.arange(SLICE_ROWS, batch.num_rows, SLICE_ROWS))
     for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
         if end > start:
             yield batch.slice(start, end - start)
@@ -105,6 +106,30 @@ def ngram_counts(texts: Sequence[bytes], length: int, buckets: int) -> np.ndarra
     return out
 
 
+def fold(key: str, folds: int) -> Column:
+    """The fold of a row: the CRC-32 of its key's text, modulo ``folds``; a null key is in fold 0."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def counted_sample(docs: DataFrame, target: str, size: int, length: int, buckets: int) -> tuple[np.ndarray, list]:
+    """N-gram counts of at most ``size`` documents with a label, and the labels.
+
+    The sample is drawn by a hash of the document's id, so it is the same in
+    every run and does not depend on how the rows are stored.
+    """
+    labelled = docs.where(F.col(target).isNotNull())
+    total = labelled.count()
+    draw = (F.xxhash64("doc_id", F.lit("sample")) + F.lit(2.0 ** 63)) / 2.0 ** 64
+    chosen = labelled.where(draw * total < size).limit(size)
+
+    def work(texts: list[bytes]):
+        return [[row.astype(np.float16).tobytes() for row in ngram_counts(texts, length, buckets)]]
+
+    rows = map_texts(chosen, work, "counts binary", keep=[target]).orderBy("counts", target).collect()
+    counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.float16).reshape(-1, buckets)
+    return np.minimum(counts, 60000).astype(np.float32), [r[target] for r in rows]
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -100,24 +100,22 @@ class PieceCodec:
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The text as the model sees it, and the source offset of each of its bytes and of the end."""
         data, source = self.mapped(text)
-        if self.trim:
-            raw = np.frombuffer(data, np.uint8)
-            space = raw == 32
-            keep = ~(space & np.r_[True, space[:-1]])
-            last = np.flatnonzero(~space)
-            keep[last[-1] + 1 if len(last) else 0:] = False
-            end = source[last[-1] + 1] if len(last) else source[-1]
-            data, source = raw[keep].tobytes(), np.r_[source[:-1][keep], end]
+        if self.trim:                                          # no space at the start or after another
+            space = np.frombuffer(data, np.uint8) == 32
+            keep = ~(space & np.r_[True, space[:-1]][:len(space)])
+            data, source = np.frombuffer(data, np.uint8)[keep].tobytes(), np.r_[source[:-1][keep], source[-1]]
         if not data:
             return data, source[-1:]
         if self.space != b" ":
             wide = np.where(np.frombuffer(data, np.uint8) == 32, len(self.space), 1)
             source = np.r_[np.repeat(source[:-1], wide), source[-1]]
             data = data.replace(b" ", self.space)
+        if self.prefix and not self.suffix:
+            data, source = self.space + data, np.r_[np.repeat(source[0], len(self.space)), source]
+        while self.trim and data.endswith(self.space):
+            data, source = data[:-len(self.space)], source[:-len(self.space)]
         if self.prefix and self.suffix:
-            return data + self.space, np.r_[source[:-1], np.repeat(source[-1], len(self.space) + 1)]
-        if self.prefix:
-            return self.space + data, np.r_[np.repeat(source[0], len(self.space)), source]
+            data, source = data + self.space, np.r_[source, np.repeat(source[-1], len(self.space))]
         return data, source
 
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:

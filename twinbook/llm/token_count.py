@@ -48,7 +48,7 @@ class TokenCounter:
 
     def boundary(self, text: str, left: np.ndarray, right: np.ndarray, start: int, end: int) -> int | None:
         """A character in [start, end) where white space parts both encodings alike."""
-        for gap in re.finditer(r"\s+(?=\S)", text[start:end]):
+        for gap in re.finditer(r"[ \n]+", text[start:end]):
             at = start + gap.start()
             sides = []
             for tokens in (left, right):
@@ -89,7 +89,7 @@ class TokenCounter:
             return [self.count_long(t) if len(t) > self.chunk else len(m) for t, m in zip(texts, made)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        words = [t.split() if len(t) <= self.chunk else [] for t in texts]
+        words = [t.replace("\n", " ").split(" ") if len(t) <= self.chunk else [] for t in texts]
         new = list(set().union(*words).difference(self.known))
         made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update(zip(new, map(len, made)))
