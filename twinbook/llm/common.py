@@ -43,17 +43,19 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 
 
 def map_texts(docs: DataFrame, work: Callable[[list[bytes]], Sequence], fields: str,
-              keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+              keep: Sequence[str] = ("doc_id",), using: Sequence[str] = ()) -> DataFrame:
     """Columns ``keep`` of every document and the columns ``fields`` (DDL) from its text.
 
     ``work`` takes the texts of a slice (bytes, null as empty) and returns one
-    array or list per field.
+    array or list per field.  It also takes a list of values for each column of
+    ``using``.
     A kept column named like a field gives way to the field.
     """
     new = StructType.fromDDL(fields)
     keep = [c for c in keep if c not in new.names]
     source = docs.select(F.col("text").cast("string").alias("text"),
-                         *[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep) if c != "text"])
+                         *[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep) if c != "text"],
+                         *[F.col(f"`{c}`").alias(f"u{i}") for i, c in enumerate(using)])
     kept = ["text" if c == "text" else f"k{i}" for i, c in enumerate(keep)]
     made = [f"m{i}" for i in range(len(new))]
     schema = StructType([*(source.schema[c] for c in kept),
@@ -64,7 +66,8 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], Sequence], fields:
         target = to_arrow_schema(schema)
         for batch in batches:
             for part in slices(batch):
-                values = zip(work(texts_of(part)), target.types[len(kept):], strict=True)
+                more = [part.column(f"u{i}").to_pylist() for i in range(len(using))]
+                values = zip(work(texts_of(part), *more), target.types[len(kept):], strict=True)
                 columns = [part.column(c) for c in kept] + [
                     v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in values]
                 yield pa.RecordBatch.from_arrays(columns, names=target.names)
@@ -111,23 +114,22 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def counted_sample(docs: DataFrame, target: str, size: int, length: int, buckets: int) -> tuple[np.ndarray, list]:
-    """N-gram counts of at most ``size`` documents with a label, and the labels.
-
-    The sample is drawn by a hash of the document's id, so it is the same in
-    every run and does not depend on how the rows are stored.
-    """
-    labelled = docs.where(F.col(target).isNotNull())
-    total = labelled.count()
+def sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, drawn by a hash of ``doc_id``: the same ones however they are stored."""
+    total = rows.count()
     draw = (F.xxhash64("doc_id", F.lit("sample")) + F.lit(2.0 ** 63)) / 2.0 ** 64
-    chosen = labelled.where(draw * total < size).limit(size)
+    return rows.where(draw * total < size).limit(size)
+
 
+def collected_features(docs: DataFrame, target: str,
+                       features: Callable[[list[bytes]], np.ndarray]) -> tuple[np.ndarray, list]:
+    """The ``features`` of every text of a bounded sample, and its labels, on the driver."""
     def work(texts: list[bytes]):
-        return [[row.astype(np.float16).tobytes() for row in ngram_counts(texts, length, buckets)]]
+        return [[row.tobytes() for row in np.minimum(features(texts), 60000).astype(np.float16)]]
 
-    rows = map_texts(chosen, work, "counts binary", keep=[target]).orderBy("counts", target).collect()
-    counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.float16).reshape(-1, buckets)
-    return np.minimum(counts, 60000).astype(np.float32), [r[target] for r in rows]
+    rows = map_texts(docs, work, "made binary", keep=[target]).orderBy("made", target).collect()
+    made = np.frombuffer(b"".join(r["made"] for r in rows), np.float16)
+    return made.reshape(len(rows), features([b""]).shape[1]).astype(np.float32), [r[target] for r in rows]
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinbook.llm.common import counted_sample, fold, map_texts, ngram_counts, read_table
+from twinbook.llm.common import collected_features, fold, map_texts, ngram_counts, read_table, sample
 
 #: Bytes in a subword and hash buckets for them.
 SUBWORD, BUCKETS = 3, 4096
@@ -36,6 +36,11 @@ class LanguageModel(NamedTuple):
     bias: np.ndarray
 
 
+def subwords(texts: list[bytes]) -> np.ndarray:
+    """How often each hashed subword occurs in each text."""
+    return ngram_counts(texts, SUBWORD, BUCKETS)
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -78,7 +83,7 @@ def train(counts: np.ndarray, labels: list[str], epochs: int = 12, rate: float =
 
 def fit(docs: DataFrame) -> LanguageModel:
     """A model of the languages in column ``lang`` of at most SAMPLE documents."""
-    return train(*counted_sample(docs, "lang", SAMPLE, SUBWORD, BUCKETS))
+    return train(*collected_features(sample(docs.where("lang is not null"), SAMPLE), "lang", subwords))
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -92,7 +97,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
 
     def work(texts: list[bytes]):
         own = shared.value
-        counts = ngram_counts(texts, SUBWORD, BUCKETS)
+        counts = subwords(texts)
         odds = softmax(counts @ own.weights / np.maximum(counts.sum(axis=1, keepdims=True), 1) + own.bias)
         best = odds.argmax(axis=1)
         letters = [t.isascii() and t.upper() != t.lower() or any(map(str.isalpha, t.decode())) for t in texts]

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinbook.llm.common import counted_sample, fold, map_texts, ngram_counts, read_table
+from twinbook.llm.common import collected_features, fold, map_texts, ngram_counts, read_table, sample
 
 #: Bytes in an n-gram and hash buckets for them.
 NGRAM, BUCKETS = 3, 4096
@@ -22,6 +22,8 @@ NGRAM, BUCKETS = 3, 4096
 VOTERS = 4000
 #: Dimensions of the latent space, and neighbours that vote on a document.
 WIDTH, NEIGHBOURS = 64, 15
+#: Weight of the share of repeated words beside the latent vector.
+REPEATS = 3.0
 #: Documents compared with the voters at once.
 BLOCK = 256
 
@@ -34,43 +36,59 @@ class Voters(NamedTuple):
     labels: np.ndarray
 
 
-def project(counts: np.ndarray, weight: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """Unit vectors of n-gram counts in the latent space."""
-    rows = np.log1p(counts) * weight
-    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    out = rows @ axes
+def features(texts: list[bytes]) -> np.ndarray:
+    """Counts of each hashed n-gram, and last the share of words that repeat the word before."""
+    again = []
+    for text in texts:
+        words = text.split()
+        again.append(sum(map(bytes.__eq__, words, words[1:])) / max(len(words), 1))
+    return np.column_stack([ngram_counts(texts, NGRAM, BUCKETS), np.array(again, np.float32)])
+
+
+def weighted(rows: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Unit vectors of n-gram counts, rare n-grams weighing more."""
+    out = np.log1p(rows[:, :-1]) * weight
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def project(rows: np.ndarray, weight: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Unit vectors in the latent space, which has one more axis for repeated words."""
+    out = weighted(rows, weight) @ axes
+    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    out = np.column_stack([out, REPEATS * rows[:, -1]])
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def learn(counts: np.ndarray, labels: list[int], seed: int = 7) -> Voters:
+def learn(rows: np.ndarray, labels: list[int], seed: int = 7) -> Voters:
     """The latent space of the labelled texts, by randomised subspace iteration."""
     n = len(labels)
-    weight = np.log((1 + n) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    rows = np.log1p(counts) * weight
-    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    axes = np.random.default_rng(seed).normal(size=(counts.shape[1], min(WIDTH, max(n, 1)))).astype(np.float32)
+    weight = np.log((1 + n) / (1 + (rows[:, :-1] > 0).sum(axis=0))).astype(np.float32) + 1
+    unit = weighted(rows, weight)
+    axes = np.random.default_rng(seed).normal(size=(unit.shape[1], min(WIDTH, max(n, 1)))).astype(np.float32)
     for _ in range(6):
-        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
-    return Voters(weight, axes, project(counts, weight, axes), np.array(labels, np.float32))
+        axes, _ = np.linalg.qr(unit.T @ (unit @ axes))
+    return Voters(weight, axes, project(rows, weight, axes), np.array(labels, np.float32))
 
 
-def vote(counts: np.ndarray, voters: Voters) -> np.ndarray:
+def vote(rows: np.ndarray, voters: Voters) -> np.ndarray:
     """The similarity-weighted share of label 1 among each row's nearest voters."""
     if not len(voters.labels):
-        return np.full(len(counts), 0.5)
+        return np.full(len(rows), 0.5)
     near = min(NEIGHBOURS, len(voters.labels))
     score = []
-    for start in range(0, len(counts), BLOCK):
-        alike = project(counts[start:start + BLOCK], voters.weight, voters.axes) @ voters.vectors.T
+    for start in range(0, len(rows), BLOCK):
+        alike = project(rows[start:start + BLOCK], voters.weight, voters.axes) @ voters.vectors.T
         best = np.argpartition(-alike, near - 1, axis=1)[:, :near]
         weight = np.maximum(np.take_along_axis(alike, best, axis=1), 1e-6) ** 4
         score.append((weight * voters.labels[best]).sum(axis=1) / weight.sum(axis=1))
     return np.clip(np.concatenate(score), 0, 1).astype(np.float64)
 
 
-def fit(labelled: DataFrame) -> Voters:
-    """Voters from at most VOTERS rows of ``doc_id``, ``text`` and ``quality`` (0 or 1)."""
-    return learn(*counted_sample(labelled, "quality", VOTERS, NGRAM, BUCKETS))
+def fit(docs: DataFrame, labels: DataFrame) -> Voters:
+    """Voters from the texts of at most VOTERS rows of ``labels`` (``doc_id``, ``quality`` 0 or 1)."""
+    chosen = sample(labels.select("doc_id", "quality").where(F.col("quality").isNotNull()), VOTERS)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return learn(*collected_features(texts, "quality", features))
 
 
 def score_quality(docs: DataFrame, voters: Voters, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -80,7 +98,7 @@ def score_quality(docs: DataFrame, voters: Voters, keep: tuple[str, ...] = ("doc
     A column of ``keep`` named ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(voters)
-    return map_texts(docs, lambda texts: [vote(ngram_counts(texts, NGRAM, BUCKETS), shared.value)],
+    return map_texts(docs, lambda texts: [vote(features(texts), shared.value)],
                      "score double", keep)
 
 
@@ -88,7 +106,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, by voters that exclude the held-out fifth."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 5) == 0
-    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    scored = score_quality(docs, fit(docs.join(labels, "doc_id")))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = score_quality(docs, fit(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
