@@ -108,14 +108,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     return map_texts(docs, work, "lang_pred string, score double, rejected boolean", keep)
 
 
-def with_known_language(docs: DataFrame, training: DataFrame | None = None) -> DataFrame:
-    """The documents whose language is not rejected, unchanged; the model learns from ``training`` or them."""
-    found = identify(docs.withColumns({f"_{c}": F.col(f"`{c}`") for c in ("lang_pred", "score", "rejected")
-                                       if c in docs.columns}),
-                     fit(docs if training is None else training),
-                     keep=[*(f"_{c}" if c in ("lang_pred", "score", "rejected") else c for c in docs.columns)])
-    return found.where(~F.col("rejected")).select(
-        *[F.col(f"_{c}" if c in ("lang_pred", "score", "rejected") else f"`{c}`").alias(c) for c in docs.columns])
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose language is not rejected, unchanged, by a model that learns from them."""
+    names = [f"c{i}" if c != "text" else c for i, c in enumerate(docs.columns)]
+    found = identify(docs.toDF(*names), fit(docs), keep=names)
+    return found.where(~F.col("rejected")).select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

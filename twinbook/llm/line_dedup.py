@@ -78,6 +78,22 @@ def drop_shared_lines(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> D
                      "n_lines long, n_dropped long, kept string", keep, using=["_gone"])
 
 
+def without_shared_lines(docs: DataFrame) -> DataFrame:
+    """The documents, with the columns they have, without the lines they share with others.
+
+    A null text that loses nothing stays null; ``n_chars``, where there is one, is
+    the new length.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    at = docs.columns.index("text")
+    plain = docs.toDF(*names).withColumns({"doc_id": F.col(names[docs.columns.index("doc_id")]),
+                                           "text": F.col(names[at]), "_null": F.col(names[at]).isNull()})
+    cut = drop_shared_lines(plain, keep=("_null", *(n for n in names if n != names[at])))
+    text = F.when(~F.col("_null"), F.col("kept"))
+    return cut.select(*[(text if c == "text" else F.length(text).cast(docs.schema[c].dataType) if c == "n_chars"
+                         else F.col(n)).alias(c) for n, c in zip(names, docs.columns)])
+
+
 def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has and loses, and a digest of those it keeps."""
     return drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text")).select(
