@@ -100,12 +100,12 @@ def scan(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
             return zip(*rows)
 
         n = len(found)
-        docs = map_texts(docs, work, f"n_words long, _hits{n} array<int>, _items{n} array<string>",
+        docs = map_texts(docs, work, f"n_words long, `hits in block {n}` array<int>, `items in block {n}` array<string>",
                          keep=keep + found)
-        found += [f"_hits{n}", f"_items{n}"]
+        found += [f"hits in block {n}", f"items in block {n}"]
 
     def union(columns: list[str]) -> Column:
-        return F.array_sort(F.array_distinct(F.flatten(F.array(*columns))))
+        return F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f"`{c}`") for c in columns]))))
 
     docs = docs.select(*[F.col(f"`{c}`") for c in keep], "n_words", union(found[::2]).alias("hits"),
                        union(found[1::2]).alias("items"))
@@ -138,7 +138,9 @@ def cut_hits(scanned: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of which less than a twentieth is benchmark text, unchanged."""
-    return scan(docs, benchmark).where(~F.col("contaminated")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    names = [c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)]
+    clean = scan(docs.toDF(*names), benchmark).where(~F.col("contaminated"))
+    return clean.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)])
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

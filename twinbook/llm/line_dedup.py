@@ -45,6 +45,7 @@ def drop_shared_lines(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> D
     are one document, and a null id is smaller than any other.  A column of
     ``keep`` named like a result is replaced.
     """
+    docs = docs.select(*dict.fromkeys(["doc_id", "text", *keep]))
     context = docs.sparkSession.sparkContext
     repeats = context.broadcast(find_repeats(
         docs, lambda texts: np.frombuffer(b"".join(k for t in texts for k in own_keys(t)), "<u8")[::2], FILTER_BYTES))
@@ -60,7 +61,7 @@ def drop_shared_lines(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> D
     shared = (lines.distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last"))
               .where(F.col("n") >= MIN_DOCS).select("key", "last"))
     gone = (lines.join(stored(shared, "shared-lines"), "key").where(~F.col("doc_id").eqNullSafe(F.col("last")))
-            .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_gone")))
+            .groupBy(F.col("doc_id").alias("document")).agg(F.collect_set("key").alias("lines to remove")))
 
     def cut(texts: list[bytes], gone: list):
         rows = []
@@ -74,8 +75,8 @@ def drop_shared_lines(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> D
                 rows.append((len(lines), 0, text.decode()))
         return zip(*rows)
 
-    return map_texts(docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")), "left"), cut,
-                     "n_lines long, n_dropped long, kept string", keep, using=["_gone"])
+    return map_texts(docs.join(gone, docs["doc_id"].eqNullSafe(gone["document"]), "left"), cut,
+                     "n_lines long, n_dropped long, kept string", keep, using=["lines to remove"])
 
 
 def without_shared_lines(docs: DataFrame) -> DataFrame:

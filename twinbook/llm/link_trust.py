@@ -88,8 +88,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     keep = [c for c in pages.columns if c not in ("html", "host", "path", "rule", "verdict")]
     pages = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    ruled = pages.withColumn("_found", longest_rule(rules))
-    verdict = F.col("_found.verdict")
+    ruled = pages.withColumn("fitting rule", longest_rule(rules))
+    verdict = F.col("`fitting rule`.verdict")
     hosts = stored(ruled.groupBy("host").agg(
         *[(2 * F.count(F.when(verdict == v, 1)) > F.count(F.lit(1))).alias(v) for v in ("allow", "block")]), "hosts")
     links = stored(host_links(pages), "links")
@@ -103,13 +103,14 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return spread_rank(edges, seeds).withColumnRenamed("rank", f"from_{seed}")
 
     trust, distrust = ranks(links, "allow", sizes[1]), ranks(back, "block", sizes[2])
+    average = (distrust.agg(F.sum("from_block")).first()[0] or 0.0) / max(sizes[0], 1)
     bad = (distrust.join(trust, "host", "left")
            .where((F.col("from_block") > F.coalesce("from_allow", F.lit(0.0)))
-                  & (F.col("from_block") > 1.0 / max(sizes[0], 1)))
-           .select(F.col("host").alias("_bad")))
-    return ruled.join(stored(bad, "distrusted"), F.col("host") == F.col("_bad"), "left").select(
-        *[F.col(f"`{c}`") for c in keep], "host", "path", F.col("_found.rule").alias("rule"),
-        F.coalesce(verdict, F.when(F.col("_bad").isNotNull(), "block").otherwise("allow")).alias("verdict"))
+                  & (F.col("from_block") > average))
+           .select(F.col("host").alias("distrusted host")))
+    return ruled.join(stored(bad, "distrusted"), F.col("host") == F.col("distrusted host"), "left").select(
+        *[F.col(f"`{c}`") for c in keep], "host", "path", F.col("`fitting rule`.rule").alias("rule"),
+        F.coalesce(verdict, F.when(F.col("distrusted host").isNotNull(), "block").otherwise("allow")).alias("verdict"))
 
 
 #: English pages of one host family, and Spanish and French pages of a whole domain, are unwanted.

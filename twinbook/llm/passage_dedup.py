@@ -184,8 +184,9 @@ def drop_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",))
     id is smaller than any other.  A column of ``keep`` named like a result is
     replaced.
     """
-    gone = repeated_passages(docs).groupBy(F.col("id").alias("_id")).agg(
-        F.collect_list(F.struct("first", "last")).alias("_spans"))
+    docs = docs.select(*dict.fromkeys(["doc_id", "text", *keep]))
+    gone = repeated_passages(docs).groupBy("id").agg(
+        F.collect_list(F.struct("first", "last")).alias("spans to remove"))
 
     def cut(texts: list[bytes], spans: list):
         rows = []
@@ -203,9 +204,9 @@ def drop_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",))
                          b"".join([*left, text[at:]])))
         return zip(*rows)
 
-    both = docs.join(gone, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("_id"), "left")
+    both = docs.join(gone, F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == gone["id"], "left")
     return map_texts(both, cut, "n_bytes long, n_removed long, spans array<struct<first: long, last: long>>, "
-                     "kept binary", keep, using=["_spans"])
+                     "kept binary", keep, using=["spans to remove"])
 
 
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:

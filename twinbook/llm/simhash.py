@@ -170,8 +170,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates of a smaller id, unchanged."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    extra = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra")).distinct()
+    return docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
