@@ -55,7 +55,7 @@ def test_distrust_follows_links_backwards(spark):
     def page(n, host, *links):
         return n, f"https://{host}/p", "".join(f'<a href="https://{x}/">' for x in links)
     rows = [page(1, "good.org", "shop.net", "news.net"), page(2, "bad.biz"), page(3, "farm.net", "bad.biz", "bad.biz"),
-            page(4, "shop.net", "bad.biz", "good.org"), page(5, "news.net"), page(6, "lone.net"), page(7, "other.net")]
+            page(4, "shop.net", "bad.biz", "other.net"), page(5, "news.net"), page(6, "lone.net"), page(7, "other.net")]
     rules = [link_trust.Rule("allow", "good.org", "/"), link_trust.Rule("block", "bad.biz", "/")]
     out = link_trust.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules)
     assert {r.host for r in out.collect() if r.verdict == "block"} == {"bad.biz", "farm.net"}
