@@ -70,7 +70,7 @@ def test_declared_totals(spark):
 
 
 def test_field_text_keeps_literals(spark):
-    recs = envelope.record_fields(envelope.envelope_records(_responses(spark)), ["id", "v", "s"])
+    recs = envelope.record_fields(envelope.explode_records(envelope.decode(_responses(spark))), ["id", "v", "s"])
     row = recs.where(F.col("response_id") == 13).collect()[0]
     assert (row["id"], row["v"], row["s"]) == ("4182627698033383", "1791.0", " 1.20 ")
 
@@ -114,3 +114,46 @@ def test_landing_is_restartable(spark, tmp_path):
     a = sorted((x["response_id"], x["record_ord"]) for x in landing.landed_records(spark, target).collect())
     b = sorted((x["response_id"], x["record_ord"]) for x in landing.landed_records(spark, once).collect())
     assert a == b and len(a) == len(set(a))
+
+
+# Made-up bodies, each with its outcome, the text of its records and its declared total.
+BODIES = [
+    ('{"data":{"data":{"data":{"list":[{"v":1.10}]}}}}', "ok", ['{"v":1.10}'], None),
+    ('{"data":{"rows":{"list":{"items":{"records":{"data":{"data":{"rows":[1e3]}}}},"total":7}}}}', "ok", ["1e3"], 7),
+    ('[12345678901234567.89, "123", "{x", null, true, [1.0, {"a": "\u00e9"}]]', "ok",
+     ["12345678901234567.89", '"123"', '"{x"', "null", "true", '[1.0,{"a":"é"}]'], None),
+    ('{"data": {"info": 1}, "rows": [], "list": [1]}', "ok", [], None),
+    ('{"data": null, "error_details": "oops"}', "ok", None, None),
+    ('{"data": null, "error_details": []}', "ok", None, None),
+    ('{"code": "1", "data": null}', "ok", None, None),
+    ('{"code": 2, "data": null, "total": 3}', "error", None, 3),
+    ('{"success": false, "data": [1], "msg": "", "message": "SERVER BUSY"}', "transient", None, None),
+    ('{"total": 12.0, "data": [1]}', "ok", ["1"], None),
+    ('{"total": " 12 ", "recordsTotal": "12", "data": [1]}', "ok", ["1"], 12),
+    ('{"recordsFiltered": "+12", "total": 0, "data": [1]}', "ok", ["1"], None),
+    ('{"total": 9, "data": {"total": 4, "list": []}}', "ok", [], 4),
+    ('{"total": 9, "data": {"note": "x"}, "rows": {"total": 2}}', "ok", None, 2),
+    ("[NaN]", "error", None, None),
+    ("[" * 100000, "error", None, None),
+]
+
+
+def test_bodies_keep_their_text():
+    for body, outcome, records, total in BODIES:
+        page = envelope.read_page(body)
+        assert (page.outcome, page.total) == (outcome, total), body
+        assert (page.records and [*map(envelope.written, page.records)]) == (records or page.records), body
+        assert (page.records is None) == (records is None), body
+
+
+def test_landing_in_parts_equals_landing_at_once(spark, tmp_path):
+    """A later attempt replaces its page; a timeout takes back its whole batch."""
+    def call(number, request, page, attempt, status, payload):
+        return number, request, "u", "t", "{}", [], page, page, attempt, status, payload, 0.1, None
+    rows = [call(1, "a", 1, 1, "ok", "[1, 2]"), call(2, "b", 1, 1, "ok", "[3]"), call(3, "c", 1, 1, "ok", "[]"),
+            call(4, "a", 1, 2, "ok", "[5]"), call(5, "b", 2, 1, "timeout", None)]
+    target = str(tmp_path / "parts")
+    for part in (rows[:3], rows, rows):
+        landing.land_responses(spark.createDataFrame(part, SCHEMA), target)
+    assert [(r.response_id, r.record) for r in landing.landed_records(spark, target).collect()] == [(4, "5")]
+    assert landing.landed_calls(spark, target).count() == 5

@@ -27,32 +27,56 @@ BATCH = {"request_id": "r1", "user_key": "u", "tool_name": "t", "arguments": "{}
 
 def test_short_page_stops():
     api, calls = _fake_api([[{"a": 1}, {"a": 2}], [{"a": 3}]])
-    rows = FE.fetch_batch(BATCH, api, FE.Paging(page_size=2), sleep=lambda s: None)
+    rows = list(FE.fetch_batch(BATCH, api, FE.Paging(page_size=2), sleep=lambda s: None))
     assert len(calls) == 2 and [r["page_no"] for r in rows] == [1, 2]
 
 
 def test_declared_total_stops():
     full = {"data": {"total": 4, "list": [{"a": 1}, {"a": 2}]}}
     api, calls = _fake_api([full, full, full])
-    FE.fetch_batch(BATCH, api, FE.Paging(page_size=2), sleep=lambda s: None)
+    list(FE.fetch_batch(BATCH, api, FE.Paging(page_size=2), sleep=lambda s: None))
     assert len(calls) == 2
 
 
 def test_page_cap_and_retry():
     page = [{"a": 1}, {"a": 2}]
     api, calls = _fake_api([page] * 5, busy_first=True)
-    rows = FE.fetch_batch(BATCH, api, FE.Paging(page_size=2, max_pages=2), sleep=lambda s: None)
-    assert [(r["page_no"], r["attempt"]) for r in rows] == [(1, 1), (1, 2), (2, 1)]
+    rows = list(FE.fetch_batch(BATCH, api, FE.Paging(page_size=2, max_pages=2), sleep=lambda s: None))
+    assert [(r["page_no"], r["attempt"]) for r in rows] == [(1, 1), (1, 2), (2, 1), (3, 1)]
+    assert rows[-1]["status"] == "timeout"          # rows beyond the cap are missing
 
 
 def test_timeout_records_the_batch():
     ticks = iter(range(0, 1000, 200))
     api, _ = _fake_api([[{"a": 1}, {"a": 2}]] * 5)
-    rows = FE.fetch_batch(BATCH, api, FE.Paging(page_size=2, batch_timeout_seconds=300),
-                          clock=lambda: next(ticks), sleep=lambda s: None)
+    rows = list(FE.fetch_batch(BATCH, api, FE.Paging(page_size=2, batch_timeout_seconds=300),
+                          clock=lambda: next(ticks), sleep=lambda s: None))
     assert rows[-1]["status"] == "timeout"
 
 
+def test_a_dead_page_abandons_the_batch():
+    """Page 2 never answers: it is tried three times, with pauses, and the batch is marked."""
+    pauses = []
+
+    def api(tool, args):
+        if args["page"] == 2:
+            raise TimeoutError
+        return json.dumps([{"a": 1}, {"a": 2}])
+    rows = list(FE.fetch_batch(BATCH, api, FE.Paging(page_size=2), sleep=pauses.append))
+    assert [(r["page_no"], r["attempt"], r["status"]) for r in rows] == [
+        (1, 1, "ok"), (2, 1, "failed"), (2, 2, "failed"), (2, 3, "failed"), (2, 4, "timeout")]
+    assert pauses == [0.5, 1.0]
+
+
+def test_replayed_fetch(spark, data_dir):
+    """Recorded replies: every batch is called, and ends complete or marked as abandoned."""
+    base = f"{data_dir}/sf0.001"
+    requests = spark.read.parquet(f"{base}/api_requests.parquet")
+    out = FE.replayed_fetch(requests, spark.read.parquet(f"{base}/api_replies.parquet")).collect()
+    assert {r.request_id for r in out} == {str(r.request_id) for r in requests.collect()}
+    assert {r.status for r in out} == {"ok", "failed", "timeout"}
+
+
 def test_paged_fetch_on_executors(spark):
     api, _ = _fake_api([[{"a": 1}]])
     batches = spark.createDataFrame(

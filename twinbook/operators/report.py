@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,11 +89,10 @@ def report_prefix(table_name: Column) -> Column:
     return F.when(stem == "", F.lit("report")).otherwise(stem)
 
 
-def report_file_name(prefix: Column, db_field: Column, period: Column) -> Column:
+def file_name(table_name: str, db_field: str, period: str) -> str:
     """'{prefix}_{db_field}_{period}.xlsx' made safe as a file name."""
-    raw = F.concat_ws("_", prefix, db_field, period)
-    safe = F.regexp_replace(F.concat(raw, F.lit(".xlsx")), _UNSAFE_NAME, "_")
-    return F.regexp_replace(safe, r"^[ .]+|[ .]+$", "")
+    prefix = table_name.rpartition(".")[2].removeprefix("sp_").removesuffix("_report") or "report"
+    return re.sub(_UNSAFE_NAME, "_", f"{prefix}_{db_field}_{period}.xlsx").strip(" .")
 
 
 def _display(c: Column) -> Column:
@@ -166,28 +167,18 @@ def cast_failures(records: DataFrame, fields_by_tool: dict[str, Sequence[str]])
     """Per tool and metric field: present values, non-numeric ones, and their
     distinct texts (sorted by code point).
 
-    ``records`` holds decoded records with ``tool_name`` and ``record``.
+    ``records`` holds exploded records with ``tool_name`` and ``fields``.  Values
+    are counted per distinct text first, so a common text is one row.
     """
-    parts = []
-    spark = records.sparkSession
-    for tool, fields in fields_by_tool.items():
-        schema = "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
-        parsed = records.where(F.col("tool_name") == tool).select(
-            F.from_json("record", schema).alias("r"))
-        stacked = parsed.select(F.inline(F.array(*[
-            F.struct(F.lit(f).alias("field"), F.col("r").getField(f).alias("value"))
-            for f in fields])))
-        stacked = stacked.withColumn("tool_name", F.lit(tool))
-        parts.append(stacked)
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    failed = allv.value.isNotNull() & to_exact(F.col("value")).isNull()
-    counts = allv.groupBy("tool_name", "field").agg(
-        F.count("value").alias("present"), F.count_if(failed).alias("failed"),
-        F.array_sort(F.collect_set(F.when(failed, F.col("value")))).alias("distinct_failed_values"))
-    expected = spark.createDataFrame(
+    expected = records.sparkSession.createDataFrame(
         [(t, f) for t, fs in fields_by_tool.items() for f in fs], "tool_name STRING, field STRING")
+    values = (records.select("tool_name", F.explode("fields").alias("field", "value"))
+              .where(F.col("value").isNotNull())
+              .groupBy("tool_name", "field", "value").agg(F.count(F.lit(1)).alias("n")))
+    failed = to_exact(F.col("value")).isNull()
+    counts = values.groupBy("tool_name", "field").agg(
+        F.sum("n").alias("present"), F.sum(F.when(failed, F.col("n"))).alias("failed"),
+        F.array_sort(F.collect_list(F.when(failed, F.col("value")))).alias("distinct_failed_values"))
     out = expected.join(counts, ["tool_name", "field"], "left")
     return out.select(
         "tool_name", "field", F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),

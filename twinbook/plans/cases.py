@@ -105,13 +105,13 @@ def calls_of(t: Tables, tool_name: str) -> DataFrame:
 def tool_records(t: Tables, tool_name: str, fields, drop_timeouts: bool = True) -> DataFrame:
     """Decoded records of one tool with the named fields as text columns."""
     if t.decoded_calls is not None:
-        decoded = t.decoded_calls.where(F.col("tool_name") == tool_name)
+        calls = t.decoded_calls.where(F.col("tool_name") == tool_name)
     else:
-        decoded = envelope.decode(calls_of(t, tool_name))
-    recs = envelope.explode_records(decoded, CALL_COLUMNS)
+        calls = calls_of(t, tool_name)
     if drop_timeouts:
-        recs = envelope.without_timeouts(recs, t.tool_responses)
-    return envelope.record_fields(recs, fields)
+        calls = envelope.without_timeouts(calls, t.tool_responses)
+    decoded = calls if t.decoded_calls is not None else envelope.decode(calls)
+    return envelope.record_fields(envelope.explode_records(decoded, CALL_COLUMNS), fields)
 
 
 def shops(t: Tables, tool_name: str) -> DataFrame:
@@ -296,6 +296,14 @@ def excluded_db(sides: CaseSides) -> DataFrame | None:
                                 list(sides.scope_keys))
 
 
+def outside_roster(t: Tables, spec: CaseSpec) -> DataFrame | None:
+    """Settlement rows of the warehouse whose shop no credential may see."""
+    if spec is not SETTLEMENT:
+        return None
+    known = sids(t, roster.TEXT_TOOL).select(F.col("sid").cast("bigint").alias("sid"))
+    return t.settlement_daily.join(known, "sid", "left_anti")
+
+
 def run_reconcile(t: Tables, case: str) -> DataFrame:
     _, build = CASES[case]
     return reconcile_case(build(t))

@@ -16,9 +16,10 @@ from twinbook.functions.text import EXACT, exact, norm_key, strip
 from twinbook.functions.verdict import exception_flag, tolerance_passed
 from twinbook.operators import clean, compare, report, scope, tracker, warehouse
 from twinbook.plans import cases as C
-from twinbook.sources import envelope, landing, roster
+from twinbook.plans import runner
+from twinbook.sources import envelope, fetch, landing, roster
 from twinbook.sources.tables import Tables
-from twinbook.session import work_dir
+from twinbook.session import stable_dir, work_dir
 
 AD_TOOLS = ("ad_keyword_report", "ad_target_report", "ad_search_term_report")
 SETTLEMENT_KEYS = ["sid", "msku", "month"]
@@ -37,39 +38,44 @@ def _records(t: Tables, tools, fields=()) -> DataFrame:
 
 # ---------------------------------------------------------------- the cases
 
+def _run_case(spark, base_dir, case):
+    """Run a case, write all its reports to a new shared folder, return its stored long table."""
+    return runner.run_case(_t(spark, base_dir), case, work_dir(spark, case))
+
+
 def settlement_reconcile(spark, base_dir):
     """API settlement records against warehouse settlement per shop, sku and month."""
-    return C.run_reconcile(_t(spark, base_dir), "settlement_reconcile")
+    return _run_case(spark, base_dir, "settlement_reconcile")
 
 
 def ad_keyword_reconcile(spark, base_dir):
     """Keyword advertising against the warehouse per shop and monthly period."""
-    return C.run_reconcile(_t(spark, base_dir), "ad_keyword_reconcile")
+    return _run_case(spark, base_dir, "ad_keyword_reconcile")
 
 
 def ad_target_reconcile(spark, base_dir):
     """Product-targeting advertising against the warehouse per shop and period."""
-    return C.run_reconcile(_t(spark, base_dir), "ad_target_reconcile")
+    return _run_case(spark, base_dir, "ad_target_reconcile")
 
 
 def ad_search_term_reconcile(spark, base_dir):
     """Search-term advertising against the warehouse per shop and period."""
-    return C.run_reconcile(_t(spark, base_dir), "ad_search_term_reconcile")
+    return _run_case(spark, base_dir, "ad_search_term_reconcile")
 
 
 def order_reconcile(spark, base_dir):
     """Product-performance sales figures against warehouse order rows."""
-    return C.run_reconcile(_t(spark, base_dir), "order_reconcile")
+    return _run_case(spark, base_dir, "order_reconcile")
 
 
 def traffic_reconcile(spark, base_dir):
     """Product-performance traffic against warehouse traffic (latest-day and sums)."""
-    return C.run_reconcile(_t(spark, base_dir), "traffic_reconcile")
+    return _run_case(spark, base_dir, "traffic_reconcile")
 
 
 def inventory_reconcile(spark, base_dir):
     """The API stock list against the warehouse stock snapshot."""
-    return C.run_reconcile(_t(spark, base_dir), "inventory_reconcile")
+    return _run_case(spark, base_dir, "inventory_reconcile")
 
 
 # ---------------------------------------------------------------- cleaning rules
@@ -271,6 +277,12 @@ def skipped_batches(spark, base_dir):
     return landing.skipped_batches(_t(spark, base_dir).tool_responses)
 
 
+def paged_fetch(spark, base_dir):
+    """Fetch every requested batch page by page, replaying recorded API replies."""
+    t = _t(spark, base_dir)
+    return fetch.replayed_fetch(t.api_requests, t.api_replies)
+
+
 def union_batches(spark, base_dir):
     """All product-performance records of all pages, batches and users, as
     (record, field, value) rows over the union of their fields."""
@@ -282,7 +294,7 @@ def union_batches(spark, base_dir):
 def response_landing(spark, base_dir):
     """Land the responses as a validated, restartable record table."""
     t = _t(spark, base_dir)
-    target = work_dir(spark, "landing")
+    target = stable_dir(spark, "landing", base_dir)
     landing.land_responses(t.tool_responses, target)
     return landing.landed_records(spark, target)
 
@@ -338,9 +350,8 @@ def run_log(spark, base_dir):
     """The settlement case's run-log rows: detail rows and exceptions per metric."""
     spec = C.SETTLEMENT
     long = _settlement_case(spark, base_dir)
-    from twinbook.plans.runner import report_files
     return compare.run_log_rows(long, spec.pairs, spec.name, spec.tool_name, spec.table_name,
-                                report_files(spec), C.EXCEPTION_THRESHOLD)
+                                runner.report_files(spec), C.EXCEPTION_THRESHOLD)
 
 
 def clean_profile(spark, base_dir):
@@ -529,7 +540,6 @@ def tracker_mapping(spark, base_dir):
 
 def case_suite(spark, base_dir):
     """Run every reconciliation case, writing its reports; the combined run log."""
-    from twinbook.plans import runner
     out = runner.run_suite(_t(spark, base_dir), work_dir(spark, "suite"))
     return out.select("case_name", "tool_name", "table_name", "metric", "tool_field",
                       "db_field", "result_count", "exception_count")
@@ -537,13 +547,11 @@ def case_suite(spark, base_dir):
 
 def suite_summary(spark, base_dir):
     """Pass or fail verdict and key counts of every reconciliation case."""
-    from twinbook.plans import runner
     return runner.suite_summary(_t(spark, base_dir), work=work_dir(spark, "summary"))
 
 
 def report_sink(spark, base_dir):
     """Write the settlement case's reports; read the ranked detail back."""
-    from twinbook.plans import runner
     out_dir = work_dir(spark, "reports")
     runner.run_case(_t(spark, base_dir), "settlement_reconcile", out_dir)
     return spark.read.parquet(f"{out_dir}/detail").select(

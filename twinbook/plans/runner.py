@@ -22,12 +22,7 @@ DETAIL_COLUMNS = ("case_name", "metric", "period", "position")
 
 def report_files(spec: C.CaseSpec) -> dict[str, str]:
     """Report file name per tool field: '{prefix}_{db_field}_{period}.xlsx'."""
-    spark = SparkSession.getActiveSession()
-    rows = spark.createDataFrame([(spec.table_name, d, spec.period) for _, d in spec.pairs],
-                                 "t STRING, d STRING, p STRING").select(
-        report.report_file_name(report.report_prefix(F.col("t")), F.col("d"),
-                                F.col("p")).alias("f")).collect()
-    return {tf: r["f"] for (tf, _), r in zip(spec.pairs, rows)}
+    return {tool: report.file_name(spec.table_name, db, spec.period) for tool, db in spec.pairs}
 
 
 def ranked_detail(long: DataFrame, spec: C.CaseSpec) -> DataFrame:
@@ -56,6 +51,8 @@ def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
     """
     spark = t.spark
     spec, build = C.CASES[case]
+    if t.decoded_calls is None:
+        store_decoded(t, f"{out_dir}/decoded_calls", spec.tool_name)
     sides = build(t)
     long = C.reconcile_case(sides, cleaner)
     case_dir = f"{out_dir}/cases/{case}"
@@ -71,29 +68,31 @@ def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
         "case_name STRING, tool_name STRING, table_name STRING, period STRING, tolerance DOUBLE",
     ).write.mode("errorifexists").parquet(f"{case_dir}/context")
     calls = C.calls_of(t, spec.tool_name)
-    decoded = None
-    if t.decoded_calls is not None:
-        decoded = t.decoded_calls.where(F.col("tool_name") == spec.tool_name)
+    decoded = t.decoded_calls.where(F.col("tool_name") == spec.tool_name)
     landing.skipped_batches(calls, decoded).write.mode("errorifexists").parquet(f"{case_dir}/skipped")
     envelope.response_rejects(calls, decoded).write.mode("errorifexists").parquet(
         f"{case_dir}/rejects")
     excluded = C.excluded_db(sides)
     if excluded is not None:
         excluded.write.mode("errorifexists").parquet(f"{case_dir}/db_excluded")
+    outside = C.outside_roster(t, spec)
+    if outside is not None:
+        outside.write.mode("errorifexists").parquet(f"{case_dir}/db_outside_roster")
     log = compare.run_log_rows(stored, spec.pairs, spec.name, spec.tool_name, spec.table_name,
                                report_files(spec), C.EXCEPTION_THRESHOLD)
     log.write.mode("append").parquet(f"{out_dir}/run_log")
     return spark.read.parquet(f"{case_dir}/long")
 
 
-def store_decoded(t: Tables, path: str) -> Tables:
-    """Decode every landed call once, store it, and let the cases read it.
+def store_decoded(t: Tables, path: str, tool_name: str | None = None) -> Tables:
+    """Decode every landed call (of one tool) once, store it, and let the cases read it.
 
     Decoding JSON is the costliest step and every case needs it; storing the
     decoded calls also cuts the lineage, so a lost executor re-reads the stored
     table instead of re-decoding.
     """
-    envelope.decode(t.tool_responses, with_total=True).write.mode("errorifexists").parquet(path)
+    calls = t.tool_responses if tool_name is None else C.calls_of(t, tool_name)
+    envelope.decode(calls).write.mode("errorifexists").parquet(path)
     return t.use_decoded(t.spark.read.parquet(path))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +74,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under ``spark.checkpoint.dir`` that a job keeps for one source across runs."""
+    return f"{checkpoint_base(spark).rstrip('/')}/{name}-{sha256(source.encode()).hexdigest()[:12]}"

@@ -2,245 +2,168 @@
 
 A landed call is one row of a responses table (``request_id``, ``page_no``,
 ``attempt``, ``status``, ``payload`` ...).  The payload is JSON text: a bare list
-of records, or an envelope object holding the list somewhere below the keys
+of records, or an envelope object that holds the list at any depth below the keys
 ``data``, ``rows``, ``list``, ``items`` or ``records``.
 
-Structure (error flags, where the list is, declared totals) is read from a
-``VARIANT`` parse of the payload.  Record text and field values are read with
-``get_json_object`` / ``from_json`` so that numbers keep their written digits:
-a 16-digit id is never rounded and ``1791.0`` stays ``1791.0``.
+Each payload is parsed once, in Arrow batches, with every number kept as the text
+it was written in: a 16-digit id is never rounded, ``1.10`` keeps its zero and
+``1e3`` its exponent.  Spark's own JSON functions rewrite such numbers.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-from typing import Iterable, Sequence
+import json
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from json.encoder import encode_basestring as quoted
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.window import Window
+from pyspark.sql.types import StructType
 
-from twinbook.functions.text import strip
-
-# Keys searched, in this order and depth first, for the record list.
+# Keys below which the record list is searched, in this order and depth first.
 LIST_KEYS = ("data", "rows", "list", "items", "records")
 # Keys that may declare the total row count of a paged request, in this order.
 TOTAL_KEYS = ("recordsFiltered", "total", "recordsTotal")
-# How deep below the top object the record list is searched for.
-MAX_DEPTH = 3
-
-_TRANSIENT_MARKERS = ("服务器繁忙", "server busy")
-_DIAGNOSTIC_KEYS = ("code", "message", "msg", "traceId", "request_id")
-
-_V = "_v"
-
-
-def _preorder(depth: int) -> list[tuple[str, ...]]:
-    out: list[tuple[str, ...]] = []
-
-    def walk(prefix: tuple[str, ...], left: int) -> None:
-        if left == 0:
-            return
-        for key in LIST_KEYS:
-            path = prefix + (key,)
-            out.append(path)
-            walk(path, left - 1)
-
-    walk((), depth)
-    return out
-
-
-def _vpath(path: Sequence[str]) -> str:
-    return "$" + "".join(f".{k}" for k in path)
-
-
-def _vget(path: Sequence[str], dtype: str, v: Column | None = None) -> Column:
-    return F.try_variant_get(F.col(_V) if v is None else v, _vpath(path), dtype)
-
-
-def _array_at(path: Sequence[str]) -> Column:
-    return _vget(path, "array<variant>")
-
-
-def _text_of(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
-
-
-# ---------------------------------------------------------------- status
-
-def _g(path: str, dtype: str) -> str:
-    return f"try_variant_get({_V}, '{path}', '{dtype}')"
-
-
-_ANSWERED = "(status = 'ok' AND payload IS NOT NULL)"
-
-
-@lru_cache(maxsize=None)
-def _status_sql() -> dict[str, str]:
-    success = _g("$.success", "variant")
-    success_false = (f"coalesce(schema_of_variant({success}) = 'BOOLEAN' AND "
-                     f"{_g('$.success', 'boolean')} = false, false)")
-    data = _g("$.data", "variant")
-    data_null = f"({data} IS NULL OR is_variant_null({data}))"
-    details = _g("$.error_details", "array<variant>")
-    details_text = _g("$.error_details", "string")
-    has_details = (f"(coalesce(size({details}) > 0, false) OR ({details} IS NULL AND "
-                   f"coalesce({details_text} NOT IN ('', 'false', '0'), false)))")
-    code = _g("$.code", "variant")
-    bad_code = (f"coalesce({code} IS NOT NULL AND NOT is_variant_null({code}) AND "
-                f"coalesce({_g('$.code', 'string')}, '') != '1', false)")
-    is_error = f"({success_false} OR ({data_null} AND ({has_details} OR {bad_code})))"
-    msg = f"coalesce(nullif({_g('$.msg', 'string')}, ''), {_g('$.message', 'string')})"
-    transient = (f"coalesce(contains({msg}, '{_TRANSIENT_MARKERS[0]}') OR "
-                 f"contains(lower({msg}), '{_TRANSIENT_MARKERS[1]}'), false)")
-    parts = [f"CASE WHEN coalesce({_g('$.' + k, 'string')}, '') != '' THEN "
-             f"concat('{k}=', {_g('$.' + k, 'string')}) END" for k in _DIAGNOSTIC_KEYS]
-    joined = f"array_join(transform({details}, x -> try_variant_get(x, '$', 'string')), '; ')"
-    detail_text = f"coalesce({joined}, CASE WHEN {details_text} != '' THEN {details_text} END)"
-    parts.append(f"CASE WHEN {detail_text} != '' THEN concat('error_details=', {detail_text}) END")
-    return {
-        "_is_error": is_error,
-        "_transient": transient,
-        "_diag": "concat_ws(', ', " + ", ".join(parts) + ")",
-    }
-
-
-@lru_cache(maxsize=None)
-def _status_exprs() -> tuple[dict[str, Column], dict[str, Column]]:
-    first = {k: F.expr(v) for k, v in _status_sql().items()}
-    second = {
-        "outcome": F.expr(
-            f"CASE WHEN NOT {_ANSWERED} THEN 'no_answer' WHEN {_V} IS NULL THEN 'error' "
-            "WHEN _is_error AND _transient THEN 'transient' WHEN _is_error THEN 'error' "
-            "ELSE 'ok' END"),
-        "diagnostic": F.expr(
-            f"CASE WHEN {_ANSWERED} AND {_V} IS NULL THEN 'invalid json' "
-            f"WHEN {_ANSWERED} AND _is_error THEN _diag END"),
-    }
-    return first, second
-
-
-def _with_status(df: DataFrame) -> DataFrame:
-    first, second = _status_exprs()
-    return df.withColumns(first).withColumns(second).drop(*first.keys())
-
-
-# ---------------------------------------------------------------- record list
-
-@lru_cache(maxsize=None)
-def _list_text_sql(depth: int) -> str:
-    paths = _preorder(depth)
-    arms = [f"WHEN try_variant_get({_V}, '$', 'array<variant>') IS NOT NULL THEN '$'"]
-    arms += [f"WHEN try_variant_get({_V}, '{_vpath(p)}', 'array<variant>') IS NOT NULL "
-             f"THEN '{_vpath(p)}'" for p in paths]
-    return "CASE " + " ".join(arms) + " END"
-
-
-def _list_text(payload: Column, depth: int) -> Column:
-    """JSON text of the record list, or null when there is none.
-
-    The first path in depth-first order that holds a list is the answer; paths
-    below a non-object simply do not exist.  The expression is built as SQL
-    text once per depth (one JVM call instead of hundreds).
-    """
-    path = F.expr(_list_text_sql(depth))
-    return F.when(path.isNotNull(), F.call_function("get_json_object", payload, path))
-
-
-def _record_text(elem: Column) -> Column:
-    """An element of the list as JSON text (strings quoted, null as 'null')."""
-    quoted = F.regexp_extract(F.to_json(F.array(elem)), r"^\[(.*)\]$", 1)
-    return (
-        F.when(elem.isNull(), F.lit("null"))
-        .when(elem.startswith("{") | elem.startswith("["), elem)
-        .when(F.try_parse_json(elem).isNull(), quoted)
-        .otherwise(elem)
-    )
-
-
-# ---------------------------------------------------------------- totals
-
-def _local_total_sql(path: tuple[str, ...]) -> str:
-    found = []
-    for key in TOTAL_KEYS:
-        t = f"try_variant_get({_V}, '{_vpath(path + (key,))}', 'string')"
-        n = f"CASE WHEN {t} RLIKE '^\\\\s*[+-]?[0-9]+\\\\s*$' THEN try_cast(trim({t}) AS BIGINT) END"
-        found.append(f"CASE WHEN {n} > 0 THEN {n} END")
-    return "coalesce(" + ", ".join(found) + ")"
-
-
-def _with_total(df: DataFrame, depth: int) -> DataFrame:
-    """Add ``declared_total``: the first positive total found depth first.
-
-    At each level the keys are walked in order; a key holding a list returns the
-    level's own total when it has one, an object key is searched first, and the
-    level's own total is the fallback.  Every level's own total and list flag is
-    computed once as a column, which the (cached) search expression refers to.
-    """
-    cols, search = _total_exprs(depth)
-    return df.withColumns(cols).withColumn("declared_total", search).drop(*cols)
-
-
-@lru_cache(maxsize=None)
-def _total_nodes(depth: int) -> tuple[tuple[str, ...], ...]:
-    return tuple([()] + _preorder(depth))
-
-
-@lru_cache(maxsize=None)
-def _total_exprs(depth: int) -> tuple[dict[str, Column], Column]:
-    nodes = _total_nodes(depth)
-    index = {p: i for i, p in enumerate(nodes)}
-    cols = {f"_t{i}": F.expr(_local_total_sql(p)) for i, p in enumerate(nodes)}
-    cols.update({f"_a{i}": F.expr(
-        f"try_variant_get({_V}, '{_vpath(p)}', 'array<variant>') IS NOT NULL")
-        for i, p in enumerate(nodes) if p})
-
-    def search(path: tuple[str, ...], left: int) -> str:
-        local = f"_t{index[path]}"
-        if left == 0:
-            return local
-        per_key = [f"CASE WHEN _a{index[path + (k,)]} THEN {local} ELSE "
-                   f"{search(path + (k,), left - 1)} END" for k in LIST_KEYS]
-        return "coalesce(" + ", ".join(per_key + [local]) + ")"
-
-    found = F.expr(f"CASE WHEN {_V} IS NOT NULL THEN {search((), depth)} END")
-    return cols, found
-
-
-# ---------------------------------------------------------------- public API
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer splits than the cluster has cores.
-
-    Decoding JSON is CPU-bound; a small file read as one split would otherwise
-    decode in a single task.  Inputs already read in many splits are untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def decode(responses: DataFrame, depth: int = MAX_DEPTH,
-           with_total: bool = False, with_items: bool = True) -> DataFrame:
-    """Add ``outcome``, ``diagnostic``, ``items`` (record texts) and optionally
-    ``declared_total`` to every landed call.
+# What the API says when it is only busy, in lower case.
+BUSY = ("服务器繁忙", "server busy")
+# Fields of an error envelope that its diagnostic text repeats.
+DIAGNOSTIC_KEYS = ("code", "message", "msg", "traceId", "request_id")
+
+ITEMS = "array<struct<record: string, fields: map<string, string>>>"
+LARGEST = 2 ** 63 - 1
+
+
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def parse(payload: str) -> object:
+    """The value of a JSON text, its numbers as ``Number``; ValueError if it is none."""
+    try:
+        return json.loads(payload, parse_int=Number, parse_float=Number, parse_constant=_no_constant)
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+
+
+def written(value: object) -> str:
+    """A parsed value as JSON text."""
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, str):
+        return quoted(value)
+    if isinstance(value, dict):
+        return "{" + ",".join([f"{quoted(k)}:{written(v)}" for k, v in value.items()]) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(written, value)) + "]"
+    return {None: "null", True: "true", False: "false"}[value]
+
+
+def field_text(value: object) -> str | None:
+    """A field's value as text: a string's content, else its JSON text; None for null."""
+    if value is None:
+        return None
+    return str(value) if isinstance(value, str) else written(value)
+
+
+class Page(NamedTuple):
+    """What one response body says."""
+    outcome: str
+    diagnostic: str | None = None
+    records: list | None = None
+    total: int | None = None
+
+
+def _containers(top: object) -> Iterator[object]:
+    """The payload and what stands below its list keys, in search order; lists are not entered."""
+    waiting = [top]
+    while waiting:
+        node = waiting.pop()
+        yield node
+        if isinstance(node, dict):
+            waiting += [node[k] for k in reversed(LIST_KEYS) if k in node]
+
+
+def _claims(level: dict) -> Iterator[int | None]:
+    """The totals that an object and those below it state for the list, the best first."""
+    stated = (level.get(k) for k in TOTAL_KEYS)
+    counts = (int(v) for v in stated if isinstance(v, str) and re.fullmatch("[0-9]{1,19}", v))
+    own = next((n for n in counts if 0 < n <= LARGEST), None)
+    for inner in map(level.get, LIST_KEYS):
+        if isinstance(inner, list):
+            yield own
+        elif isinstance(inner, dict):
+            yield from _claims(inner)
+    yield own
+
+
+def _complaint(top: dict) -> Page | None:
+    """The error that an envelope reports, if it does."""
+    details = top.get("error_details")
+    details = details if isinstance(details, list) else []
+    refused = top.get("success") is False
+    if not refused and (top.get("data") is not None or not details and top.get("code") in (None, "1")):
+        return None
+    notes = [(k, field_text(top.get(k))) for k in DIAGNOSTIC_KEYS]
+    notes.append(("error_details", "; ".join(field_text(d) or "" for d in details)))
+    message = (field_text(top.get("msg")) or field_text(top.get("message")) or "").lower()
+    return Page("transient" if any(b in message for b in BUSY) else "error",
+                ", ".join(f"{k}={text}" for k, text in notes if text))
+
+
+def read_page(payload: str | None) -> Page:
+    """Class a response body and find its records and declared total."""
+    if payload is None:
+        return Page("no_answer")
+    try:
+        top = parse(payload)
+    except ValueError:
+        return Page("error", "invalid json")
+    total = next(filter(None, _claims(top)), None) if isinstance(top, dict) else None
+    complaint = _complaint(top) if isinstance(top, dict) else None
+    if complaint:
+        return complaint._replace(total=total)
+    return Page("ok", None, next((n for n in _containers(top) if isinstance(n, list)), None), total)
+
+
+def _item(record: object) -> dict:
+    fields = [(k, field_text(v)) for k, v in record.items()] if isinstance(record, dict) else []
+    return {"record": written(record), "fields": fields}
+
+
+def decode(responses: DataFrame) -> DataFrame:
+    """Every landed call without its payload, but with what the payload says.
 
     ``outcome`` is 'ok', 'transient', 'error' or 'no_answer'.  ``items`` holds
-    the list elements as decoded text (see ``explode_records`` for the record
-    text); it is null when the call is not 'ok' or holds no record list.
+    each record's JSON text and its fields as text; it is null when the call is
+    not 'ok' or holds no record list.  ``declared_total`` is the total that the
+    level nearest to the list states.
     """
-    payload, status = F.col("payload"), F.col("status")
-    df = spread(responses).withColumn(
-        _V, F.when((status == "ok") & payload.isNotNull(), F.try_parse_json(payload)))
-    df = _with_status(df)
-    if with_items:
-        listed = F.when(F.col("outcome") == "ok", _list_text(payload, depth))
-        df = df.withColumn("items", F.from_json(listed, "array<string>"))
-    if with_total:
-        df = _with_total(df, depth)
-    return df.drop(_V)
+    kept = responses.drop("payload", "outcome", "diagnostic", "declared_total", "items")
+    source = responses.select(*kept.columns, F.when(F.col("status") == "ok", F.col("payload")).alias("payload"))
+    schema = StructType([*kept.schema.fields, *StructType.fromDDL(
+        f"outcome string, diagnostic string, declared_total bigint, items {ITEMS}").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+        target = to_arrow_schema(schema)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):         # payloads are large, and so are their records
+                part = batch.slice(start, 64)
+                pages = [read_page(p) for p in part.column("payload").to_pylist()]
+                made = ([p.outcome for p in pages], [p.diagnostic for p in pages], [p.total for p in pages],
+                        [None if p.records is None else [_item(r) for r in p.records] for p in pages])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], *(pa.array(m, t) for m, t in zip(made, target.types[-4:]))],
+                    names=target.names)
+
+    return source.mapInArrow(run, schema)
 
 
 def envelope_status(responses: DataFrame) -> DataFrame:
@@ -248,10 +171,9 @@ def envelope_status(responses: DataFrame) -> DataFrame:
     return decode(responses).select("response_id", "request_id", "outcome", "diagnostic")
 
 
-def envelope_total(responses: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
+def envelope_total(responses: DataFrame) -> DataFrame:
     """Declared total row count of every answered call (inner level wins)."""
-    df = decode(responses, depth, with_total=True)
-    return df.where((F.col("status") == "ok") & F.col("payload").isNotNull()).select(
+    return decode(responses).where("outcome <> 'no_answer'").select(
         "response_id", "request_id", "declared_total")
 
 
@@ -260,40 +182,23 @@ RECORD_COLUMNS = ("response_id", "request_id", "user_key", "tool_name",
 
 
 def explode_records(decoded: DataFrame, keep: Iterable[str] = RECORD_COLUMNS) -> DataFrame:
-    """One row per record of a decoded call, with its 0-based ``record_ord``.
-
-    ``posexplode_outer`` plus a filter on the generated position is used on
-    purpose: a plain ``explode`` makes the optimizer infer ``size(items) > 0``
-    and push that test, with the whole decoding expression inlined, below the
-    decode -- decoding every payload twice, the first time before the input is
-    spread across tasks.
-    """
-    keep = list(keep)
-    return decoded.select(
-        *keep, F.posexplode_outer("items").alias("record_ord", "_item")).where(
-        F.col("record_ord").isNotNull()).withColumns({
-            "record_ord": F.col("record_ord").cast("int"),
-            "record": _record_text(F.col("_item")),
-        }).drop("_item")
+    """One row per record of a decoded call: its 0-based ``record_ord``, ``record`` text and ``fields``."""
+    return decoded.select(*keep, F.posexplode("items").alias("record_ord", "_item")).select(
+        *keep, "record_ord", "_item.record", "_item.fields")
 
 
-def envelope_records(responses: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
+def envelope_records(responses: DataFrame) -> DataFrame:
     """One row per record of every usable call; repeated pages all stay."""
-    out = explode_records(decode(responses, depth))
-    return out.select(*RECORD_COLUMNS, "record_ord", "record")
+    return explode_records(decode(responses)).drop("fields")
 
 
-def record_fields(records: DataFrame, names: Sequence[str],
-                  source: str = "record") -> DataFrame:
-    """Add one text column per declared field of the JSON record.
+def record_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add one text column per declared field of exploded records.
 
     Strings give their content, numbers their literal, objects and arrays their
     JSON text; null or a missing field gives null.
     """
-    schema = StructType([StructField(n, StringType()) for n in names])
-    parsed = F.from_json(F.col(source), schema)
-    return records.withColumn("_fields", parsed).withColumns(
-        {n: F.col("_fields").getField(n) for n in names}).drop("_fields")
+    return records.withColumns({n: F.col("fields").getItem(n) for n in names}).drop("fields")
 
 
 def timed_out_requests(responses: DataFrame) -> DataFrame:
@@ -311,15 +216,11 @@ def response_rejects(responses: DataFrame, decoded: DataFrame | None = None) ->
 
     A reject is superseded when a later attempt of the same page is 'ok'.
     ``decoded`` may pass calls already decoded (and stored) by ``decode``.
-    The last 'ok' attempt of each page comes from a window, so the reject test
-    stays above it and is never pushed down into the decoding.
     """
-    d = decoded if decoded is not None else decode(responses)
-    page = Window.partitionBy("request_id", "page_no")
-    d = d.withColumn("_last_ok", F.max(F.when(F.col("outcome") == "ok", F.col("attempt"))).over(page))
     reason = (F.when(F.col("outcome") != "ok", F.col("outcome"))
               .when(F.col("items").isNull(), F.lit("no_list")))
-    out = d.withColumn("reason", reason).where(F.col("reason").isNotNull()).withColumn(
-        "superseded", F.coalesce(F.col("_last_ok") > F.col("attempt"), F.lit(False)))
-    return out.select("response_id", "request_id", "tool_name", "user_key", "page_no",
-                      "attempt", "status", "reason", "diagnostic", "superseded")
+    calls = (decoded if decoded is not None else decode(responses)).withColumn("reason", reason).drop("items")
+    last_ok = calls.where("outcome = 'ok'").groupBy("request_id", "page_no").agg(F.max("attempt").alias("_last_ok"))
+    return calls.where(F.col("reason").isNotNull()).join(last_ok, ["request_id", "page_no"], "left").select(
+        "response_id", "request_id", "tool_name", "user_key", "page_no", "attempt", "status", "reason",
+        "diagnostic", F.coalesce(F.col("_last_ok") > F.col("attempt"), F.lit(False)).alias("superseded"))

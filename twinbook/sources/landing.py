@@ -1,35 +1,28 @@
 """Landing raw API pages as a validated, restartable record table.
 
-``land_responses`` decodes every landed call once and writes
-
-* ``records``   -- one row per record, partitioned by ``tool_name``;
-* ``runs/<id>/rejects`` -- calls without usable records, with the reason;
-* ``runs/<id>/page_audit`` and ``runs/<id>/skipped`` -- paging summaries and
-  timed-out batches, a fresh folder per run (nothing is ever replaced).
-
-The records table doubles as the ledger of landed calls: a rerun reads the
-landed ``response_id`` values (a one-column Parquet scan) and appends only the
-calls not yet landed.  Each write is one Spark job, committed as a whole, so a
-job that stops part way leaves nothing half-written and the rerun completes it.
+``land_responses`` decodes each call that is not landed yet, once, and appends it
+to the folder's table of decoded calls: pages with records, empty pages, rejects
+and timeouts alike.  Each append is committed as a whole, so a stopped run leaves
+nothing half-written and the next one completes it.
+
+Records, rejects and paging summaries are read from that table.  A later attempt
+of a page or a timeout of its batch therefore replaces what was there before, and
+landing in parts gives the same records as landing at once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
-from pyspark.sql.window import Window
 
 from twinbook.sources import envelope
 
 DEFAULT_MAX_PAGES = 1000
 
 
-def _per_call(responses: DataFrame, with_total: bool = True,
-              decoded: DataFrame | None = None) -> DataFrame:
-    d = decoded if decoded is not None else envelope.decode(responses, with_total=with_total)
+def _per_call(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    d = decoded if decoded is not None else envelope.decode(responses)
     return d.withColumn("n_records", F.coalesce(F.size("items"), F.lit(0)))
 
 
@@ -71,7 +64,7 @@ def page_audit(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
 
 def skipped_batches(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Request batches with a timeout: all their pages are lost, even landed ones."""
-    calls = _per_call(responses, with_total=False, decoded=decoded)
+    calls = _per_call(responses, decoded=decoded)
     out = calls.groupBy("request_id").agg(
         F.first("tool_name").alias("tool_name"), F.first("user_key").alias("user_key"),
         F.min_by("shop_values", F.struct("page_no", "attempt", "response_id")).alias("shop_values"),
@@ -87,47 +80,40 @@ def skipped_batches(responses: DataFrame, decoded: DataFrame | None = None) -> D
 
 def record_field_values(records: DataFrame) -> DataFrame:
     """One row per record and field present in it: the field's value as text."""
-    fields = F.from_json("record", "map<string,string>")
     return records.select("response_id", "record_ord", "request_id", "user_key",
-                          F.explode(fields).alias("field_name", "field_value"))
+                          F.explode("fields").alias("field_name", "field_value"))
+
 
+def landing_selection(decoded: DataFrame) -> DataFrame:
+    """Records of decoded calls: no timed-out batch, and per page its highest 'ok' attempt.
 
-def landing_selection(responses: DataFrame) -> DataFrame:
-    """Records to land: no timed-out batch, and per page its highest 'ok' attempt,
-    each with the declared total of its page."""
-    calls = envelope.without_timeouts(_per_call(responses), responses)
-    page = Window.partitionBy("request_id", "page_no")
-    best = F.max(F.when(F.col("outcome") == "ok", F.col("attempt"))).over(page)
-    chosen = calls.withColumn("_best", best).where(F.col("attempt") == F.col("_best"))
-    recs = envelope.explode_records(
-        chosen, list(envelope.RECORD_COLUMNS) + ["declared_total"])
-    return recs.select("response_id", "record_ord", "request_id", "user_key", "tool_name",
-                       "page_no", "attempt", "record", "declared_total")
+    The attempts are chosen by ids alone, before any record is moved.
+    """
+    calls = decoded.select("response_id", "request_id", "page_no", "attempt", "status", "outcome")
+    best = envelope.without_timeouts(calls.where("outcome = 'ok'"), calls).groupBy("request_id", "page_no").agg(
+        F.max("attempt").alias("attempt"))
+    chosen = decoded.where("outcome = 'ok'").join(best, ["request_id", "page_no", "attempt"], "left_semi")
+    return envelope.explode_records(chosen, [*envelope.RECORD_COLUMNS, "declared_total"]).select(
+        "response_id", "record_ord", "request_id", "user_key", "tool_name", "page_no", "attempt", "record",
+        "declared_total")
 
 
-def _landed_ids(spark: SparkSession, path: str) -> DataFrame | None:
+def landed_calls(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every landed call, decoded; None before the first landing."""
     try:
-        return spark.read.parquet(f"{path}/records").select("response_id").distinct()
+        return spark.read.parquet(f"{path}/calls")
     except AnalysisException:
         return None
 
 
-def land_responses(responses: DataFrame, path: str, max_pages: int = DEFAULT_MAX_PAGES) -> None:
-    """Land the records of ``responses`` under ``path``; safe to rerun after a stop."""
-    spark = responses.sparkSession
-    selected = landing_selection(responses)
-    landed = _landed_ids(spark, path)
+def land_responses(responses: DataFrame, path: str) -> None:
+    """Land the calls of ``responses`` that are not under ``path`` yet; safe to rerun after a stop."""
+    landed = landed_calls(responses.sparkSession, path)
     if landed is not None:
-        selected = selected.join(landed, "response_id", "left_anti")
-    selected.write.mode("append").partitionBy("tool_name").parquet(f"{path}/records")
-    run = f"{path}/runs/{uuid.uuid4().hex}"
-    envelope.response_rejects(responses).write.parquet(f"{run}/rejects")
-    page_audit(responses, max_pages).write.parquet(f"{run}/page_audit")
-    skipped_batches(responses).write.parquet(f"{run}/skipped")
+        responses = responses.join(landed.select("response_id"), "response_id", "left_anti")
+    envelope.decode(responses).write.mode("append").parquet(f"{path}/calls")
 
 
 def landed_records(spark: SparkSession, path: str) -> DataFrame:
     """The landed record table."""
-    return spark.read.parquet(f"{path}/records").select(
-        "response_id", "record_ord", "request_id", "user_key", "tool_name", "page_no",
-        "attempt", "record", "declared_total")
+    return landing_selection(landed_calls(spark, path))

@@ -82,13 +82,13 @@ def _first_present(aliases: tuple[str, ...]) -> Column:
     return F.coalesce(*[F.when(F.col(a) != "", F.col(a)) for a in aliases])
 
 
-def roster_replies_decoded(replies: DataFrame, with_items: bool = True) -> DataFrame:
+def roster_replies_decoded(replies: DataFrame) -> DataFrame:
     """Roster replies as landed calls, classified like any API answer."""
     as_calls = replies.select(
         F.col("reply_id").alias("response_id"), F.col("reply_id").cast("string").alias("request_id"),
         "user_key", "user_ord", "tool_name", "fetched_at", F.lit("ok").alias("status"),
         F.col("body").alias("payload"), F.lit(1).alias("page_no"), F.lit(1).alias("attempt"))
-    return envelope.decode(as_calls, with_items=with_items)
+    return envelope.decode(as_calls)
 
 
 def normalize_roster(replies: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def normalize_roster(replies: DataFrame) -> DataFrame:
 
 def latest_good_replies(replies: DataFrame) -> DataFrame:
     """Each user's latest reply per roster tool that is not an error envelope."""
-    decoded = roster_replies_decoded(replies, with_items=False)
+    decoded = roster_replies_decoded(replies)
     error_envelope = F.col("outcome").isin("error", "transient") & (
         F.col("diagnostic") != "invalid json")
     good = decoded.where(~error_envelope).select(
