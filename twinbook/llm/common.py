@@ -128,8 +128,10 @@ def collected_features(docs: DataFrame, target: str,
         return [[row.tobytes() for row in np.minimum(features(texts), 60000).astype(np.float16)]]
 
     rows = map_texts(docs, work, "made binary", keep=[target]).orderBy("made", target).collect()
-    made = np.frombuffer(b"".join(r["made"] for r in rows), np.float16)
-    return made.reshape(len(rows), features([b""]).shape[1]).astype(np.float32), [r[target] for r in rows]
+    labels, made = [r[target] for r in rows], np.empty((len(rows), features([b""]).shape[1]), np.float32)
+    for i in range(len(rows)):                                 # free each row's bytes as they are copied
+        made[i], rows[i] = np.frombuffer(rows[i]["made"], np.float16), None
+    return made, labels
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

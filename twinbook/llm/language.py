@@ -53,7 +53,7 @@ def train(counts: np.ndarray, labels: list[str], epochs: int = 12, rate: float =
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((counts.shape[1], 1), np.float32), np.zeros(1, np.float32))
     truth = np.searchsorted(languages, labels)
-    share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    share = np.divide(counts, np.maximum(counts.sum(axis=1, keepdims=True), 1), out=counts)
     random = np.random.default_rng(seed)
     embed = random.normal(0, 1, (counts.shape[1], WIDTH)).astype(np.float32)
     out, bias = np.zeros((WIDTH, len(languages)), np.float32), np.zeros(len(languages), np.float32)

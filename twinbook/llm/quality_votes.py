@@ -47,15 +47,17 @@ def features(texts: list[bytes]) -> np.ndarray:
 
 def weighted(rows: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Unit vectors of n-gram counts, rare n-grams weighing more."""
-    out = np.log1p(rows[:, :-1]) * weight
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    out = np.log1p(rows[:, :-1])
+    out *= weight
+    out /= np.maximum(np.sqrt(np.einsum("ij,ij->i", out, out))[:, None], 1e-9)
+    return out
 
 
-def project(rows: np.ndarray, weight: np.ndarray, axes: np.ndarray) -> np.ndarray:
+def project(unit: np.ndarray, repeats: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """Unit vectors in the latent space, which has one more axis for repeated words."""
-    out = weighted(rows, weight) @ axes
+    out = unit @ axes
     out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
-    out = np.column_stack([out, REPEATS * rows[:, -1]])
+    out = np.column_stack([out, REPEATS * repeats])
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -67,7 +69,7 @@ def learn(rows: np.ndarray, labels: list[int], seed: int = 7) -> Voters:
     axes = np.random.default_rng(seed).normal(size=(unit.shape[1], min(WIDTH, max(n, 1)))).astype(np.float32)
     for _ in range(6):
         axes, _ = np.linalg.qr(unit.T @ (unit @ axes))
-    return Voters(weight, axes, project(rows, weight, axes), np.array(labels, np.float32))
+    return Voters(weight, axes, project(unit, rows[:, -1], axes), np.array(labels, np.float32))
 
 
 def vote(rows: np.ndarray, voters: Voters) -> np.ndarray:
@@ -77,7 +79,8 @@ def vote(rows: np.ndarray, voters: Voters) -> np.ndarray:
     near = min(NEIGHBOURS, len(voters.labels))
     score = []
     for start in range(0, len(rows), BLOCK):
-        alike = project(rows[start:start + BLOCK], voters.weight, voters.axes) @ voters.vectors.T
+        block = rows[start:start + BLOCK]
+        alike = project(weighted(block, voters.weight), block[:, -1], voters.axes) @ voters.vectors.T
         best = np.argpartition(-alike, near - 1, axis=1)[:, :near]
         weight = np.maximum(np.take_along_axis(alike, best, axis=1), 1e-6) ** 4
         score.append((weight * voters.labels[best]).sum(axis=1) / weight.sum(axis=1))
