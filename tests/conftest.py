@@ -7,11 +7,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def _configure(session):
-    from twinbook.session import configure
-    return configure(session)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
@@ -25,7 +20,6 @@ def spark(tmp_path_factory):
         d = str(tmp_path_factory.mktemp("checkpoint"))
         s.sparkContext.setCheckpointDir(d)
         s.conf.set("spark.checkpoint.dir", d)
-    _configure(s)
     yield s
 
 

@@ -10,7 +10,7 @@ from twinbook.plans import jobs
 from twinbook.plans.oracle import ORACLE_SQL
 
 TABLES = ("roster_replies", "settlement_daily", "order_report_daily", "traffic_daily",
-          "listing_records", "run_history")
+          "listing_records", "run_history", "ad_report_daily")
 
 
 def _norm(v):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from twinbook.functions.text import blank, strip
@@ -221,48 +222,53 @@ def scope_snapshot(lines: DataFrame, shops: DataFrame) -> DataFrame:
         (F.col("fetch_id").isNull() | (F.col("rows") < F.col("declared_total"))).alias("stale"))
 
 
-def listing_snapshot_rows(lines: DataFrame) -> DataFrame:
-    """Snapshot rows of fetched listing lines: one per (shop, key field, item) of
-    each shop's latest fetch, with its fetch metadata."""
-    latest = latest_fetch_per_shop(lines).select(
-        "fetch_id", F.col("sid").alias("shop"), "rows", "declared_total", "fetched_at")
-    parts = []
-    for kf in LISTING_ITEM_FIELDS:
-        items = listing_items(lines, kf).select(
-            "fetch_id", F.col("requested_sid").cast("string").alias("shop"),
-            F.lit(kf).alias("key_field"), F.col("_item").alias("item"))
-        parts.append(items)
-    items = parts[0].unionByName(parts[1]).join(latest, ["fetch_id", "shop"]).distinct()
-    return items.select(F.col("shop").alias("sid"), "key_field", "item", "fetch_id",
-                        "fetched_at", "rows", "declared_total")
-
-
-def merge_listing_snapshot(current: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """Upsert fetches into a stored snapshot: a shop's keys are replaced when a
-    newer fetch arrives; other shops are untouched.
-
-    Taking the greatest (fetched_at, fetch_id) per shop makes the merge
-    idempotent and independent of the order fetches arrive in.
-    """
-    fresh = listing_snapshot_rows(lines)
-    allrows = fresh if current is None else current.unionByName(fresh)
-    winner = allrows.groupBy("sid").agg(
-        F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
-    out = allrows.join(winner, "sid").where(
-        (F.col("fetched_at") == F.col("_w.fetched_at")) & (F.col("fetch_id") == F.col("_w.fetch_id")))
-    return out.drop("_w").distinct()
+def fetched_items(lines: DataFrame) -> DataFrame:
+    """What each listing fetch says: one row for the fetch itself (no item), one for each pair it lists."""
+    fetch = ["requested_sid", "fetch_id"]
+    own = lines.groupBy(*fetch).agg(
+        F.max("fetched_at").alias("fetched_at"),
+        (F.count(F.lit(1)) >= F.max("declared_total")).alias("complete"))
+    pairs = None
+    for field in LISTING_ITEM_FIELDS:
+        part = listing_items(lines, field).select(
+            *fetch, F.col("_sid").alias("sid"), F.lit(field).alias("key_field"), F.col("_item").alias("item"))
+        pairs = part if pairs is None else pairs.unionByName(part)
+    return own.join(pairs.distinct(), fetch).unionByName(own, allowMissingColumns=True)
+
+
+def latest_listings(fetched: DataFrame) -> DataFrame:
+    """The rows of each requested shop's latest fetch, whatever it lists."""
+    latest = fetched.groupBy("requested_sid").agg(
+        F.max(F.struct("fetched_at", "fetch_id")).alias("_latest")).select("requested_sid", "_latest.*")
+    return fetched.join(latest, ["requested_sid", "fetched_at", "fetch_id"], "left_semi")
+
 
+def snapshot_view(fetched: DataFrame) -> DataFrame:
+    """One row per pair that a latest fetch lists, with the latest such fetch and whether it is complete."""
+    return latest_listings(fetched).where(F.col("item").isNotNull()).groupBy("sid", "key_field", "item").agg(
+        F.max(F.struct("fetched_at", "fetch_id", "complete")).alias("_from")).select(
+        "sid", "key_field", "item", "_from.fetch_id", "_from.complete")
 
-def snapshot_view(snapshot: DataFrame) -> DataFrame:
-    """The published columns of a listing snapshot, with its completeness flag."""
-    return snapshot.select("sid", "key_field", "item", "fetch_id",
-                           (F.col("rows") >= F.col("declared_total")).alias("complete"))
 
+def incomplete_shops(fetched: DataFrame) -> DataFrame:
+    """Requested shops whose latest fetch holds fewer lines than declared: refetch them."""
+    return latest_listings(fetched).where("item is null and not complete").select("requested_sid", "fetch_id")
 
-def incomplete_shops(snapshot: DataFrame) -> DataFrame:
-    """Shops whose stored listing holds fewer lines than declared: refetch them."""
-    return snapshot.where(F.col("rows") < F.col("declared_total")).select(
-        "sid", "fetch_id").distinct()
+
+def store_listings(lines: DataFrame, path: str) -> DataFrame:
+    """Add the fetches that are not under ``path`` yet; return all stored ones.
+
+    Fetches are only ever added, and the snapshot is read from them, so the order
+    in which they arrive and repeated runs make no difference.
+    """
+    spark = lines.sparkSession
+    try:
+        stored = spark.read.parquet(path).select("requested_sid", "fetch_id").distinct()
+        lines = lines.join(stored, ["requested_sid", "fetch_id"], "left_anti")
+    except AnalysisException:                                 # nothing is stored yet
+        pass
+    fetched_items(lines).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- request planning

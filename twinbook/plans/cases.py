@@ -96,6 +96,7 @@ class CaseSides:
     raw_records: DataFrame | None = None
     extras: dict = field(default_factory=dict)
     scope_keys: tuple[str, ...] | None = None
+    grains: tuple[compare.Grain, ...] = ()
 
 
 def calls_of(t: Tables, tool_name: str) -> DataFrame:
@@ -273,6 +274,8 @@ CASES: dict[str, tuple[CaseSpec, Callable[[Tables], CaseSides]]] = {
 def reconcile_case(sides: CaseSides, cleaner_default=None) -> DataFrame:
     """The long comparison table of a prepared case."""
     spec = sides.spec
+    if sides.grains:
+        return compare.reconcile_by_grain(sides.tool, sides.db, list(spec.keys), sides.grains, spec.tolerance)
     tool, db = clean.apply_cleaner(sides.tool, sides.db, spec.tool_name, spec.table_name,
                                    cleaner_default)
     return compare.reconcile_long(tool, db, list(spec.keys), list(spec.pairs), spec.tolerance,

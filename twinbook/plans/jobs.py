@@ -16,7 +16,8 @@ from twinbook.functions.text import EXACT, exact, norm_key, strip
 from twinbook.functions.verdict import exception_flag, tolerance_passed
 from twinbook.operators import clean, compare, report, scope, tracker, warehouse
 from twinbook.plans import cases as C
-from twinbook.plans import runner
+from twinbook.plans import coverage, reruns, runner
+from twinbook.plans.user_case import UserCase
 from twinbook.sources import envelope, fetch, landing, roster
 from twinbook.sources.tables import Tables
 from twinbook.session import stable_dir, work_dir
@@ -40,7 +41,8 @@ def _records(t: Tables, tools, fields=()) -> DataFrame:
 
 def _run_case(spark, base_dir, case):
     """Run a case, write all its reports to a new shared folder, return its stored long table."""
-    return runner.run_case(_t(spark, base_dir), case, work_dir(spark, case))
+    name = case if isinstance(case, str) else case.table
+    return runner.run_case(_t(spark, base_dir), case, work_dir(spark, name))
 
 
 def settlement_reconcile(spark, base_dir):
@@ -78,6 +80,42 @@ def inventory_reconcile(spark, base_dir):
     return _run_case(spark, base_dir, "inventory_reconcile")
 
 
+def clean_keys(side: DataFrame) -> DataFrame:
+    """Text keys without outer white space, skus in upper case; rows with a blank key go."""
+    side = side.withColumns({k: strip(F.col(k).cast("string")) for k in SETTLEMENT_KEYS})
+    side = side.withColumn("msku", F.upper("msku"))
+    for key in SETTLEMENT_KEYS:
+        side = side.where(F.col(key).isNotNull() & ~F.col(key).isin("", "-"))
+    return side
+
+
+# Settled sales against ordered sales: discounts are booked per shop, the rest per sku.
+SETTLED_AGAINST_ORDERED = UserCase(
+    tool_name="settlement_report", table="order_report_daily",
+    tool_fields=("sid", "msku", "reportDateMonth"),
+    tool_keys={"sid": "sid", "msku": "msku", "month": "reportDateMonth"},
+    db_keys={"sid": "sid", "msku": "msku", "month": "date_format(report_date, 'yyyy-MM')"},
+    grains=(compare.Grain(("sid", "msku", "month"), (("totalSalesAmount", "order_net_sales_amount"),
+                                                     ("totalSalesQuantity", "order_units"))),
+            compare.Grain(("sid", "month"), (("promotionalRebates", "order_promotion_discount"),))),
+    cleaner=clean_keys, date_column="report_date")
+
+
+def user_case(spark, base_dir):
+    """Settled sales against warehouse orders, a case defined by a specification alone."""
+    return _run_case(spark, base_dir, SETTLED_AGAINST_ORDERED)
+
+
+def rerun_plan(spark, base_dir):
+    """Logged cases and months whose result is out of date after late warehouse loads."""
+    return reruns.rerun_plan(_t(spark, base_dir))
+
+
+def shop_coverage(spark, base_dir):
+    """Per roster shop, case and month: was it requested, answered for, and loaded?"""
+    return coverage.shop_coverage(_t(spark, base_dir))
+
+
 # ---------------------------------------------------------------- cleaning rules
 
 def filter_category(spark, base_dir):
@@ -451,10 +489,9 @@ def scope_snapshot(spark, base_dir):
 def listing_refresh(spark, base_dir):
     """Merge listing fetches into the stored per-shop listing snapshot."""
     t = _t(spark, base_dir)
-    target = work_dir(spark, "listing")
-    snapshot = scope.merge_listing_snapshot(None, t.listing_records)
-    snapshot.write.parquet(target)
-    return scope.snapshot_view(spark.read.parquet(target))
+    fetched = scope.store_listings(t.listing_records, stable_dir(spark, "listing", base_dir))
+    scope.incomplete_shops(fetched).write.parquet(work_dir(spark, "listing-refetch"))
+    return scope.snapshot_view(fetched)
 
 
 # ---------------------------------------------------------------- warehouse

@@ -148,6 +148,33 @@ SELECT run_id, case_name, tool_field, db_field,
 FROM q
 """
 
+# Months of logged reports with the warehouse rows loaded after their last run.
+LATE_WAREHOUSE_LOADS = r"""
+WITH log AS (
+  SELECT lower(regexp_replace(tool_name, '\s', '', 'g')) AS tool_name,
+         lower(regexp_replace(table_name, '\s', '', 'g')) AS table_name, logged_at,
+         regexp_extract_all(regexp_extract(report_file, '[^/]*$'), '[0-9]{4}年[0-9]{1,2}月') AS named
+  FROM run_history
+), covered AS (
+  SELECT tool_name, table_name, logged_at, unnest(generate_series(
+    strptime(named[1], '%Y年%m月'), strptime(coalesce(named[2], named[1]), '%Y年%m月'), INTERVAL 1 MONTH)) AS month
+  FROM log WHERE len(named) > 0
+), plan AS (
+  SELECT tool_name, table_name, strftime(month, '%Y-%m') AS month, max(logged_at) AS last_logged_at
+  FROM covered GROUP BY ALL
+), loads AS (
+  SELECT 'wh.settlement_daily' AS t, NULL AS tool, settlement_date AS d, loaded_at FROM settlement_daily
+  UNION ALL SELECT 'wh.order_report_daily', NULL, report_date, loaded_at FROM order_report_daily
+  UNION ALL SELECT 'wh.traffic_daily', NULL, report_date, loaded_at FROM traffic_daily
+  UNION ALL SELECT 'wh.ad_report_daily', 'ad_' || report_kind || '_report', report_date, loaded_at FROM ad_report_daily
+)
+SELECT tool_name, table_name, month, last_logged_at, count(t) AS late_rows, count(t) > 0 AS rerun
+FROM plan LEFT JOIN loads ON t = table_name AND coalesce(tool, tool_name) = tool_name
+  AND strftime(d, '%Y-%m') = month AND loaded_at > last_logged_at
+WHERE table_name IN (SELECT DISTINCT t FROM loads)
+GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "monthly_rollup": MONTHLY_SETTLEMENT_ROLLUP,
     "period_rollup": ORDER_PERIOD_ROLLUP,
@@ -157,4 +184,5 @@ ORACLE_SQL: dict[str, str] = {
     "latest_plus_sums": LATEST_TRAFFIC_PLUS_SUMS,
     "listing_keys": LISTING_KEYS,
     "report_labels": RUN_LOG_LABELS,
+    "rerun_plan": LATE_WAREHOUSE_LOADS,
 }

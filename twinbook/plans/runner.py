@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from twinbook.operators import compare, report
 from twinbook.plans import cases as C
+from twinbook.plans.user_case import UserCase
 from twinbook.sources import envelope, landing
 from twinbook.sources.tables import Tables
 
@@ -40,8 +41,8 @@ def write_detail(detail: DataFrame, path: str) -> None:
         "case_name", "metric", "period").parquet(path)
 
 
-def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
-    """Run one case and write all of its outputs under ``out_dir``.
+def run_case(t: Tables, case: str | UserCase, out_dir: str, cleaner=None) -> DataFrame:
+    """Run one case, shipped or the caller's own, and write all of its outputs under ``out_dir``.
 
     ``out_dir`` should be a fresh folder per run: case outputs are never
     replaced.  The ranked detail table is shared across runs; rewriting a case
@@ -50,12 +51,12 @@ def run_case(t: Tables, case: str, out_dir: str, cleaner=None) -> DataFrame:
     Returns the stored long comparison table.
     """
     spark = t.spark
-    spec, build = C.CASES[case]
+    spec, build = (case.spec, case.sides) if isinstance(case, UserCase) else C.CASES[case]
     if t.decoded_calls is None:
         store_decoded(t, f"{out_dir}/decoded_calls", spec.tool_name)
     sides = build(t)
     long = C.reconcile_case(sides, cleaner)
-    case_dir = f"{out_dir}/cases/{case}"
+    case_dir = f"{out_dir}/cases/{case if isinstance(case, str) else f'{spec.tool_name}-{spec.table}'}"
     long.write.mode("errorifexists").parquet(f"{case_dir}/long")
     stored = spark.read.parquet(f"{case_dir}/long")
     write_detail(ranked_detail(stored, spec), f"{out_dir}/detail")

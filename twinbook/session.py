@@ -1,35 +1,12 @@
-"""Session settings the library relies on, and the shared work folder."""
+"""A local session for development, and the shared work folder."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
-# Settings applied by ``configure``: JSON bodies and maps with a repeated key
-# keep the last value (as JSON parsers commonly do), AQE re-plans joins and partition
-# counts at run time, and skewed join partitions are split.  Constraint
-# propagation is off: decoding builds wide projections of generated variant
-# paths, on which inferring constraints takes minutes and finds nothing.
-SETTINGS = {
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.constraintPropagation.enabled": "false",
-}
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the decoders and joins expect."""
-    for key, value in SETTINGS.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
                   app: str = "twinbook") -> SparkSession:
     """A local session for development, tests and timing runs."""
@@ -43,23 +20,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    return configure(spark)
+    return spark
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared checkpoint folder, registered with the SparkContext.
-
-    It is ``spark.checkpoint.dir`` when the session names one.  Only a local
-    session without that setting gets a new temporary folder.
-    """
+    """The shared checkpoint folder that the session names, registered with the SparkContext."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for written tables")
-        base = tempfile.mkdtemp(prefix="twinbook-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
@@ -68,9 +36,7 @@ def checkpoint_base(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's written tables.
 
-    It lives under the cluster's shared ``spark.checkpoint.dir``.  Only a local
-    session without that setting gets a new temporary folder, which is then also
-    registered as its checkpoint folder.
+    It lives under the cluster's shared ``spark.checkpoint.dir``.
     """
     base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -169,6 +169,8 @@ def discover_rosters(replies: DataFrame) -> DataFrame:
 def store_rosters(replies: DataFrame, path: str) -> DataFrame:
     """Write the roster snapshot, failing (and storing nothing) if a tool has no shops.
 
+    JSON records that name no shop are written beside it, to ``<path>-rejects``.
+
     Returns the stored table read back.
     """
     rosters = discover_rosters(replies)
@@ -178,6 +180,7 @@ def store_rosters(replies: DataFrame, path: str) -> DataFrame:
     if empty:
         raise ValueError(f"empty shop roster for tool(s): {', '.join(empty)}")
     rosters.write.mode("errorifexists").partitionBy("tool_name").parquet(path)
+    rejected_roster_records(replies).write.mode("errorifexists").parquet(f"{path}-rejects")
     spark = replies.sparkSession
     return spark.read.parquet(path).select(
         "tool_name", "shop_key", "user_key", "user_ord", "sid", "profile_id", "name", "country")
