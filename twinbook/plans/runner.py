@@ -9,6 +9,8 @@ timeouts, quarantined pages and the warehouse rows scoping set aside.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,35 +56,43 @@ def run_case(t: Tables, case: str | UserCase, out_dir: str, cleaner=None) -> Dat
     spec, build = (case.spec, case.sides) if isinstance(case, UserCase) else C.CASES[case]
     if t.decoded_calls is None:
         store_decoded(t, f"{out_dir}/decoded_calls", spec.tool_name)
-    sides = build(t)
-    long = C.reconcile_case(sides, cleaner)
     case_dir = f"{out_dir}/cases/{case if isinstance(case, str) else f'{spec.tool_name}-{spec.table}'}"
-    long.write.mode("errorifexists").parquet(f"{case_dir}/long")
-    stored = spark.read.parquet(f"{case_dir}/long")
-    write_detail(ranked_detail(stored, spec), f"{out_dir}/detail")
-    compare.metric_summary(stored, spec.pairs).write.mode("errorifexists").parquet(
-        f"{case_dir}/metric_summary")
-    compare.case_summary(stored, list(spec.keys)).write.mode("errorifexists").parquet(
-        f"{case_dir}/case_summary")
-    spark.createDataFrame(
-        [(spec.name, spec.tool_name, spec.table_name, spec.period, float(spec.tolerance))],
-        "case_name STRING, tool_name STRING, table_name STRING, period STRING, tolerance DOUBLE",
-    ).write.mode("errorifexists").parquet(f"{case_dir}/context")
+
+    def write(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.mode("errorifexists").parquet(f"{case_dir}/{name}")
+        return spark.read.parquet(f"{case_dir}/{name}")
+
+    sides = build(t)
+    sides.tool, sides.db = write(sides.tool, "tool_side"), write(sides.db, "db_side")
+    long = write(C.reconcile_case(sides, cleaner), "long")
     calls = C.calls_of(t, spec.tool_name)
     decoded = t.decoded_calls.where(F.col("tool_name") == spec.tool_name)
-    landing.skipped_batches(calls, decoded).write.mode("errorifexists").parquet(f"{case_dir}/skipped")
-    envelope.response_rejects(calls, decoded).write.mode("errorifexists").parquet(
-        f"{case_dir}/rejects")
-    excluded = C.excluded_db(sides)
-    if excluded is not None:
-        excluded.write.mode("errorifexists").parquet(f"{case_dir}/db_excluded")
-    outside = C.outside_roster(t, spec)
-    if outside is not None:
-        outside.write.mode("errorifexists").parquet(f"{case_dir}/db_outside_roster")
-    log = compare.run_log_rows(stored, spec.pairs, spec.name, spec.tool_name, spec.table_name,
-                               report_files(spec), C.EXCEPTION_THRESHOLD)
-    log.write.mode("append").parquet(f"{out_dir}/run_log")
-    return spark.read.parquet(f"{case_dir}/long")
+    context = ("case_name STRING, tool_name STRING, table_name STRING, period STRING, tolerance DOUBLE",
+               (spec.name, spec.tool_name, spec.table_name, spec.period, float(spec.tolerance)))
+    reports = {
+        "metric_summary": lambda: compare.metric_summary(long, spec.pairs),
+        "case_summary": lambda: compare.case_summary(long, list(spec.keys)),
+        "context": lambda: spark.createDataFrame([context[1]], context[0]),
+        "skipped": lambda: landing.skipped_batches(calls, decoded),
+        "rejects": lambda: envelope.response_rejects(calls, decoded),
+        "db_excluded": lambda: C.excluded_db(sides),
+        "db_outside_roster": lambda: C.outside_roster(t, spec),
+    }
+
+    def write_report(name: str) -> None:
+        frame = reports[name]()
+        if frame is not None:
+            write(frame, name)
+
+    # The reports are small and independent: Spark runs their jobs side by side.
+    with ThreadPoolExecutor(4) as pool:
+        jobs = [pool.submit(lambda: write_detail(ranked_detail(long, spec), f"{out_dir}/detail"))]
+        jobs += [pool.submit(write_report, name) for name in reports]
+        for job in jobs:
+            job.result()
+    compare.run_log_rows(long, spec.pairs, spec.name, spec.tool_name, spec.table_name, report_files(spec),
+                         C.EXCEPTION_THRESHOLD).write.mode("append").parquet(f"{out_dir}/run_log")
+    return long
 
 
 def store_decoded(t: Tables, path: str, tool_name: str | None = None) -> Tables:
