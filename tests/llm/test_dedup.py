@@ -9,7 +9,7 @@ import pytest
 from twinbook.llm import simhash
 from twinbook.llm.components import components
 from twinbook.llm.line_dedup import drop_shared_lines
-from twinbook.llm.passage_dedup import drop_repeated_passages
+from twinbook.llm.passage_dedup import MOST_RUNS, drop_repeated_passages
 
 WORDS = ["alpha", "béta", "gamma", "Delta", "x", "of", "the", "Ωmega"]
 
@@ -42,7 +42,9 @@ def test_lines(spark, rows):
     assert all(r.n_lines - r.n_dropped == len(r.kept.split("\n")) or r.n_lines == r.n_dropped for r in out)
 
 
-def test_passages(spark, rows):
+@pytest.mark.parametrize("most", [3, MOST_RUNS])
+def test_passages(spark, rows, most):
+    """The same bytes go, whether buckets are sorted or too large for that."""
     first = {}
     for i, text in sorted(rows):
         raw = text.encode()
@@ -53,7 +55,8 @@ def test_passages(spark, rows):
         raw = text.encode()
         gone = {q for p in range(len(raw) - 49) if first[raw[p:p + 50]] < i for q in range(p, p + 50)}
         expected[i] = bytes(b for q, b in enumerate(raw) if q not in gone)
-    out = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(7)).collect()
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    out = drop_repeated_passages(table, most=most).collect()
     assert {r.doc_id: bytes(r.kept) for r in out} == expected
     assert all(r.n_removed == sum(s["last"] - s["first"] for s in r.spans) == r.n_bytes - len(r.kept) for r in out)
 

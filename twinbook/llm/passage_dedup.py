@@ -8,7 +8,9 @@ have the same sample, wherever they stand, and neighbouring suffixes mostly shar
 theirs, so a run of them travels as one short piece of text.
 
 The sample also tells, before anything is moved, which suffixes can have a twin:
-only those go to a bucket whose sample occurs more than once in the corpus.
+only those go to a bucket whose sample occurs more than once in the corpus.  A bucket
+that is too large for one task, as when most texts hold the same common phrase,
+is not sorted: its suffixes are spread by their whole passage instead.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinbook.llm.common import joined, map_texts, mix, read_table, slices, texts_of
+from twinbook.llm.common import joined, map_texts, mix, read_table, slices, stored, texts_of
 from twinbook.llm.seen import find_repeats
 
 #: Bytes of a passage, and of the strings that the cover sample picks from it.
@@ -29,6 +31,8 @@ PASSAGE, SAMPLE = 50, 16
 FILTER_BYTES = 1 << 25
 #: Runs of suffixes in a bucket; a task sorts one bucket at a time.
 BUCKET_RUNS = 1 << 17
+#: Runs of one bucket that a task sorts; the suffixes of larger buckets are spread.
+MOST_RUNS = 1 << 19
 #: Bytes of text whose runs a task gathers before it sends them to the buckets.
 GATHER_BYTES = 1 << 24
 #: Stands for a document without an id: smaller than every id.
@@ -75,15 +79,23 @@ def sample_keys(texts: list[bytes]) -> np.ndarray:
     return suffix_runs(texts)[3]
 
 
-def repeated_starts(ids: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Sort one bucket's suffixes; tell which start a passage that a smaller id also starts.
+def run_passages(lengths: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The hash of the passage at every start of every run.
 
-    Run ``i`` belongs to document ``ids[i]`` and has ``lengths[i]`` starts; its
-    text, PASSAGE - 1 bytes longer, stands in ``data`` after that of run i - 1.
+    Run ``i`` has ``lengths[i]`` starts; its text, PASSAGE - 1 bytes longer, stands
+    in ``data`` after that of run i - 1.
     """
     begins = np.cumsum(np.r_[0, lengths[:-1] + PASSAGE - 1])
     at = np.repeat(begins - np.cumsum(np.r_[0, lengths[:-1]]), lengths) + np.arange(lengths.sum())
-    passage, owner = string_hashes(data, PASSAGE)[at], np.repeat(ids, lengths)
+    return string_hashes(data, PASSAGE)[at]
+
+
+def repeated_starts(ids: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Sort one bucket's suffixes; tell which start a passage that a smaller id also starts.
+
+    Run ``i`` belongs to document ``ids[i]``.
+    """
+    passage, owner = run_passages(lengths, data), np.repeat(ids, lengths)
     order = np.argsort(passage)
     passage, owner = passage[order], owner[order]
     new = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
@@ -93,11 +105,23 @@ def repeated_starts(ids: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> n
     return out
 
 
-FOUND = "id long, first long, last long"
+FOUND = "id long, first long, last long, passage long"
 SENT = "bucket int, ids binary, firsts binary, lengths binary, data binary, known boolean"
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeats_by_passage(suffixes: DataFrame) -> DataFrame:
+    """(id, first, last) of the suffixes whose ``passage`` also starts in a smaller id.
+
+    Starts less than a passage apart cover one span, so each stretch of PASSAGE
+    starts comes back as one row.
+    """
+    least = suffixes.groupBy("passage").agg(F.min("id").alias("least"))
+    return (suffixes.join(least, "passage").where("id > least")
+            .groupBy("id", F.floor(F.col("first") / PASSAGE)).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .select("id", "first", "last"))
+
+
+def repeated_passages(docs: DataFrame, most: int = MOST_RUNS) -> DataFrame:
     """Byte spans [first, last) of each document whose passages also start in a smaller id."""
     context = docs.sparkSession.sparkContext
     repeats = find_repeats(docs, sample_keys, FILTER_BYTES)
@@ -154,27 +178,43 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             end = np.flatnonzero(again & np.r_[edge[1:] | ~again[1:], True])
             within = np.arange(len(run)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             spans = ids[run[begin]], firsts[run[begin]] + within[begin], firsts[run[end]] + within[end] + PASSAGE
-        return pa.RecordBatch.from_arrays([pa.array(s, pa.int64()) for s in spans], ["id", "first", "last"])
+        return pa.RecordBatch.from_arrays([*(pa.array(s, pa.int64()) for s in spans), pa.nulls(len(spans[0]), pa.int64())],
+                                          ["id", "first", "last", "passage"])
+
+    def spread(row: dict) -> pa.RecordBatch:
+        """Every suffix of a part of a large bucket, with its passage's hash."""
+        ids, firsts, lengths = (np.frombuffer(row[c], np.int64) for c in ("ids", "firsts", "lengths"))
+        first = np.repeat(firsts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        passage = run_passages(lengths, np.frombuffer(row["data"], np.uint8)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in (
+            np.repeat(ids, lengths), first, first + PASSAGE, passage)], ["id", "first", "last", "passage"])
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
+        held, runs, own = [], 0, None
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                if held and (row["bucket"], row["known"]) != (held[0]["bucket"], held[0]["known"]):
-                    yield resolve(held)
-                    held = []
+                if (row["bucket"], row["known"]) != own:
+                    if held:
+                        yield resolve(held)
+                    held, runs, own = [], 0, (row["bucket"], row["known"])
                 held.append(row)
+                runs += len(row["ids"]) // 8
+                if runs > most:
+                    yield from [resolve(held)] if row["known"] else map(spread, held)
+                    held = []
         if held:
             yield resolve(held)
 
     source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
                          F.col("text").cast("string").alias("text"))
-    return (source.mapInArrow(deal, SENT).repartition("bucket").sortWithinPartitions("bucket", "known")
-            .mapInArrow(sort_buckets, FOUND))
+    found = stored(source.mapInArrow(deal, SENT).repartition("bucket").sortWithinPartitions("bucket", "known")
+                   .mapInArrow(sort_buckets, FOUND), "repeated-passages")
+    return found.where("passage is null").select("id", "first", "last").union(
+        repeats_by_passage(found.where("passage is not null")))
 
 
-def drop_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), most: int = MOST_RUNS) -> DataFrame:
     """Columns ``keep`` with what is left of every text, as bytes, and the removed spans.
 
     A byte goes if a 50-byte string covers it that also starts in a document with
@@ -185,7 +225,7 @@ def drop_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",))
     replaced.
     """
     docs = docs.select(*dict.fromkeys(["doc_id", "text", *keep]))
-    gone = repeated_passages(docs).groupBy("id").agg(
+    gone = repeated_passages(docs, most).groupBy("id").agg(
         F.collect_list(F.struct("first", "last")).alias("spans to remove"))
 
     def cut(texts: list[bytes], spans: list):
