@@ -103,8 +103,12 @@ def calls_of(t: Tables, tool_name: str) -> DataFrame:
     return t.tool_responses.where(F.col("tool_name") == tool_name)
 
 
-def tool_records(t: Tables, tool_name: str, fields, drop_timeouts: bool = True) -> DataFrame:
-    """Decoded records of one tool with the named fields as text columns."""
+def tool_records(t: Tables, tool_name: str, fields, drop_timeouts: bool = True,
+                 every_field: bool = False) -> DataFrame:
+    """Decoded records of one tool with the named fields as text columns.
+
+    With ``every_field`` the map ``fields`` of all field texts stays beside them.
+    """
     if t.decoded_calls is not None:
         calls = t.decoded_calls.where(F.col("tool_name") == tool_name)
     else:
@@ -112,7 +116,7 @@ def tool_records(t: Tables, tool_name: str, fields, drop_timeouts: bool = True)
     if drop_timeouts:
         calls = envelope.without_timeouts(calls, t.tool_responses)
     decoded = calls if t.decoded_calls is not None else envelope.decode(calls)
-    return envelope.record_fields(envelope.explode_records(decoded, CALL_COLUMNS), fields)
+    return envelope.record_fields(envelope.explode_records(decoded, CALL_COLUMNS), fields, every_field)
 
 
 def shops(t: Tables, tool_name: str) -> DataFrame:
@@ -203,10 +207,10 @@ PERFORMANCE_FIELDS = ("sid", "store_id", "sids", "asins", "parent_asins", "asin"
                       "amz_product_id", "parent_asin", "report_date")
 
 
-def performance_tool(t: Tables, metric_fields) -> tuple[DataFrame, DataFrame]:
+def performance_tool(t: Tables, metric_fields, every_field: bool = False) -> tuple[DataFrame, DataFrame]:
     """Product-performance records: shop filled from a one-shop call, scoped to the
     asin listing, asin required, shop resolved from nested lists, period added."""
-    recs = tool_records(t, "asin_performance", PERFORMANCE_FIELDS + tuple(metric_fields))
+    recs = tool_records(t, "asin_performance", PERFORMANCE_FIELDS + tuple(metric_fields), every_field=every_field)
     filled = scope.fill_single_shop(recs, calls_of(t, "asin_performance"),
                                     shops(t, roster.TEXT_TOOL))
     scoped = scope.scope_to_listing(filled, t.listing_records, shops(t, roster.TEXT_TOOL), "asin")

@@ -16,7 +16,7 @@ from twinbook.functions.text import EXACT, exact, norm_key, strip
 from twinbook.functions.verdict import exception_flag, tolerance_passed
 from twinbook.operators import clean, compare, report, scope, tracker, warehouse
 from twinbook.plans import cases as C
-from twinbook.plans import coverage, reruns, runner
+from twinbook.plans import causes, coverage, pairing, reruns, runner
 from twinbook.plans.user_case import UserCase
 from twinbook.sources import envelope, fetch, landing, roster
 from twinbook.sources.tables import Tables
@@ -116,6 +116,16 @@ def shop_coverage(spark, base_dir):
     return coverage.shop_coverage(_t(spark, base_dir))
 
 
+def difference_causes(spark, base_dir):
+    """Failed settlement comparisons with the data fault that explains each."""
+    return causes.difference_causes(_t(spark, base_dir), work_dir(spark, "causes"))
+
+
+def field_pairing(spark, base_dir):
+    """How often each API performance field agrees with each warehouse order metric."""
+    return pairing.field_pairing(_t(spark, base_dir))
+
+
 # ---------------------------------------------------------------- cleaning rules
 
 def filter_category(spark, base_dir):

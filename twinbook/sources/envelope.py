@@ -192,13 +192,15 @@ def envelope_records(responses: DataFrame) -> DataFrame:
     return explode_records(decode(responses)).drop("fields")
 
 
-def record_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def record_fields(records: DataFrame, names: Sequence[str], keep_map: bool = False) -> DataFrame:
     """Add one text column per declared field of exploded records.
 
     Strings give their content, numbers their literal, objects and arrays their
-    JSON text; null or a missing field gives null.
+    JSON text; null or a missing field gives null.  The map ``fields`` goes unless
+    ``keep_map`` is set.
     """
-    return records.withColumns({n: F.col("fields").getItem(n) for n in names}).drop("fields")
+    named = records.withColumns({n: F.col("fields").getItem(n) for n in names})
+    return named if keep_map else named.drop("fields")
 
 
 def timed_out_requests(responses: DataFrame) -> DataFrame:
