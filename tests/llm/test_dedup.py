@@ -91,6 +91,18 @@ def test_linked_fingerprints(spark, most):
     assert len(same) == len({a for a, _ in same}) == len({b for _, b in same})
 
 
+def test_large_groups_are_passed_on_whole(spark):
+    """Also those that end in the middle of a batch in which the next large group starts."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    own.conf.set("spark.sql.shuffle.partitions", "1")
+    members = [(group, 0, 100 * group + i) for group in range(4) for i in range(12)]
+    table = own.createDataFrame(members, "`group` long, start long, node long")
+    out = simhash.link_groups(table, 6).collect()
+    assert sorted((r.group, r.start, r.a) for r in out if r.b is None) == members
+    assert all(r.b is None for r in out)
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (600, 600)]
     out = components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -111,6 +111,7 @@ def link_groups(members: DataFrame, most: int | None) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, large = np.zeros((3, 0), np.int64), None
         for batch in chain(batches, [None]):
+            before = large                                     # its last rows may be held still
             if batch is None:
                 end = held.shape[1]
             else:
@@ -121,13 +122,15 @@ def link_groups(members: DataFrame, most: int | None) -> DataFrame:
             cuts = np.r_[0, np.flatnonzero(np.diff(held[0, :end])) + 1, end]
             sizes, edges = np.diff(cuts), []
             for i in np.flatnonzero(sizes > 1):
-                if not most or sizes[i] <= most and held[0, cuts[i]] != large:
+                if not most or sizes[i] <= most and held[0, cuts[i]] not in (before, large):
                     nodes = np.unique(held[2, cuts[i]:cuts[i + 1]].view(np.uint64))
                     edges += spanning_edges(nodes, int(held[1, cuts[i]]))
             if edges:
                 pairs = np.array(edges, np.uint64).view(np.int64)
                 yield rows(pairs[:, 0], pairs[:, 1], np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64))
-            passed = np.repeat(sizes > most, sizes) | (held[0, :end] == large) if most else np.zeros(end, bool)
+            passed = np.zeros(end, bool)
+            if most:
+                passed = np.repeat(sizes > most, sizes) | (held[0, :end] == before) | (held[0, :end] == large)
             if passed.any():
                 yield rows(held[2, :end][passed], None, held[0, :end][passed], held[1, :end][passed])
             held = held[:, end:]
