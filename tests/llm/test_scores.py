@@ -59,3 +59,13 @@ def test_distrust_follows_links_backwards(spark):
     rules = [link_trust.Rule("allow", "good.org", "/"), link_trust.Rule("block", "bad.biz", "/")]
     out = link_trust.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules)
     assert {r.host for r in out.collect() if r.verdict == "block"} == {"bad.biz", "farm.net"}
+
+
+def test_distrust_reaches_distant_hosts(spark):
+    """Made-up hosts: a chain of 15 leads to a blocked site, 200 others have no links."""
+    chain = [f"h{i}.net" for i in range(15)] + ["bad.biz"]
+    rows = [(f"https://{a}/", f'<a href="https://{b}/">') for a, b in zip(chain, chain[1:])]
+    rows += [(f"https://{host}/", "") for host in ["bad.biz", *(f"lone{i}.net" for i in range(200))]]
+    out = link_trust.judge_pages(spark.createDataFrame(rows, "url string, html string"),
+                                 [link_trust.Rule("block", "bad.biz", "/")])
+    assert {r.host for r in out.collect() if r.verdict == "block"} == set(chain)

@@ -9,6 +9,7 @@ blocked if it has more distrust than trust and than an average host.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, log
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -25,9 +26,9 @@ class Rule(NamedTuple):
     path: str
 
 
-#: The share of its rank that a host passes on, and the rounds after which ranks are used as they are.
-PASSED_ON, ROUNDS = 0.85, 12
-#: Total change of all ranks below which they are final.
+#: The share of its rank that a host passes on.
+PASSED_ON = 0.85
+#: Total change of all ranks below which they are final, as a share of an average host's rank.
 SETTLED = 1e-4
 
 
@@ -62,10 +63,14 @@ def host_links(pages: DataFrame) -> DataFrame:
     return pairs.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def spread_rank(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, rank): personalised PageRank over ``links`` from ``seeds`` (host, share; shares sum to 1)."""
-    rank = seeds.select("host", F.col("share").alias("rank"))
-    for _ in range(ROUNDS):
+def spread_rank(links: DataFrame, seeds: DataFrame, settled: float) -> DataFrame:
+    """(host, rank): personalised PageRank over ``links`` from ``seeds`` (host, share; shares sum to 1).
+
+    Rounds go on until all ranks together change by less than ``settled``.  Round n
+    changes them by 2 * PASSED_ON ** n at most, which bounds the number of rounds.
+    """
+    rank, unlinked = seeds.select("host", F.col("share").alias("rank")), links.isEmpty()
+    for _ in range(ceil(log(settled / 2, PASSED_ON))):
         passed = (links.join(rank, F.col("source") == F.col("host"))
                   .groupBy(F.col("target").alias("host")).agg((PASSED_ON * F.sum(F.col("weight") * F.col("rank"))).alias("rank")))
         start = seeds.select("host", ((1 - PASSED_ON) * F.col("share")).alias("rank"))
@@ -73,7 +78,7 @@ def spread_rank(links: DataFrame, seeds: DataFrame) -> DataFrame:
         change = (moved.union(rank.select("host", -F.col("rank"))).groupBy("host").agg(F.sum("rank").alias("by"))
                   .agg(F.sum(F.abs("by"))).first()[0])
         rank = moved
-        if not change or change < SETTLED or links.isEmpty():
+        if not change or change < settled or unlinked:
             break
     return rank
 
@@ -100,7 +105,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def ranks(edges: DataFrame, seed: str, count: int) -> DataFrame:
         seeds = hosts.where(f"host <> '' and {seed}").select("host", F.lit(1.0 / max(count, 1)).alias("share"))
-        return spread_rank(edges, seeds).withColumnRenamed("rank", f"from_{seed}")
+        return spread_rank(edges, seeds, SETTLED / max(sizes[0], 1)).withColumnRenamed("rank", f"from_{seed}")
 
     trust, distrust = ranks(links, "allow", sizes[1]), ranks(back, "block", sizes[2])
     average = (distrust.agg(F.sum("from_block")).first()[0] or 0.0) / max(sizes[0], 1)
