@@ -37,10 +37,10 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document, as unsigned 32-bit integers, and each token's byte span."""
+    """The token ids of every document, as unsigned 32-bit integers, each token's byte span, and the decoded text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_pieces(docs, model, keep=("doc_id", "lang", "source")).withColumn(
-        "n_tokens", (F.octet_length("ids") / 4).cast("long")).drop("decoded")
+        "n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

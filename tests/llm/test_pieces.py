@@ -6,6 +6,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as proto
 
+import corpus_pipeline
 from twinbook.llm.pieces import PieceCodec, encode_pieces
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -57,3 +58,10 @@ def test_every_row_is_encoded_and_decodes_back(spark, model):
     assert all(len(r.ids) == len(r.starts) == len(r.ends) for r in out)
     assert min(len(r.ids) for r in out) == 8
     assert encode_pieces(docs.limit(0), MODEL).count() == 0
+
+
+def test_pipeline_tokens_come_with_the_decoded_text(spark):
+    rows = [(1, "Hello  wörld\n", "en", "web"), (2, None, "en", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = corpus_pipeline.tokens(spark, docs, "").collect()
+    assert {r.doc_id: r.decoded for r in out} == {1: "Hello  wörld\n", 2: ""}
