@@ -8,6 +8,7 @@ depend on how long the texts of a batch happen to be.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -115,22 +116,32 @@ def fold(key: str, folds: int) -> Column:
 
 
 def sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, drawn by a hash of ``doc_id``: the same ones however they are stored."""
-    total = rows.count()
-    draw = (F.xxhash64("doc_id", F.lit("sample")) + F.lit(2.0 ** 63)) / 2.0 ** 64
-    return rows.where(draw * total < size).limit(size)
+    """At most ``size`` rows, drawn by a hash of ``doc_id``: the same ones however they are stored.
+
+    Rows of one id are drawn or left out together, unless one id alone has more than ``size``.
+    """
+    total, draw = rows.count(), F.xxhash64("doc_id", F.lit("sample"))
+    if total <= size:
+        return rows
+    for share in (2 * size / total, 1):                       # nearly always enough draws to find the limit
+        draws = rows.select(draw.alias("draw")).where(F.col("draw") <= F.lit((2 * min(share, 1) - 1) * 2.0 ** 63))
+        least = draws.orderBy("draw").limit(size + 1).collect()
+        if len(least) > size:
+            break
+    limit = least[size].draw
+    return rows.where(draw < limit if least[0].draw < limit else draw == limit).limit(size)
 
 
 def collected_features(docs: DataFrame, target: str,
                        features: Callable[[list[bytes]], np.ndarray]) -> tuple[np.ndarray, list]:
     """The ``features`` of every text of a bounded sample, and its labels, on the driver."""
     def work(texts: list[bytes]):
-        return [[row.tobytes() for row in np.minimum(features(texts), 60000).astype(np.float16)]]
+        return [[zlib.compress(row.astype(np.float32).tobytes(), 1) for row in features(texts)]]
 
     rows = map_texts(docs, work, "made binary", keep=[target]).orderBy("made", target).collect()
     labels, made = [r[target] for r in rows], np.empty((len(rows), features([b""]).shape[1]), np.float32)
     for i in range(len(rows)):                                 # free each row's bytes as they are copied
-        made[i], rows[i] = np.frombuffer(rows[i]["made"], np.float16), None
+        made[i], rows[i] = np.frombuffer(zlib.decompress(rows[i]["made"]), np.float32), None
     return made, labels
 
 
