@@ -35,9 +35,9 @@ def test_patterns(spark, ratios):
 
 def test_random_runs_are_found_and_identifiers_are_not(spark, ratios):
     plain = ["KeepEveryMatchingTableRowAfterFilter", "table/rows/still/matching/the/filter", "12345678901234567890",
-             "the_reader_opens_every_table", "n" * 50_000]
+             "the_reader_opens_every_table", "n" * 50_000, "-" * 40, "=-" * 30]
     found = scanned(spark, ratios, [f"see {KEY}, or not", *plain, f"token={KEY}"])
-    assert [r.spans for r in found] == [f"random:4:{4 + len(KEY)}", "", "", "", "", "", f"assign:0:{6 + len(KEY)}"]
+    assert [r.spans for r in found] == [f"random:4:{4 + len(KEY)}", "", "", "", "", "", "", "", f"assign:0:{6 + len(KEY)}"]
     assert found[0].redacted == "see [random], or not"
 
 
@@ -46,6 +46,7 @@ def test_held_out_accuracy(ratios):
     caught = np.mean([bool(secrets.random_spans(s, ratios)) for s in held_out])
     random = np.random.default_rng(4)
     plain = ["".join(w.capitalize() for w in random.choice(WORDS, 5)) for _ in range(600)]
+    assert secrets.random_spans("".join(held_out), ratios)             # a very long one
     assert caught > 0.97 and np.mean([bool(secrets.random_spans(s, ratios)) for s in plain]) < 0.01
 
 

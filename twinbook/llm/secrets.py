@@ -34,6 +34,8 @@ CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Log-likelihood ratio per character from which a run is a secret.  The least run then has odds of e^20 to 1.
 RATIO = 1.25
+#: Characters of a run within which a pair of them counts once.
+STRETCH = 64
 #: Documents whose words the models learn from, most identifiers made of them, and random strings of each alphabet.
 DOCUMENTS, ORDINARY, STRINGS = 2000, 20000, 500
 #: The places in CHARACTERS of the alphabets of random strings: hex, lower case and digits, all letters and digits.
@@ -103,13 +105,22 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
             + [("access", *m.span()) for m in ACCESS.finditer(text)] + [("hex", *m.span()) for m in HEX.finditer(text)])
 
 
+def evidence(run: str, ratios: np.ndarray) -> float:
+    """The log-likelihood ratio per character.
+
+    A pair of characters counts once in every ``STRETCH``: rulers and patterns repeat, random strings hardly do.
+    """
+    at = codes(run)
+    pairs = np.unique(at[:-1] * len(CHARACTERS) + at[1:] + np.arange(len(at) - 1) // STRETCH * ratios.size)
+    return float(ratios.ravel()[pairs % ratios.size].sum() / (len(at) - 1))
+
+
 def random_spans(text: str, ratios: np.ndarray, threshold: float = RATIO) -> list[tuple[str, int, int]]:
     """Runs that look random; digits alone are a number, not a secret."""
     out = []
     for m in RUN.finditer(text):
         if not m[0].isdigit():
-            at = codes(m[0])
-            if ratios[at[:-1], at[1:]].mean() >= threshold:
+            if evidence(m[0], ratios) >= threshold:
                 out.append(("random", *m.span()))
     return out
 
