@@ -1,9 +1,10 @@
 """Decoding landed responses: status classes, record lists, totals, field text."""
 import json
 
+from hypothesis import given, strategies as st
 from pyspark.sql import functions as F
 
-from twinbook.sources import envelope, landing
+from twinbook.sources import envelope, landing, schema, versions
 
 SCHEMA = ("response_id BIGINT, request_id STRING, user_key STRING, tool_name STRING, "
           "arguments STRING, shop_values ARRAY<STRING>, page_no INT, page_value INT, "
@@ -157,3 +158,72 @@ def test_landing_in_parts_equals_landing_at_once(spark, tmp_path):
         landing.land_responses(spark.createDataFrame(part, SCHEMA), target)
     assert [(r.response_id, r.record) for r in landing.landed_records(spark, target).collect()] == [(4, "5")]
     assert landing.landed_calls(spark, target).count() == 5
+
+
+def test_deeply_nested_pages(spark):
+    """Depth is no reason to stop: such a page gives its records, or is rejected where no parser follows."""
+    rows = []
+    for depth in (1500, 5000):
+        inner = '{"x":' * depth + "1.10" + "}" * depth
+        rows += [f'{{"total": 3, "data": [{inner}]}}', '{"data":' * depth + "[7]" + "}" * depth]
+    rows.append('{"data":' * 200_000 + "[7]" + "}" * 200_000)
+    calls = spark.createDataFrame([(i, f"r{i}", "u", "t", "{}", [], 1, 1, 1, "ok", p, 0.1, None)
+                                   for i, p in enumerate(rows)], SCHEMA)
+    found = {r.response_id: r.record for r in envelope.envelope_records(calls).collect()}
+    assert found == {0: rows[0][len('{"total": 3, "data": ['):-2], 1: "7", 2: rows[2][len('{"total": 3, "data": ['):-2], 3: "7"}
+    assert {r.response_id: r.declared_total for r in envelope.envelope_total(calls).collect()} == {
+        0: 3, 1: None, 2: 3, 3: None, 4: None}
+    assert [(r.response_id, r.reason) for r in envelope.response_rejects(calls).collect()] == [(4, "error")]
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text(),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3), max_leaves=12)
+
+
+@given(json_values)
+def test_written_json_reads_back_equal(value):
+    assert json.loads(envelope.written(envelope.parse(json.dumps(value)))) == value
+
+
+def test_dotted_fields_reach_into_objects(spark):
+    body = '[{"a": {"b": {"c": 1.10}, "list": [1, {"d": 2}]}, "a.b": null, "e.f": "own", "e": {"f": "inner", "g": {}}}]'
+    calls = spark.createDataFrame([(1, "r", "u", "t", "{}", [], 1, 1, 1, "ok", body, 0.1, None)], SCHEMA)
+    names = ["a.b.c", "a.list", "e.f", "e.g", "a", "a.b"]
+    row = envelope.record_fields(envelope.explode_records(envelope.decode(calls)), names).collect()[0]
+    assert [row[n] for n in names] == [
+        "1.10", '[1,{"d":2}]', "own", None, '{"b":{"c":1.10},"list":[1,{"d":2}]}', None]
+
+
+def test_record_schema(spark):
+    pages = [("{\"start_date\": \"2026-03-01\"}", '[{"a": {"b": "1.5"}, "c": [1], "d": {}}, {"a": {"b": "x"}, "c": null}, 5]'),
+             ("{\"start_date\": \"2026-03-01\"}", '{"data": [{"a": {"b": 7, "B": true}}]}'), ("{}", '[{"a": 1}]')]
+    calls = spark.createDataFrame([(i, f"r{i}", "u", "t", a, [], 1, 1, 1, "ok", p, 0.1, None)
+                                   for i, (a, p) in enumerate(pages)], SCHEMA)
+    assert {tuple(map(str, r)) for r in schema.record_schema(calls).collect()} == {tuple(map(str, r)) for r in [
+        ("t", "2026-03", "a.b", 4, 3, 2, ["number", "string"]), ("t", "2026-03", "a.B", 4, 1, 0, ["boolean"]),
+        ("t", "2026-03", "c", 4, 1, 0, ["array", "null"]), ("t", None, "a", 1, 1, 1, ["number"])]}
+
+
+def test_calls_without_ids_land_once(spark, tmp_path):
+    def call(page, payload):
+        return None, "r", "u", "t", "{}", [], page, page, 1, "ok", payload, 0.1, None
+    calls = spark.createDataFrame([call(1, "[1, 2]"), call(2, "[3]"), call(2, "[3]")], SCHEMA)
+    for _ in range(2):
+        landing.land_responses(calls, str(tmp_path))
+    assert sorted(r.record for r in landing.landed_records(spark, str(tmp_path)).collect()) == ["1", "2", "3"]
+
+
+def test_landing_publishes_its_four_tables_together(spark, tmp_path):
+    lost = [(60, "z", "u", "t", "{}", ["1"], 1, 1, 1, "ok", "[1]", 0.1, None),
+            (61, "z", "u", "t", "{}", ["1"], 2, 2, 1, "timeout", None, 0.1, None)]
+    path = str(tmp_path)
+    for calls in (_responses(spark), _responses(spark, lost), _responses(spark, lost)):
+        landing.land_responses(calls, path)
+        landing.publish_tables(spark, path)
+    tables = {n: versions.current(spark, f"{path}/tables", n) for n in (
+        "records", "response_rejects", "page_audit", "skipped_batches")}
+    assert tables["records"].count() == envelope.envelope_records(_responses(spark)).count()
+    assert {r.response_id for r in tables["response_rejects"].collect()} == {7, 8, 9, 11, 12, 61, 99}
+    assert tables["page_audit"].count() == len(PAYLOADS) + 2
+    assert [r.request_id for r in tables["skipped_batches"].collect()] == ["z"]

@@ -1,10 +1,12 @@
 """Paged fetching against an in-process fake API, and incremental file pickup."""
 import json
+from itertools import count
 
+import pytest
 from pyspark.sql import functions as F
 
 from twinbook.sources import fetch as FE
-from twinbook.sources import landing
+from twinbook.sources import landing, versions
 from twinbook.streaming import land_new_responses
 
 
@@ -42,12 +44,20 @@ def test_page_cap_and_retry():
     page = [{"a": 1}, {"a": 2}]
     api, calls = _fake_api([page] * 5, busy_first=True)
     rows = list(FE.fetch_batch(BATCH, api, FE.Paging(page_size=2, max_pages=2), sleep=lambda s: None))
-    assert [(r["page_no"], r["attempt"]) for r in rows] == [(1, 1), (1, 2), (2, 1), (3, 1)]
-    assert rows[-1]["status"] == "timeout"          # rows beyond the cap are missing
+    assert [(r["page_no"], r["attempt"], r["status"], r["ended"]) for r in rows] == [
+        (1, 1, "ok", None), (1, 2, "ok", None), (2, 1, "ok", "max_pages")]      # what was fetched stays
+
+
+def test_a_page_without_a_list_ends_the_data():
+    """An answer that holds no records is an empty page, not a lost one."""
+    for body in ('{"code": 1, "data": null}', '{"data": []}', '{"data": {"note": "none"}}'):
+        rows = list(FE.fetch_batch(BATCH, lambda tool, args: '[{"a": 1}, {"a": 2}]' if args["page"] == 1 else body,
+                                   FE.Paging(page_size=2)))
+        assert [(r["page_no"], r["status"], r["ended"]) for r in rows] == [(1, "ok", None), (2, "ok", "complete")]
 
 
 def test_timeout_records_the_batch():
-    ticks = iter(range(0, 1000, 200))
+    ticks = count(0, 50)
     api, _ = _fake_api([[{"a": 1}, {"a": 2}]] * 5)
     rows = list(FE.fetch_batch(BATCH, api, FE.Paging(page_size=2, batch_timeout_seconds=300),
                           clock=lambda: next(ticks), sleep=lambda s: None))
@@ -68,13 +78,66 @@ def test_a_dead_page_abandons_the_batch():
     assert pauses == [0.5, 1.0]
 
 
+REQUESTS = ("request_id BIGINT, user_key STRING, tool_name STRING, arguments STRING, page_mode STRING, page_start INT, "
+            "page_size INT, max_pages INT, timeout_seconds INT")
+REPLIES = "request_id BIGINT, page_value INT, attempt INT, status STRING, payload STRING, millis BIGINT"
+# Recorded replies made up for the test: (batch, page, attempt, records or None, milliseconds).
+RECORDED = ([(1, p, 1, [p, p], 10) for p in range(0, 20, 2)] + [(1, 20, 1, [1], 10)]      # ends with a short page
+            + [(2, 1, 1, [1, 2], 10), (2, 2, 2, [3, 4], 10), (2, 3, 1, [5, 6], 10)]       # page 2 answers at last
+            + [(3, 1, 1, [1, 2], 10), (3, 2, 1, None, 10)]                                # page 2 never does
+            + [(4, 1, 1, [1, 2], 600), (4, 2, 1, [], 401)]                                # too slow
+            + [(5, 1, 1, [1, 2], 600), (5, 2, 1, [], 400)])                               # just in time
+
+
+@pytest.fixture(scope="module")
+def recorded(spark):
+    requests = [(1, "u", "t", "{}", "offset", 0, 2, 99, None), (2, "u", "t", None, "page", 1, 2, 3, 60),
+                (3, "u", "t", "{}", "page", 1, 2, 9, None), (4, "u", "t", "{}", "page", 1, 2, 9, 1),
+                (5, "u", "t", "{}", "page", 1, 2, 9, 1), (6, "u", "t", "{}", "page", 1, 2, 9, 1)]
+    replies = [(b, p, a, "ok" if r is not None else "failed", None if r is None else json.dumps(r), ms)
+               for b, p, a, r, ms in RECORDED]
+    return spark.createDataFrame(requests, REQUESTS), spark.createDataFrame(replies, REPLIES)
+
+
+def fetched(spark, recorded, path, **options):
+    requests, replies = recorded
+    asked = []
+
+    def fetch(batches, pages):
+        asked.append(sorted((r.request_id, r.page_no) for r in batches.collect()))
+        return FE.replayed_fetch(batches, replies, pages)
+    FE.fetch_stored(requests, fetch, path, **options)
+    landing.land_responses(FE.stored_calls(spark, path), f"{path}/landed")
+    found = landing.landed_records(spark, f"{path}/landed")
+    return sorted((int(r.request_id), r.page_value, r.record_ord, r.record) for r in found.collect()), asked
+
+
+def test_fetching_stops_resumes_and_lands_each_record_once(spark, recorded, tmp_path):
+    want = sorted((b, p, i, str(r)) for b, p, _, records, _ in RECORDED if b in (1, 2, 5)
+                  for i, r in enumerate(records))
+    path = str(tmp_path / "stopped")
+    for _ in range(3):                                       # stopped after each round
+        fetched(spark, recorded, path, first_round=2, rounds=1)
+    found, asked = fetched(spark, recorded, path)
+    assert found == want and asked == [[(1, 6)], [(1, 10)]]  # only the open batch, after its last stored page
+    assert fetched(spark, recorded, path) == (want, [])      # nothing left to ask for; landing again changes nothing
+    once, asked = fetched(spark, recorded, str(tmp_path / "once"), first_round=50)
+    assert once == want and len(asked) == 1
+    FE.publish_outcomes(spark, path)
+    lost = versions.current(spark, f"{path}/outcomes", "lost_batches").collect()
+    assert {(r.request_id, r.reason) for r in lost} == {("3", "no_answer"), ("4", "timeout"), ("6", "timeout")}
+    capped = versions.current(spark, f"{path}/outcomes", "capped_batches").collect()
+    assert [(r.request_id, r.page_no, r.received) for r in capped] == [("2", 3, 6)]
+
+
 def test_replayed_fetch(spark, data_dir):
-    """Recorded replies: every batch is called, and ends complete or marked as abandoned."""
+    """Recorded replies: every batch is called, and ends complete or marked as lost."""
     base = f"{data_dir}/sf0.001"
     requests = spark.read.parquet(f"{base}/api_requests.parquet")
     out = FE.replayed_fetch(requests, spark.read.parquet(f"{base}/api_replies.parquet")).collect()
     assert {r.request_id for r in out} == {str(r.request_id) for r in requests.collect()}
     assert {r.status for r in out} == {"ok", "failed", "timeout"}
+    assert len({r.response_id for r in out}) == len(out)
 
 
 def test_paged_fetch_on_executors(spark):

@@ -1,14 +1,16 @@
 """Cases from a caller's specification, stored snapshots, and small jobs, on made-up rows."""
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from twinbook.operators import report, scope
+from twinbook.operators.compare import Grain
 from twinbook.plans import jobs, runner
 from twinbook.session import work_dir
-from twinbook.sources import roster
+from twinbook.sources import roster, versions
 from twinbook.sources.tables import Tables
 
 RESPONSES = ("response_id BIGINT, request_id STRING, user_key STRING, tool_name STRING, arguments STRING, "
@@ -53,23 +55,34 @@ def test_a_case_from_its_specification_alone(spark, folder):
         ("AB-1", "totalSalesQuantity"): (3, 2, True, False),
         ("X", "totalSalesAmount"): (None, 4, False, False), ("X", "totalSalesQuantity"): (None, 1, False, False),
         (None, "promotionalRebates"): (-2, -2, True, True)}
-    case = f"{out}/cases/settlement_report-order_report_daily"
-    assert spark.read.parquet(f"{out}/detail").count() == 5
-    assert spark.read.parquet(f"{out}/run_log").count() == 3
-    assert [r.request_id for r in spark.read.parquet(f"{case}/skipped").collect()] == ["b"]
-    for name in ("metric_summary", "case_summary", "context", "rejects"):
-        assert spark.read.parquet(f"{case}/{name}").count()
+    assert versions.current(spark, out, "detail").count() == 5
+    assert versions.current(spark, out, "run_log").count() == 3
+    assert [r.request_id for r in versions.current(spark, out, "skipped").collect()] == ["b"]
+    # Metrics of different grains: the verdict counts keys of every metric.
+    assert [tuple(r) for r in versions.current(spark, out, "case_summary").collect()] == [(False, 5, 3, 0, 2)]
+    for name in ("metric_summary", "context", "rejects"):
+        assert versions.current(spark, out, name).count()
+
+
+def test_a_case_scoped_to_the_tool_keys_at_every_grain(spark, folder):
+    """Sku X is not reported by the tool, so it counts neither alone nor in its shop's total."""
+    case = replace(jobs.SETTLED_AGAINST_ORDERED, scope_keys=("sid", "msku"), tool_arguments=("market",),
+                   tool_keys=jobs.SETTLED_AGAINST_ORDERED.tool_keys | {"month": "coalesce(market, reportDateMonth)"},
+                   grains=(Grain(("sid", "msku", "month"), (("totalSalesQuantity", "order_units"),)),
+                           Grain(("sid", "month"), (("totalSalesAmount", "order_net_sales_amount"),))))
+    found = runner.run_case(Tables(spark, folder), case, work_dir(spark, "scoped")).collect()
+    assert {(r.msku, r.tool_field, r.tool_value, r.db_value) for r in found} == {
+        ("AB-1", "totalSalesQuantity", 3, 2), (None, "totalSalesAmount", Decimal("15.1"), Decimal("15.1"))}
 
 
 def test_settlement_writes_every_report(spark, data_dir):
     out = work_dir(spark, "settlement")
     long = runner.run_case(Tables(spark, f"{data_dir}/sf0.001"), "settlement_reconcile", out)
-    case = f"{out}/cases/settlement_reconcile"
-    assert long.count() == spark.read.parquet(f"{out}/detail").count() > 0
+    assert long.count() == versions.current(spark, out, "detail").count() > 0
     for name in ("metric_summary", "case_summary", "context", "rejects", "db_excluded", "db_outside_roster"):
-        assert spark.read.parquet(f"{case}/{name}").count(), name
-    assert spark.read.parquet(f"{case}/skipped").count() == 0          # no settlement batch timed out here
-    assert spark.read.parquet(f"{out}/run_log").count() == 4
+        assert versions.current(spark, out, name).count(), name
+    assert versions.current(spark, out, "skipped").count() == 0        # no settlement batch timed out here
+    assert versions.current(spark, out, "run_log").count() == 4
 
 
 def test_listings_are_merged_into_the_stored_snapshot(spark, tmp_path):

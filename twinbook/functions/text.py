@@ -39,6 +39,11 @@ def line_split(c: Column) -> Column:
     return F.split(c, _LINE_BREAKS)
 
 
+def is_numeral(c: Column) -> Column:
+    """Whether text, without outer white space, is a plain numeral."""
+    return strip(c).rlike(_NUMERAL)
+
+
 def to_exact(c: Column, dtype: str = EXACT) -> Column:
     """Text to an exact decimal; anything that is not a plain numeral is null.
 

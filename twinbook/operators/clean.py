@@ -76,17 +76,19 @@ def resolve_nested_key(df: DataFrame, key: str = "asin") -> DataFrame:
 
 
 def constant_dimensions(df: DataFrame, arguments: str = "arguments",
-                        column: str = "report_date") -> DataFrame:
-    """Give rows the report period of their request as a dimension.
+                        columns: Sequence[str] = ("report_date",)) -> DataFrame:
+    """Give rows the named arguments of their request as dimensions.
 
-    A record's own non-null value is kept; otherwise the request's
-    ``report_date`` argument, else 'start_date - end_date', else null.
+    A record's own non-null value is kept.  A ``date`` or ``report_date`` that
+    the request does not name is its ``report_date``, else 'start_date - end_date'.
     """
-    args = F.from_json(F.col(arguments),
-                       "struct<report_date:string,start_date:string,end_date:string>")
-    from_args = F.coalesce(args["report_date"], F.concat(
-        args["start_date"], F.lit(" - "), args["end_date"]))
-    return df.withColumn(column, F.coalesce(F.col(column), from_args))
+    def argument(name: str) -> Column:
+        return F.get_json_object(F.col(arguments), f"$['{name}']")
+
+    period = F.coalesce(argument("report_date"), F.concat(argument("start_date"), F.lit(" - "), argument("end_date")))
+    return df.withColumns({c: F.coalesce(
+        *([F.col(c)] if c in df.columns else []), argument(c), *([period] if c in ("date", "report_date") else []))
+        for c in columns})
 
 
 # ---------------------------------------------------------------- custom cleaners

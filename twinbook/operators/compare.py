@@ -10,6 +10,7 @@ as a null-safe full outer join of two aggregates, at a quarter of the shuffles.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -178,42 +179,45 @@ class Grain:
     pairs: tuple[tuple[str, str], ...]
 
 
-def reconcile_by_grain(tool: DataFrame, db: DataFrame, keys: Sequence[str],
-                       grains: Sequence[Grain], tolerance: float = 0.01) -> DataFrame:
-    """Each metric summed and judged at its own grain, combined into one long table.
+def each_grain(tool: DataFrame, db: DataFrame, keys: Sequence[str], grains: Sequence[Grain],
+               tolerance: float = 0.01, scope_keys: Sequence[str] | None = None) -> list[DataFrame]:
+    """The long table of every grain, all from a single grouping-sets aggregate.
 
-    All grains are computed by a single grouping-sets aggregate (one exchange);
-    dimensions outside a metric's grain are null in its rows.
+    Dimensions outside a grain are null in its rows.  ``scope_keys`` restricts the
+    db side as in ``reconcile_long``, before anything is summed to a coarser
+    grain: a total per shop then holds only the items that the tool side reported.
     """
-    all_pairs = [p for g in grains for p in g.pairs]
-    t = aligned(tool, keys, [p[0] for p in all_pairs], _TOOL)
-    d = aligned(db, keys, [p[1] for p in all_pairs], _DB)
-    is_tool = F.col(_SIDE) == _TOOL
-    aggs = []
-    for i in range(len(all_pairs)):
-        aggs.append(F.sum(F.when(is_tool, F.col(f"_m{i}"))).cast(EXACT).alias(f"_t{i}"))
-        aggs.append(F.sum(F.when(~is_tool, F.col(f"_m{i}"))).cast(EXACT).alias(f"_d{i}"))
-    aggs += [F.max(is_tool).alias(_HAS_TOOL), F.max(~is_tool).alias(_HAS_DB),
-             F.grouping_id(*keys).alias("_gid")]
-    sets = [[F.col(k) for k in g.keys] for g in grains]
-    sums = t.unionByName(d).groupingSets(sets, *keys).agg(*aggs)
-    parts = []
-    offset = 0
+    pairs = list(dict.fromkeys(p for g in grains for p in g.pairs))
+    places = range(len(pairs))
+    if scope_keys:
+        rows = side_sums(tool, db, [*keys, *(k for k in scope_keys if k not in keys)], pairs, scope_keys=scope_keys)
+    else:
+        is_tool = F.col(_SIDE) == _TOOL
+        both = aligned(tool, keys, [p[0] for p in pairs], _TOOL).unionByName(
+            aligned(db, keys, [p[1] for p in pairs], _DB))
+        rows = both.select(*keys, *[F.when(is_tool, F.col(f"_m{i}")).alias(f"_t{i}") for i in places],
+                           *[F.when(~is_tool, F.col(f"_m{i}")).alias(f"_d{i}") for i in places],
+                           is_tool.alias(_HAS_TOOL), (~is_tool).alias(_HAS_DB))
+    aggs = [F.sum(f"{side}{i}").cast(EXACT).alias(f"{side}{i}") for i in places for side in ("_t", "_d")]
+    aggs += [F.max(_HAS_TOOL).alias(_HAS_TOOL), F.max(_HAS_DB).alias(_HAS_DB), F.grouping_id(*keys).alias("_gid")]
+    sums = rows.groupingSets([[F.col(k) for k in g.keys] for g in grains], *keys).agg(*aggs)
+    out = []
     for g in grains:
         gid = sum(1 << (len(keys) - 1 - j) for j, k in enumerate(keys) if k not in g.keys)
-        idx = range(offset, offset + len(g.pairs))
-        offset += len(g.pairs)
-        sub = sums.where(F.col("_gid") == gid).select(
-            *keys, _HAS_TOOL, _HAS_DB,
-            *[F.col(f"_t{i}").alias(f"_t{j}") for j, i in enumerate(idx)],
-            *[F.col(f"_d{i}").alias(f"_d{j}") for j, i in enumerate(idx)])
-        parts.append(long_from_sums(sub, keys, list(g.pairs), tolerance))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        own = sums.where(F.col("_gid") == gid).select(
+            *keys, _HAS_TOOL, _HAS_DB, *[F.col(f"{side}{pairs.index(p)}").alias(f"{side}{j}")
+                                         for j, p in enumerate(g.pairs) for side in ("_t", "_d")])
+        out.append(long_from_sums(own, keys, list(g.pairs), tolerance))
     return out
 
 
+def reconcile_by_grain(tool: DataFrame, db: DataFrame, keys: Sequence[str],
+                       grains: Sequence[Grain], tolerance: float = 0.01,
+                       scope_keys: Sequence[str] | None = None) -> DataFrame:
+    """Each metric summed and judged at its own grain, combined into one long table (see ``each_grain``)."""
+    return reduce(DataFrame.unionByName, each_grain(tool, db, keys, grains, tolerance, scope_keys))
+
+
 def grand_total(tool: DataFrame, db: DataFrame, pairs: Pairs,
                 tolerance: float = 0.01) -> DataFrame:
     """Whole-table totals per metric pair when a comparison has no dimensions."""
@@ -252,12 +256,16 @@ def metric_summary(long: DataFrame, pairs: Pairs) -> DataFrame:
         (F.col("failed_rows") == 0).alias("passed"))
 
 
-def case_summary(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One-row verdict counting keys: a key fails when any of its pairs fails."""
-    per_key = long.groupBy(*keys).agg(
+def case_summary(long: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+    """One-row verdict counting keys: a key fails when any of its pairs fails.
+
+    Without ``keys`` it counts every key of every metric, as cases do whose
+    metrics are compared at different grains.
+    """
+    rows = long.select((~F.col("passed")).alias("_failed"), "presence") if keys is None else long.groupBy(*keys).agg(
         F.bool_or(~F.col("passed")).alias("_failed"),
         F.first("presence").alias("presence"))
-    return per_key.agg(
+    return rows.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("_failed")).alias("failed_rows"),
         F.count_if(F.col("presence") == "tool_only").alias("tool_only_rows"),

@@ -158,10 +158,25 @@ def fill_single_shop(records: DataFrame, calls: DataFrame, shops: DataFrame) ->
 
 # ---------------------------------------------------------------- warehouse scope
 
+def roster_keys(table: DataFrame, sids: DataFrame, column: str = "sid") -> DataFrame:
+    """The roster's shop ids as ``_roster_sid``, in the type of the table's own shop column.
+
+    The small side is converted, so the table's column stays bare: a table
+    partitioned by shop then reads only roster shops.  Ids that are not written
+    as the table's type writes them match no row and are left out.
+    """
+    typed = F.col("sid").try_cast(table.schema[column].dataType)
+    return sids.where(typed.cast("string") == F.col("sid")).select(typed.alias("_roster_sid"))
+
+
 def scope_to_roster(table: DataFrame, sids: DataFrame, column: str = "sid") -> DataFrame:
     """Keep warehouse rows whose shop id, as decimal text, is a roster sid."""
-    keys = sids.select(F.col("sid").alias("_roster_sid"))
-    return table.join(keys, F.col(column).cast("string") == F.col("_roster_sid"), "left_semi")
+    return table.join(roster_keys(table, sids, column), F.col(column) == F.col("_roster_sid"), "left_semi")
+
+
+def outside_roster(table: DataFrame, sids: DataFrame, column: str = "sid") -> DataFrame:
+    """The warehouse rows that ``scope_to_roster`` removes."""
+    return table.join(roster_keys(table, sids, column), F.col(column) == F.col("_roster_sid"), "left_anti")
 
 
 def tool_keys(tool: DataFrame, cols: list[str]) -> DataFrame:

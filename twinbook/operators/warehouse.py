@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinbook.functions.period import month_label, month_period_label
-from twinbook.operators.scope import scope_to_roster
+from twinbook.operators.scope import roster_keys, scope_to_roster
 
 
 def warehouse_scan(spark: SparkSession, table: DataFrame, sids: DataFrame,
@@ -22,11 +22,11 @@ def warehouse_scan(spark: SparkSession, table: DataFrame, sids: DataFrame,
     """
     cols = ", ".join(f"t.`{c}`" for c in columns)
     sql = (f"SELECT {cols} FROM {{table}} t LEFT SEMI JOIN {{sids}} s "
-           f"ON CAST(t.sid AS STRING) = s.sid "
+           f"ON t.sid = s._roster_sid "
            f"WHERE t.`{date_column}` BETWEEN :start_date AND :end_date")
     args = {"start_date": datetime.date.fromisoformat(start_date),
             "end_date": datetime.date.fromisoformat(end_date)}
-    return spark.sql(sql, args=args, table=table, sids=sids.select("sid"))
+    return spark.sql(sql, args=args, table=table, sids=roster_keys(table, sids))
 
 
 def _sums(metrics: Sequence[str]) -> list[Column]:

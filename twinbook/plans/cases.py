@@ -109,13 +109,11 @@ def tool_records(t: Tables, tool_name: str, fields, drop_timeouts: bool = True,
 
     With ``every_field`` the map ``fields`` of all field texts stays beside them.
     """
-    if t.decoded_calls is not None:
-        calls = t.decoded_calls.where(F.col("tool_name") == tool_name)
-    else:
-        calls = calls_of(t, tool_name)
+    decoded = t.decoded_calls(tool_name)
+    calls = decoded if decoded is not None else calls_of(t, tool_name)
     if drop_timeouts:
         calls = envelope.without_timeouts(calls, t.tool_responses)
-    decoded = calls if t.decoded_calls is not None else envelope.decode(calls)
+    decoded = calls if decoded is not None else envelope.decode(calls)
     return envelope.record_fields(envelope.explode_records(decoded, CALL_COLUMNS), fields, every_field)
 
 
@@ -187,13 +185,14 @@ def ad_tool(t: Tables, tool_name: str) -> tuple[DataFrame, DataFrame]:
     return dated, recs
 
 
-def build_ads(t: Tables, spec: CaseSpec) -> CaseSides:
+def build_ads(t: Tables, spec: CaseSpec, entities: tuple[str, ...] = ()) -> CaseSides:
+    """Both sides of an advertising case, with the ids of ``entities`` (campaigns and below) as further keys."""
     kind = spec.tool_name[len("ad_"):-len("_report")]
     cleaned, raw = ad_tool(t, spec.tool_name)
-    tool = cleaned.select("sid", "report_date", *[p[0] for p in AD_PAIRS])
+    tool = cleaned.select("sid", "report_date", *entities, *[p[0] for p in AD_PAIRS])
     rolled = warehouse.period_rollup(
         t.ad_report_daily.where(F.col("report_kind") == kind), sids(t, roster.JSON_TOOL),
-        ["sid"], [p[1] for p in AD_PAIRS], "report_date", START_DATE, END_DATE)
+        ["sid", *entities], [p[1] for p in AD_PAIRS], "report_date", START_DATE, END_DATE)
     return CaseSides(spec, tool, rolled, None, raw, {"cleaned": cleaned}, scope_keys=("sid",))
 
 
@@ -278,14 +277,20 @@ CASES: dict[str, tuple[CaseSpec, Callable[[Tables], CaseSides]]] = {
 def reconcile_case(sides: CaseSides, cleaner_default=None) -> DataFrame:
     """The long comparison table of a prepared case."""
     spec = sides.spec
-    if sides.grains:
-        return compare.reconcile_by_grain(sides.tool, sides.db, list(spec.keys), sides.grains, spec.tolerance)
     tool, db = clean.apply_cleaner(sides.tool, sides.db, spec.tool_name, spec.table_name,
                                    cleaner_default)
+    if sides.grains:
+        return compare.reconcile_by_grain(tool, db, list(spec.keys), sides.grains, spec.tolerance,
+                                          sides.scope_keys)
     return compare.reconcile_long(tool, db, list(spec.keys), list(spec.pairs), spec.tolerance,
                                   scope_keys=sides.scope_keys)
 
 
+def summary(long: DataFrame, sides: CaseSides) -> DataFrame:
+    """The one-row verdict of a case: over its keys, or over key-metric pairs if it has several grains."""
+    return compare.case_summary(long, None if len(sides.grains) > 1 else list(sides.spec.keys))
+
+
 def scoped_db(sides: CaseSides) -> DataFrame:
     """The db side after tool-key scoping, as rows of the warehouse rollup."""
     if not sides.scope_keys:
@@ -307,8 +312,7 @@ def outside_roster(t: Tables, spec: CaseSpec) -> DataFrame | None:
     """Settlement rows of the warehouse whose shop no credential may see."""
     if spec is not SETTLEMENT:
         return None
-    known = sids(t, roster.TEXT_TOOL).select(F.col("sid").cast("bigint").alias("sid"))
-    return t.settlement_daily.join(known, "sid", "left_anti")
+    return scope.outside_roster(t.settlement_daily, sids(t, roster.TEXT_TOOL))
 
 
 def run_reconcile(t: Tables, case: str) -> DataFrame:

@@ -16,9 +16,9 @@ from twinbook.functions.text import EXACT, exact, norm_key, strip
 from twinbook.functions.verdict import exception_flag, tolerance_passed
 from twinbook.operators import clean, compare, report, scope, tracker, warehouse
 from twinbook.plans import cases as C
-from twinbook.plans import causes, coverage, pairing, reruns, runner
+from twinbook.plans import causes, coverage, drilldown, pairing, profile, reruns, runner
 from twinbook.plans.user_case import UserCase
-from twinbook.sources import envelope, fetch, landing, roster
+from twinbook.sources import envelope, fetch, landing, roster, schema, versions
 from twinbook.sources.tables import Tables
 from twinbook.session import stable_dir, work_dir
 
@@ -111,6 +111,11 @@ def rerun_plan(spark, base_dir):
     return reruns.rerun_plan(_t(spark, base_dir))
 
 
+def rerun_changes(spark, base_dir):
+    """Settlement comparisons that warehouse rows loaded since 2027 change; the rerun replaces the stored result."""
+    return reruns.rerun_changes(_t(spark, base_dir), work_dir(spark, "rerun"), "2027-01-01")
+
+
 def shop_coverage(spark, base_dir):
     """Per roster shop, case and month: was it requested, answered for, and loaded?"""
     return coverage.shop_coverage(_t(spark, base_dir))
@@ -121,6 +126,11 @@ def difference_causes(spark, base_dir):
     return causes.difference_causes(_t(spark, base_dir), work_dir(spark, "causes"))
 
 
+def ad_drilldown(spark, base_dir):
+    """Failed keyword advertising comparisons from shop down to campaign, ad group and keyword."""
+    return drilldown.ad_drilldown(_t(spark, base_dir), work_dir(spark, "drilldown"))
+
+
 def field_pairing(spark, base_dir):
     """How often each API performance field agrees with each warehouse order metric."""
     return pairing.field_pairing(_t(spark, base_dir))
@@ -315,6 +325,11 @@ def response_rejects(spark, base_dir):
     return envelope.response_rejects(_t(spark, base_dir).tool_responses)
 
 
+def record_schema(spark, base_dir):
+    """Every field the API returns per tool and month, nested ones included, with types and fill."""
+    return schema.record_schema(_t(spark, base_dir).tool_responses)
+
+
 def page_audit(spark, base_dir):
     """Paging summary of every request batch."""
     return landing.page_audit(_t(spark, base_dir).tool_responses)
@@ -331,6 +346,17 @@ def paged_fetch(spark, base_dir):
     return fetch.replayed_fetch(t.api_requests, t.api_replies)
 
 
+def fetch_landing(spark, base_dir):
+    """Every record of the requested batches, fetched in resumable rounds and landed once."""
+    t = _t(spark, base_dir)
+    target = stable_dir(spark, "fetch", base_dir)
+    fetch.fetch_stored(t.api_requests, lambda batches, pages: fetch.replayed_fetch(batches, t.api_replies, pages), target)
+    fetch.publish_outcomes(spark, target)
+    landing.land_responses(fetch.stored_calls(spark, target), f"{target}/landed")
+    return landing.landed_records(spark, f"{target}/landed").select(
+        F.col("request_id").cast("bigint"), "page_value", "record_ord", "record")
+
+
 def union_batches(spark, base_dir):
     """All product-performance records of all pages, batches and users, as
     (record, field, value) rows over the union of their fields."""
@@ -344,7 +370,10 @@ def response_landing(spark, base_dir):
     t = _t(spark, base_dir)
     target = stable_dir(spark, "landing", base_dir)
     landing.land_responses(t.tool_responses, target)
-    return landing.landed_records(spark, target)
+    landing.publish_tables(spark, target)
+    return versions.current(spark, f"{target}/tables", "records").select(
+        "response_id", "record_ord", "request_id", "user_key", "tool_name", "page_no", "attempt", "record",
+        "declared_total")
 
 
 # ---------------------------------------------------------------- rosters
@@ -404,19 +433,7 @@ def run_log(spark, base_dir):
 
 def clean_profile(spark, base_dir):
     """How many settlement rows survive each stage; present metric values."""
-    t = _t(spark, base_dir)
-    sides = C.build_settlement(t)
-    raw_rows = _records(t, ["settlement_report"]).agg(F.count(F.lit(1))).scalar()
-    db_rows = C.scoped_db(sides).agg(F.count(F.lit(1))).scalar()
-    counts = sides.extras["cleaned"].agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        *[F.count(p[0]).alias(f"_nn{i}") for i, p in enumerate(C.SETTLEMENT_PAIRS)])
-    per_field = F.array(*[F.struct(F.lit(p[0]).alias("tool_field"),
-                                   F.col(f"_nn{i}").alias("non_null"))
-                          for i, p in enumerate(C.SETTLEMENT_PAIRS)])
-    return counts.select(raw_rows.alias("raw_rows"), "clean_rows", db_rows.alias("db_rows"),
-                         F.inline(per_field)).select(
-        "tool_field", "raw_rows", "clean_rows", "db_rows", "non_null")
+    return profile.clean_profile(_t(spark, base_dir), work_dir(spark, "profile"))
 
 
 def cast_failures(spark, base_dir):
@@ -481,8 +498,7 @@ def scope_exclusions(spark, base_dir):
     table = t.settlement_daily
     sids = C.sids(t, roster.TEXT_TOOL)
     in_roster = scope.scope_to_roster(table, sids)
-    not_in_roster = table.join(sids.select(F.col("sid").alias("_r")),
-                               F.col("sid").cast("string") == F.col("_r"), "left_anti")
+    not_in_roster = scope.outside_roster(table, sids)
     no_key = scope.excluded_by_tool_keys(in_roster, _tool_settlement_keys(t),
                                          ["sid", "msku"], ["sid", "msku"])
     cols = ["sid", "msku", "settlement_date", "settlement_sales_amount"]
@@ -601,7 +617,7 @@ def report_sink(spark, base_dir):
     """Write the settlement case's reports; read the ranked detail back."""
     out_dir = work_dir(spark, "reports")
     runner.run_case(_t(spark, base_dir), "settlement_reconcile", out_dir)
-    return spark.read.parquet(f"{out_dir}/detail").select(
+    return versions.current(spark, out_dir, "detail").select(
         "case_name", "metric", "period", "position", "sid", "msku", "month", "tool_value",
         "db_value", "diff", "diff_rate")
 

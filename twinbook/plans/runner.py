@@ -5,6 +5,9 @@ of decoding, scoping and aligning) and every report is derived from that
 stored table: ranked per-metric detail partitioned by case, metric and period,
 metric and case summaries, the case context, run-log rows, the batches lost to
 timeouts, quarantined pages and the warehouse rows scoping set aside.
+
+All tables of a run are published together (``sources.versions``).  Running a case
+again for the same period replaces its tables and leaves other cases alone.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 from twinbook.operators import compare, report
 from twinbook.plans import cases as C
 from twinbook.plans.user_case import UserCase
-from twinbook.sources import envelope, landing
+from twinbook.session import work_dir
+from twinbook.sources import envelope, landing, versions
 from twinbook.sources.tables import Tables
 
 DETAIL_COLUMNS = ("case_name", "metric", "period", "position")
@@ -37,82 +41,76 @@ def ranked_detail(long: DataFrame, spec: C.CaseSpec) -> DataFrame:
         "tool_value", "db_value", "diff", "diff_rate")
 
 
-def write_detail(detail: DataFrame, path: str) -> None:
-    """Write ranked detail; rewriting a case and period replaces only its partitions."""
-    detail.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "case_name", "metric", "period").parquet(path)
+def result_name(spec: C.CaseSpec) -> str:
+    """The name under which a case's tables are published: one result per case and period."""
+    return f"{spec.name} {spec.period}"
 
 
 def run_case(t: Tables, case: str | UserCase, out_dir: str, cleaner=None) -> DataFrame:
-    """Run one case, shipped or the caller's own, and write all of its outputs under ``out_dir``.
+    """Run one case, shipped or the caller's own, and publish all of its tables under ``out_dir``.
 
-    ``out_dir`` should be a fresh folder per run: case outputs are never
-    replaced.  The ranked detail table is shared across runs; rewriting a case
-    and period replaces just that case's partitions.
+    ``versions.current(spark, out_dir, table)`` reads them.  What an earlier run of
+    the case for the same period published there is replaced, but for the run log,
+    whose earlier rows stay under ``out_dir``/run_log.
 
     Returns the stored long comparison table.
     """
     spark = t.spark
     spec, build = (case.spec, case.sides) if isinstance(case, UserCase) else C.CASES[case]
-    if t.decoded_calls is None:
-        store_decoded(t, f"{out_dir}/decoded_calls", spec.tool_name)
-    case_dir = f"{out_dir}/cases/{case if isinstance(case, str) else f'{spec.tool_name}-{spec.table}'}"
-
-    def write(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.mode("errorifexists").parquet(f"{case_dir}/{name}")
-        return spark.read.parquet(f"{case_dir}/{name}")
-
+    result = versions.Result(spark, out_dir, result_name(spec))
+    if t.decoded_calls(spec.tool_name) is None:
+        calls = envelope.decode(C.calls_of(t, spec.tool_name))
+        t.use_decoded(result.write(calls, "decoded_calls"), spec.tool_name)
     sides = build(t)
-    sides.tool, sides.db = write(sides.tool, "tool_side"), write(sides.db, "db_side")
-    long = write(C.reconcile_case(sides, cleaner), "long")
-    calls = C.calls_of(t, spec.tool_name)
-    decoded = t.decoded_calls.where(F.col("tool_name") == spec.tool_name)
+    sides.tool, sides.db = result.write(sides.tool, "tool_side"), result.write(sides.db, "db_side")
+    long = result.write(C.reconcile_case(sides, cleaner), "long")
+    calls, decoded = C.calls_of(t, spec.tool_name), t.decoded_calls(spec.tool_name)
     context = ("case_name STRING, tool_name STRING, table_name STRING, period STRING, tolerance DOUBLE",
                (spec.name, spec.tool_name, spec.table_name, spec.period, float(spec.tolerance)))
     reports = {
         "metric_summary": lambda: compare.metric_summary(long, spec.pairs),
-        "case_summary": lambda: compare.case_summary(long, list(spec.keys)),
+        "case_summary": lambda: C.summary(long, sides),
         "context": lambda: spark.createDataFrame([context[1]], context[0]),
         "skipped": lambda: landing.skipped_batches(calls, decoded),
         "rejects": lambda: envelope.response_rejects(calls, decoded),
         "db_excluded": lambda: C.excluded_db(sides),
         "db_outside_roster": lambda: C.outside_roster(t, spec),
+        "run_log": lambda: compare.run_log_rows(long, spec.pairs, spec.name, spec.tool_name, spec.table_name,
+                                                report_files(spec), C.EXCEPTION_THRESHOLD),
     }
 
     def write_report(name: str) -> None:
         frame = reports[name]()
         if frame is not None:
-            write(frame, name)
+            result.write(frame, name)
 
     # The reports are small and independent: Spark runs their jobs side by side.
     with ThreadPoolExecutor(4) as pool:
-        jobs = [pool.submit(lambda: write_detail(ranked_detail(long, spec), f"{out_dir}/detail"))]
+        jobs = [pool.submit(result.write, ranked_detail(long, spec), "detail", "case_name", "metric", "period")]
         jobs += [pool.submit(write_report, name) for name in reports]
         for job in jobs:
             job.result()
-    compare.run_log_rows(long, spec.pairs, spec.name, spec.tool_name, spec.table_name, report_files(spec),
-                         C.EXCEPTION_THRESHOLD).write.mode("append").parquet(f"{out_dir}/run_log")
+    result.publish()
     return long
 
 
-def store_decoded(t: Tables, path: str, tool_name: str | None = None) -> Tables:
-    """Decode every landed call (of one tool) once, store it, and let the cases read it.
+def store_decoded(t: Tables, path: str) -> Tables:
+    """Decode every landed call once, store it, and let the cases read it.
 
     Decoding JSON is the costliest step and every case needs it; storing the
     decoded calls also cuts the lineage, so a lost executor re-reads the stored
     table instead of re-decoding.
     """
-    calls = t.tool_responses if tool_name is None else C.calls_of(t, tool_name)
-    envelope.decode(calls).write.mode("errorifexists").parquet(path)
+    envelope.decode(t.tool_responses).write.parquet(path)
     return t.use_decoded(t.spark.read.parquet(path))
 
 
 def run_suite(t: Tables, out_dir: str, names=None) -> DataFrame:
-    """Run every case; return the combined run log written under ``out_dir``."""
-    store_decoded(t, f"{out_dir}/decoded_calls")
+    """Run every case; return the combined run log published under ``out_dir``."""
+    store_decoded(t, work_dir(t.spark, "decoded-calls"))
     for name in names or C.CASES:
         run_case(t, name, out_dir)
-    return t.spark.read.parquet(f"{out_dir}/run_log")
+    return versions.current(t.spark, out_dir, "run_log")
 
 
 def suite_summary(t: Tables, names=None, work: str | None = None) -> DataFrame:
@@ -124,8 +122,9 @@ def suite_summary(t: Tables, names=None, work: str | None = None) -> DataFrame:
         store_decoded(t, f"{work}/decoded_calls")
     parts = []
     for name in names or C.CASES:
-        spec, _ = C.CASES[name]
-        summary = compare.case_summary(C.run_reconcile(t, name), list(spec.keys))
+        spec, build = C.CASES[name]
+        sides = build(t)
+        summary = C.summary(C.reconcile_case(sides), sides)
         parts.append(summary.select(F.lit(spec.name).alias("case_name"), "*"))
     out = parts[0]
     for p in parts[1:]:

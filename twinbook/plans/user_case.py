@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinbook.operators import scope
+from twinbook.operators import clean, scope
 from twinbook.operators.compare import Grain
 from twinbook.plans import cases as C
 from twinbook.sources import roster
@@ -27,7 +27,9 @@ class UserCase:
     ``tool_keys`` and ``db_keys`` give each key as a SQL expression over the
     record's fields (as text) and over the warehouse row.  ``tool_fields`` are
     the record fields that ``tool_keys`` uses.  ``cleaner`` takes either side,
-    with its keys and metrics, and is the only cleaning there is.
+    with its keys and metrics, and is the only cleaning there is.  ``scope_keys``
+    restricts the warehouse to the keys that the tool reported, at every grain.
+    Arguments of the request that ``tool_arguments`` names can be used like fields.
     """
     tool_name: str
     table: str
@@ -40,6 +42,8 @@ class UserCase:
     start: str = C.START_DATE
     end: str = C.END_DATE
     tolerance: float = C.TOLERANCE
+    scope_keys: tuple[str, ...] = ()
+    tool_arguments: tuple[str, ...] = ()
 
     @property
     def pairs(self) -> tuple[tuple[str, str], ...]:
@@ -54,9 +58,12 @@ class UserCase:
     def sides(self, t: Tables) -> C.CaseSides:
         """Both sides, cleaned: batches without a timeout, and roster shops within the dates."""
         fields = dict.fromkeys([*self.tool_fields, *(tool for tool, _ in self.pairs)])
-        tool = C.tool_records(t, self.tool_name, list(fields)).select(
+        records = clean.constant_dimensions(C.tool_records(t, self.tool_name, list(fields)),
+                                            columns=self.tool_arguments)
+        tool = records.select(
             *[F.expr(e).alias(k) for k, e in self.tool_keys.items()], *[tool for tool, _ in self.pairs])
         rows = scope.scope_to_roster(getattr(t, self.table), C.sids(t, roster.TEXT_TOOL)).where(
             F.col(self.date_column).between(F.lit(self.start).cast("date"), F.lit(self.end).cast("date")))
         db = rows.select(*[F.expr(e).alias(k) for k, e in self.db_keys.items()], *[db for _, db in self.pairs])
-        return C.CaseSides(self.spec, self.cleaner(tool), self.cleaner(db), grains=self.grains)
+        return C.CaseSides(self.spec, self.cleaner(tool), self.cleaner(db), grains=self.grains,
+                           scope_keys=self.scope_keys or None)

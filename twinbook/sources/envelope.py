@@ -32,12 +32,16 @@ BUSY = ("服务器繁忙", "server busy")
 # Fields of an error envelope that its diagnostic text repeats.
 DIAGNOSTIC_KEYS = ("code", "message", "msg", "traceId", "request_id")
 
-ITEMS = "array<struct<record: string, fields: map<string, string>>>"
+ITEMS = "array<struct<record: string, fields: map<string, string>, nested: map<string, string>>>"
 LARGEST = 2 ** 63 - 1
 
 
 class Number(str):
-    """A JSON number as it was written."""
+    """Text that stands in JSON as it is: a number as it was written, or punctuation."""
+
+
+#: How values that hold no others are written.
+SCALARS = {str: quoted, Number: str, bool: {True: "true", False: "false"}.get, type(None): lambda _: "null"}
 
 
 def _no_constant(name: str) -> None:
@@ -52,17 +56,34 @@ def parse(payload: str) -> object:
         raise ValueError("nested too deeply") from error
 
 
+def _parts(value: dict | list) -> Iterator[object]:
+    """A container's JSON text in pieces, with the containers inside it left as values."""
+    named = isinstance(value, dict)
+    text = ["{" if named else "["]
+    for entry in value.items() if named else value:
+        name, inner = (f"{quoted(entry[0])}:", entry[1]) if named else ("", entry)
+        write = SCALARS.get(type(inner))
+        if write:
+            text.append(f"{name}{write(inner)},")
+        else:
+            yield Number("".join([*text, name]))
+            yield inner
+            text = [","]
+    end = "".join(text).removesuffix(",") if value else text[0]
+    yield Number(end + ("}" if named else "]"))
+
+
 def written(value: object) -> str:
-    """A parsed value as JSON text."""
-    if isinstance(value, Number):
-        return str(value)
-    if isinstance(value, str):
-        return quoted(value)
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{quoted(k)}:{written(v)}" for k, v in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(written, value)) + "]"
-    return {None: "null", True: "true", False: "false"}[value]
+    """A parsed value as JSON text, however deeply it is nested."""
+    done, waiting = [], [value]
+    while waiting:
+        node = waiting.pop()
+        write = SCALARS.get(type(node))
+        if write:
+            done.append(write(node))
+        else:
+            waiting += reversed([*_parts(node)])
+    return "".join(done)
 
 
 def field_text(value: object) -> str | None:
@@ -90,17 +111,20 @@ def _containers(top: object) -> Iterator[object]:
             waiting += [node[k] for k in reversed(LIST_KEYS) if k in node]
 
 
-def _claims(level: dict) -> Iterator[int | None]:
+def _claims(top: dict) -> Iterator[int | None]:
     """The totals that an object and those below it state for the list, the best first."""
-    stated = (level.get(k) for k in TOTAL_KEYS)
-    counts = (int(v) for v in stated if isinstance(v, str) and re.fullmatch("[0-9]{1,19}", v))
-    own = next((n for n in counts if 0 < n <= LARGEST), None)
-    for inner in map(level.get, LIST_KEYS):
-        if isinstance(inner, list):
-            yield own
-        elif isinstance(inner, dict):
-            yield from _claims(inner)
-    yield own
+    waiting = [top]
+    while waiting:
+        level = waiting.pop()
+        if not isinstance(level, dict):                        # what a level above states, after those below it
+            yield level
+            continue
+        stated = (level.get(k) for k in TOTAL_KEYS)
+        counts = (int(v) for v in stated if isinstance(v, str) and re.fullmatch("[0-9]{1,19}", v))
+        own = next((n for n in counts if 0 < n <= LARGEST), None)
+        inner = [level.get(k) for k in LIST_KEYS]
+        waiting.append(own)
+        waiting += [own if isinstance(v, list) else v for v in reversed(inner) if isinstance(v, (dict, list))]
 
 
 def _complaint(top: dict) -> Page | None:
@@ -132,17 +156,32 @@ def read_page(payload: str | None) -> Page:
     return Page("ok", None, next((n for n in _containers(top) if isinstance(n, list)), None), total)
 
 
+def paths(record: dict) -> dict[str, object]:
+    """A record's values by name: an object is replaced by its own fields, 'object.field', at any depth."""
+    found, waiting = {}, [("", record)]
+    while waiting:
+        prefix, node = waiting.pop()
+        for name, value in node.items():
+            if isinstance(value, dict):
+                waiting.append((f"{prefix}{name}.", value))
+            else:
+                found[prefix + name] = value
+    return found
+
+
 def _item(record: object) -> dict:
-    fields = [(k, field_text(v)) for k, v in record.items()] if isinstance(record, dict) else []
-    return {"record": written(record), "fields": fields}
+    own = record if isinstance(record, dict) else {}
+    nested = paths({k: v for k, v in own.items() if isinstance(v, dict)})
+    return {"record": written(record), "fields": [(k, field_text(v)) for k, v in own.items()],
+            "nested": [(k, field_text(v)) for k, v in nested.items()]}
 
 
 def decode(responses: DataFrame) -> DataFrame:
     """Every landed call without its payload, but with what the payload says.
 
     ``outcome`` is 'ok', 'transient', 'error' or 'no_answer'.  ``items`` holds
-    each record's JSON text and its fields as text; it is null when the call is
-    not 'ok' or holds no record list.  ``declared_total`` is the total that the
+    each record's JSON text, its fields as text and the values inside its objects
+    under dotted names; it is null when the call is not 'ok' or holds no record list.  ``declared_total`` is the total that the
     level nearest to the list states.
     """
     kept = responses.drop("payload", "outcome", "diagnostic", "declared_total", "items")
@@ -182,24 +221,27 @@ RECORD_COLUMNS = ("response_id", "request_id", "user_key", "tool_name",
 
 
 def explode_records(decoded: DataFrame, keep: Iterable[str] = RECORD_COLUMNS) -> DataFrame:
-    """One row per record of a decoded call: its 0-based ``record_ord``, ``record`` text and ``fields``."""
+    """One row per record of a decoded call: 0-based ``record_ord``, ``record`` text, ``fields`` and ``nested``."""
     return decoded.select(*keep, F.posexplode("items").alias("record_ord", "_item")).select(
-        *keep, "record_ord", "_item.record", "_item.fields")
+        *keep, "record_ord", "_item.*")
 
 
 def envelope_records(responses: DataFrame) -> DataFrame:
     """One row per record of every usable call; repeated pages all stay."""
-    return explode_records(decode(responses)).drop("fields")
+    return explode_records(decode(responses)).drop("fields", "nested")
 
 
 def record_fields(records: DataFrame, names: Sequence[str], keep_map: bool = False) -> DataFrame:
     """Add one text column per declared field of exploded records.
 
     Strings give their content, numbers their literal, objects and arrays their
-    JSON text; null or a missing field gives null.  The map ``fields`` goes unless
-    ``keep_map`` is set.
+    JSON text; null or a missing field gives null.  A dotted name that is no field
+    itself gives the value inside an object, at any depth.  The map ``fields``
+    goes unless ``keep_map`` is set.
     """
-    named = records.withColumns({n: F.col("fields").getItem(n) for n in names})
+    named = records.withColumns({
+        n: F.coalesce(F.col("fields").getItem(n), F.col("nested").getItem(n)) if "." in n else F.col("fields").getItem(n)
+        for n in names}).drop("nested")
     return named if keep_map else named.drop("fields")
 
 

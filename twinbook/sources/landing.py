@@ -5,9 +5,9 @@ to the folder's table of decoded calls: pages with records, empty pages, rejects
 and timeouts alike.  Each append is committed as a whole, so a stopped run leaves
 nothing half-written and the next one completes it.
 
-Records, rejects and paging summaries are read from that table.  A later attempt
-of a page or a timeout of its batch therefore replaces what was there before, and
-landing in parts gives the same records as landing at once.
+Records, rejects and paging summaries are made from that table and published
+together.  A later attempt of a page or a timeout of its batch therefore replaces
+what was there before, and landing in parts gives the same records as landing at once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from twinbook.sources import envelope
+from twinbook.sources import envelope, versions
 
 DEFAULT_MAX_PAGES = 1000
 
@@ -93,9 +93,18 @@ def landing_selection(decoded: DataFrame) -> DataFrame:
     best = envelope.without_timeouts(calls.where("outcome = 'ok'"), calls).groupBy("request_id", "page_no").agg(
         F.max("attempt").alias("attempt"))
     chosen = decoded.where("outcome = 'ok'").join(best, ["request_id", "page_no", "attempt"], "left_semi")
-    return envelope.explode_records(chosen, [*envelope.RECORD_COLUMNS, "declared_total"]).select(
-        "response_id", "record_ord", "request_id", "user_key", "tool_name", "page_no", "attempt", "record",
-        "declared_total")
+    return envelope.explode_records(chosen, [*envelope.RECORD_COLUMNS, "page_value", "declared_total"]).select(
+        "response_id", "record_ord", "request_id", "user_key", "tool_name", "page_no", "page_value", "attempt",
+        "record", "declared_total")
+
+
+def with_call_ids(responses: DataFrame) -> DataFrame:
+    """Calls that came without a ``response_id`` get one from their request, page and attempt.
+
+    The same call always gets the same id, however often it is handed over.
+    """
+    derived = F.xxhash64("request_id", "page_no", "attempt")
+    return responses.withColumn("response_id", F.coalesce("response_id", derived))
 
 
 def landed_calls(spark: SparkSession, path: str) -> DataFrame | None:
@@ -107,13 +116,33 @@ def landed_calls(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def land_responses(responses: DataFrame, path: str) -> None:
-    """Land the calls of ``responses`` that are not under ``path`` yet; safe to rerun after a stop."""
+    """Land the calls of ``responses`` that are not under ``path`` yet; safe to rerun after a stop.
+
+    A call that ``responses`` holds several times lands once.
+    """
+    responses = with_call_ids(responses)
     landed = landed_calls(responses.sparkSession, path)
     if landed is not None:
         responses = responses.join(landed.select("response_id"), "response_id", "left_anti")
-    envelope.decode(responses).write.mode("append").parquet(f"{path}/calls")
+    envelope.decode(responses.dropDuplicates(["response_id"])).write.mode("append").parquet(f"{path}/calls")
 
 
 def landed_records(spark: SparkSession, path: str) -> DataFrame:
-    """The landed record table."""
+    """The records of all landed calls."""
     return landing_selection(landed_calls(spark, path))
+
+
+def publish_tables(spark: SparkSession, path: str) -> None:
+    """Publish what the landed calls say, in place of what was published before.
+
+    The tables under ``path``/tables are ``records`` (partitioned by tool), the
+    quarantined calls ``response_rejects``, ``page_audit`` and ``skipped_batches``;
+    ``versions.current`` reads them.  All four always describe the same calls.
+    """
+    calls = landed_calls(spark, path)
+    result = versions.Result(spark, f"{path}/tables", "landing")
+    result.write(landing_selection(calls), "records", "tool_name")
+    result.write(envelope.response_rejects(calls, calls), "response_rejects")
+    result.write(page_audit(calls, decoded=calls), "page_audit")
+    result.write(skipped_batches(calls, calls), "skipped_batches")
+    result.publish()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -17,20 +18,32 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir
         self._derived: dict = {}
-        self.decoded_calls: DataFrame | None = None
+        self._decoded: dict[str | None, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
 
-    def use_decoded(self, decoded: DataFrame) -> "Tables":
-        """Read records from calls decoded and stored once, instead of decoding
-        ``tool_responses`` again in every job."""
-        self.decoded_calls = decoded
+    def use_decoded(self, decoded: DataFrame, tool_name: str | None = None) -> "Tables":
+        """Read records of one tool, or of all, from calls decoded and stored once,
+        instead of decoding ``tool_responses`` again in every job."""
+        self._decoded[tool_name] = decoded
         self._derived.clear()
         return self
 
+    def decoded_calls(self, tool_name: str) -> DataFrame | None:
+        """The stored decoded calls of a tool; None if they are not stored."""
+        found = self._decoded.get(tool_name, self._decoded.get(None))
+        return found if found is None else found.where(F.col("tool_name") == tool_name)
+
+    def replacing(self, **tables: DataFrame) -> "Tables":
+        """The same tables with some of them replaced; calls stored so far are shared."""
+        other = Tables(self.spark, self.base_dir)
+        other._decoded = dict(self._decoded)
+        vars(other).update(tables)
+        return other
+
     def derived(self, key, build):
         """A DataFrame derived from these tables, built once per key.
 
