@@ -4,7 +4,10 @@ from decimal import Decimal as D
 
 from hypothesis import given, settings, strategies as st
 
-from twinbook.operators import compare
+from twinbook.operators import compare, scope, warehouse
+from twinbook.plans import cases, jobs
+from twinbook.sources import roster
+from twinbook.sources.tables import Tables
 
 
 def _plan(df):
@@ -23,12 +26,33 @@ def test_alignment_is_one_shuffle(spark):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
 
 
-def test_no_python_evaluation_in_a_case(spark, data_dir):
-    import os
-    from twinbook.plans import jobs
-    plan = _plan(jobs.settlement_reconcile(spark, os.path.join(data_dir, "sf0.001")))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
-        assert node not in plan
+def test_warehouse_rollups_stay_in_the_jvm_and_leave_the_shop_column_bare(spark, data_dir):
+    t, sids = Tables(spark, f"{data_dir}/sf0.001"), spark.createDataFrame([("1",)], "sid STRING")
+    span = "2026-01-01", "2026-12-31"
+    for side in (warehouse.monthly_rollup(t.settlement_daily, sids, ["sid"], ["settlement_units"], "settlement_date", *span),
+                 warehouse.latest_plus_sums(t.traffic_daily, sids, ["sid"], ["cate_rank"], ["sessions_total"],
+                                            "report_date", *span)):
+        plan = "\n".join(line for line in side._jdf.queryExecution().optimizedPlan().toString().splitlines()
+                         if "_roster_sid" not in line or "Join" in line)       # the roster side is converted
+        for node in ("EvalPython", "MapInPandas", "MapInArrow", " cast(sid", "(cast(sid"):
+            assert node not in plan
+
+
+def test_a_table_partitioned_by_shop_reads_only_roster_shops(spark, data_dir, tmp_path):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    t.settlement_daily.write.partitionBy("sid").parquet(str(tmp_path / "rows"))
+    parted, sids = spark.read.parquet(str(tmp_path / "rows")), cases.sids(t, roster.TEXT_TOOL)
+    kept = scope.scope_to_roster(parted, sids)
+    scan = warehouse.warehouse_scan(spark, parted, sids, ["sid", "msku"], "settlement_date", "2026-01-01", "2026-12-31")
+    for frame in (kept, scan):
+        assert "dynamicpruning" in _plan(frame)
+    assert kept.count() == jobs.scope_to_roster(spark, t.base_dir).count() > 0
+
+
+def test_latest_rows_are_found_without_sorting_the_table(spark, data_dir):
+    """Rows are sorted only above the join that leaves the latest day."""
+    plan = _plan(jobs.latest_row(spark, f"{data_dir}/sf0.001"))
+    assert "Sort [" in plan.split("ShuffledHashJoin")[0] and "Sort [" not in plan.split("ShuffledHashJoin")[1]
 
 
 def test_results_ignore_partitioning(spark):

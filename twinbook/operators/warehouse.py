@@ -56,27 +56,33 @@ def monthly_rollup(table: DataFrame, sids: DataFrame, keys: Sequence[str],
     return scoped.groupBy(*keys, month_label(d).alias(date_column)).agg(*_sums(metrics))
 
 
-def latest_values(table: DataFrame, keys: Sequence[Column | str], values: Sequence[str],
-                  date_column: str, tiebreak: Sequence[str]) -> list[Column]:
-    """Aggregates picking the latest row's ``values`` per group (nulls stay null).
-
-    The latest row has the greatest date, then greatest ``tiebreak`` columns,
-    then the greatest values themselves (nulls lowest), so the pick is total.
+def last_day(rows: DataFrame, keys: Sequence[str], period: Column, label: str, values: Sequence[str],
+             date_column: str, tiebreak: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """Per keys and period: ``values`` of the latest row next to sums over all rows.
+
+    The latest row has the greatest date, then the greatest ``tiebreak`` columns,
+    then the greatest values themselves (nulls lowest), so the pick is total; its
+    nulls stay null.  Dates and sums are hash-aggregated first.  Only rows of the
+    latest day are then put in order, never the whole table.  The join builds its
+    table from one row per key and period, so a partition of it is small wherever
+    the partition of rows that it meets fits in memory.
     """
-    order = F.struct(F.col(date_column), *[F.col(c) for c in tiebreak],
-                     *[F.col(v) for v in values])
-    picked = F.max_by(F.struct(*[F.col(v) for v in values], F.col(date_column).alias("_d")), order)
-    return [picked.alias("_latest")]
+    totals = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys], period.alias(label)).agg(
+        F.max(date_column).alias("_last"), *_sums(summed))
+    day = rows.select(*keys, date_column, *tiebreak, *values).withColumnRenamed(date_column, "_date").join(
+        totals.hint("shuffle_hash"),
+        [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys] + [F.col("_date") == F.col("_last")])
+    picked = F.max_by(F.struct(*values), F.struct(*tiebreak, *values)).alias("_latest")
+    return day.groupBy(*keys, label).agg(
+        picked, F.any_value("_last").alias("_last"), *[F.any_value(s).alias(s) for s in summed]).select(
+        *keys, label, "_last", *[F.col(f"_latest.{v}").alias(v) for v in values], *summed)
 
 
 def latest_row(table: DataFrame, keys: Sequence[str], values: Sequence[str],
                date_column: str = "report_date", tiebreak: Sequence[str] = ("loaded_at",)) -> DataFrame:
     """The latest day's values per keys and calendar month ('yyyy-MM')."""
-    d = F.col(date_column)
-    agg = table.groupBy(*keys, month_label(d).alias("month")).agg(
-        *latest_values(table, keys, values, date_column, tiebreak))
-    return agg.select(*keys, "month", F.col("_latest._d").alias(date_column),
-                      *[F.col(f"_latest.{v}").alias(v) for v in values])
+    found = last_day(table, keys, month_label(F.col(date_column)), "month", values, date_column, tiebreak)
+    return found.select(*keys, "month", F.col("_last").alias(date_column), *values)
 
 
 def latest_plus_sums(table: DataFrame, sids: DataFrame, keys: Sequence[str],
@@ -84,15 +90,8 @@ def latest_plus_sums(table: DataFrame, sids: DataFrame, keys: Sequence[str],
                      date_column: str, start_date: str, end_date: str,
                      tiebreak: Sequence[str] = ("loaded_at",),
                      label: str = "report_date") -> DataFrame:
-    """Per keys and month: latest-day values next to sums, in one aggregate.
-
-    ``max_by`` and ``sum`` combine map-side, so a hot shop never gathers in one
-    task and no join between two aggregates is needed.
-    """
+    """Per keys and month: latest-day values next to sums."""
     d = F.col(date_column)
     scoped = scope_to_roster(table, sids).where(
         (d >= F.lit(start_date).cast("date")) & (d <= F.lit(end_date).cast("date")))
-    agg = scoped.groupBy(*keys, month_period_label(d).alias(label)).agg(
-        *latest_values(scoped, keys, latest, date_column, tiebreak), *_sums(summed))
-    return agg.select(*keys, label, *[F.col(f"_latest.{v}").alias(v) for v in latest],
-                      *summed)
+    return last_day(scoped, keys, month_period_label(d), label, latest, date_column, tiebreak, summed).drop("_last")
