@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
@@ -162,11 +163,14 @@ def roster_keys(table: DataFrame, sids: DataFrame, column: str = "sid") -> DataF
     """The roster's shop ids as ``_roster_sid``, in the type of the table's own shop column.
 
     The small side is converted, so the table's column stays bare: a table
-    partitioned by shop then reads only roster shops.  Ids that are not written
-    as the table's type writes them match no row and are left out.
+    partitioned by shop then reads only roster shops.  In a numeric column only
+    ids written as plain whole numbers can match; '07' is not 7.
     """
-    typed = F.col("sid").try_cast(table.schema[column].dataType)
-    return sids.where(typed.cast("string") == F.col("sid")).select(typed.alias("_roster_sid"))
+    kind = table.schema[column].dataType
+    if isinstance(kind, StringType):
+        return sids.select(F.col("sid").alias("_roster_sid"))
+    return sids.where(F.col("sid").rlike("^(0|-?[1-9][0-9]*)$")).select(
+        F.col("sid").try_cast(kind).alias("_roster_sid"))
 
 
 def scope_to_roster(table: DataFrame, sids: DataFrame, column: str = "sid") -> DataFrame:
