@@ -31,6 +31,17 @@ def test_counts_equal_the_library(file, separate, chunk, overlap):
     assert own.count(made) == expected
 
 
+@pytest.mark.parametrize("text", ["中文没有空格" * 30_000, "x" * 170_000, "a,b." * 50_000, "one two, three " * 12_000])
+def test_long_texts_take_linear_work(text, monkeypatch):
+    """Also without white space, all chunks together are at most three times as long as the text."""
+    with open(WORDS, encoding="utf-8") as f:
+        own = TokenCounter(f.read(), True, chunk=4096)
+    encoded, encode = [], own.encode
+    monkeypatch.setattr(own, "encode", lambda text, start, end: encoded.append(end - start) or encode(text, start, end))
+    assert own.count([text]) == [len(own.tokenizer.encode(text, add_special_tokens=False))]
+    assert sum(encoded) <= 3 * len(text) 
+
+
 def test_rows_without_text_and_clashing_names(spark):
     docs = spark.createDataFrame([(1, None, 9), (None, "a b", 9), (1, None, 9)], "doc_id long, text string, n_tokens int")
     out = count_tokens(docs, WORDS, limit=1, separate_words=True, keep=("doc_id", "n_tokens")).collect()

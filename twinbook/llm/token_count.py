@@ -3,17 +3,20 @@
 A huge document is cut into overlapping chunks.  Each is encoded with offsets,
 and two neighbours are spliced where both have the same run of tokens, ended by
 white space, inside their overlap.  What stands before such a boundary cannot
-change what follows it.  Where no boundary is found, the overlap is widened, in
-the end to the rest of the text.
+change what follows it.  Where no boundary is found, the overlap is widened up to
+a chunk.  Then one chunk grows to four times its length, so a text without any
+boundary is encoded about twice in all, not once for each chunk.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from operator import itemgetter
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from twinbook.llm.common import map_texts, read_table
@@ -24,10 +27,19 @@ CHUNK = 1 << 15
 OVERLAP = 1 << 9
 #: Equal tokens in a row, before and after a boundary, that prove it stable.
 RUN = 4
+#: How many times longer a chunk gets that has no boundary near its end.
+GROWTH = 4
 #: Words whose counts a process remembers before it starts anew.
 REMEMBERED = 1 << 19
 
 
+class Part(NamedTuple):
+    """The tokens of a part of a text: where it starts, ids, and first character and end of each from there."""
+    start: int
+    ids: list[int]
+    offsets: list[tuple[int, int]]
+
+
 class TokenCounter:
     """Counts the tokens of texts as one ``tokenizers`` file (given as text) makes them."""
 
@@ -40,46 +52,50 @@ class TokenCounter:
         self.chunk, self.overlap = chunk, overlap
         self.known: dict[str, int] | None = {} if separate_words else None
 
-    def spans(self, text: str, start: int, end: int) -> np.ndarray:
-        """(id, first character, end) of each token of a part of the text."""
+    def encode(self, text: str, start: int, end: int) -> Part:
+        """The tokens of a part of the text."""
         made = self.tokenizer.encode(text[start:end], add_special_tokens=False)
-        spans = np.array(made.offsets, np.int64).reshape(-1, 2) + start
-        return np.column_stack([np.array(made.ids, np.int64), spans])
+        return Part(start, made.ids, made.offsets)
 
-    def boundary(self, text: str, left: np.ndarray, right: np.ndarray, start: int, end: int) -> int | None:
-        """A character in [start, end) where white space parts both encodings alike."""
+    def boundary(self, text: str, left: Part, right: Part, start: int, end: int) -> tuple[int, int, int] | None:
+        """Where in [start, end) white space parts both encodings alike, and the tokens of each before it."""
         for gap in re.finditer(r"[ \n]+", text[start:end]):
-            at = start + gap.start()
-            sides = []
-            for tokens in (left, right):
-                n = int(np.searchsorted(tokens[:, 1], at))
-                if n < RUN or n + RUN > len(tokens) or tokens[n - 1, 2] > at:
+            at, places, sides = start + gap.start(), [], []
+            for part in (left, right):
+                n = bisect_left(part.offsets, at - part.start, key=itemgetter(0))
+                if n < RUN or n + RUN > len(part.ids) or part.offsets[n - 1][1] > at - part.start:
                     break
-                sides.append(tokens[n - RUN:n + RUN])
-            if len(sides) == 2 and np.array_equal(*sides):
-                return at
+                places.append(n)
+                sides.append([(i, s + part.start, e + part.start) for i, (s, e) in zip(
+                    part.ids[n - RUN:n + RUN], part.offsets[n - RUN:n + RUN])])
+            if len(sides) == 2 and sides[0] == sides[1]:
+                return at, *places
         return None
 
     def count_long(self, text: str) -> int:
         """Tokens of a huge text, from overlapping chunks."""
-        total, start, first = 0, 0, 0                         # first: where uncounted tokens begin
+        total, first, counted = 0, 0, 0                       # first: where uncounted tokens begin; counted: those before
         end = min(self.chunk, len(text))
-        tokens = self.spans(text, start, end)
+        part = self.encode(text, 0, end)
         while end < len(text):
             overlap = self.overlap
-            while True:
-                begin, until = max(end - overlap, first), min(end - overlap + self.chunk + overlap, len(text))
-                following = self.spans(text, begin, until)
-                cut = self.boundary(text, tokens, following, begin, end)
+            while overlap <= self.chunk and end - overlap > first:
+                if not re.search(r"[ \n]", text[end - overlap:end]):
+                    overlap *= 2
+                    continue
+                until = min(end + self.chunk, len(text))
+                following = self.encode(text, end - overlap, until)
+                cut = self.boundary(text, part, following, end - overlap, end)
                 if cut is not None:
-                    total += int(((tokens[:, 1] >= first) & (tokens[:, 1] < cut)).sum())
-                    first = cut
-                    break
-                if begin == first:                            # no stable boundary: one longer chunk
+                    total += cut[1] - counted
+                    first, counted = cut[0], cut[2]
                     break
                 overlap *= 2
-            tokens, end = following, until
-        return total + int((tokens[:, 1] >= first).sum())
+            else:                                             # no stable boundary: one longer chunk
+                until = min(first + GROWTH * (end - first), len(text))
+                following, counted = self.encode(text, first, until), 0
+            part, end = following, until
+        return total + len(part.ids) - counted
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
