@@ -1,10 +1,12 @@
 """Held-out accuracy of the trained models, and rule-by-rule checks of the filters."""
 import os
+import random
+import re
 
 from pyspark.sql import functions as F
 
 from twinbook.llm import decontaminate, language, link_trust, quality_votes
-from twinbook.llm.common import read_table
+from twinbook.llm.common import read_table, sample
 from twinbook.llm.line_rules import judge
 
 
@@ -69,3 +71,43 @@ def test_distrust_reaches_distant_hosts(spark):
     out = link_trust.judge_pages(spark.createDataFrame(rows, "url string, html string"),
                                  [link_trust.Rule("block", "bad.biz", "/")])
     assert {r.host for r in out.collect() if r.verdict == "block"} == set(chain)
+
+
+def test_menus_and_lines_without_sentences_go():
+    prose = b"This line is a sentence of some length. " * 10
+    menu = b"Home\nAbout us\n\nProducts and prices\nContact"
+    assert judge(menu + b"\n" + prose)[7] == b"\n" + prose
+    heading = b"Chapter one\n" + prose + b"\nThe end\n" + prose          # short lines on their own stay
+    assert judge(heading)[7] == heading
+    assert judge(b"red green blue black white pink grey brown cyan\n" + prose)[7] == prose
+
+
+def counted_by_hand(text):
+    """The counts of ``judge`` from their definitions alone."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+    inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+    lines = text.split("\n")
+    doubles = sum(line in lines[:i] for i, line in enumerate(lines) if re.search(r"[^\x20\x09-\x0D]", line))
+    return (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), doubles, len(inside),
+            len(words) < 50 or 100 * len(inside) > 50 * len(words))
+
+
+def test_line_rule_counts_equal_their_definitions():
+    pick = random.Random(8)
+    parts = ["a", "b", "é日", "#x|", "\n", " ", "\t", "\u00a0", ". ", "a b c d\n", "\x1c", "\x0b"]
+    for size in (0, 1, 5, 30, 200) * 12:
+        text = "".join(pick.choices(parts, k=size))
+        assert judge(text.encode())[:6] == counted_by_hand(text), text
+
+
+def test_models_do_not_depend_on_how_rows_are_stored(spark):
+    """More labelled rows than the models learn from, in two partitionings: the same sample, the same languages."""
+    rows = spark.range(9000).selectExpr(
+        "id AS doc_id", "concat(if(id % 2 = 0, 'the cat and the dog ', 'der hund und die katze '), id) AS text",
+        "if(id % 2 = 0, 'en', 'de') AS lang")
+    found = []
+    for stored in (rows.repartition(3), rows.repartition(11, "text")):
+        chosen = sample(stored, 4000)
+        found.append((sorted(r.doc_id for r in chosen.collect()), language.fit(stored).weights.tobytes()))
+    assert found[0] == found[1] and len(found[0][0]) == 4000

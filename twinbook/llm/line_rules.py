@@ -1,8 +1,9 @@
 """Cleaning texts line by line, then rejecting those that lose too much.
 
-Every line is judged alone, by its punctuation, by whether it is navigation and
-by whether it is boilerplate.  Lines that fail are removed.  A document goes
-when too little of it is left, whatever its topic or language.
+Every line is judged by its punctuation, by whether it is navigation and by
+whether it is boilerplate.  Lines that fail are removed.  So are menus with one
+entry on each line, which only the lines around an entry tell from a heading.  A
+document goes when too little of it is left, whatever its topic or language.
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ from twinbook.llm.common import map_texts, read_table
 SYMBOL = re.compile(rb"[#*$%&|<>]")
 #: Marks between the entries of a menu, as words of their own.
 SEPARATORS = {b"|", b">", b"\xc2\xbb", b"\xe2\x80\xba", b"\xc2\xb7", b"\xe2\x80\xa2", b"/"}
+#: Marks that end or divide sentences, in any of the usual scripts.
+STOPS = re.compile("|".join(map(re.escape, ".!?:;…。！？：；؟۔।")).encode())
+#: A line of more words without such a mark is no prose; one of fewer may be a heading or a menu's entry.
+HEADING_WORDS = 8
+#: So many entries of at most ENTRY_WORDS words on lines in a row are a menu.
+MENU_LINES, ENTRY_WORDS = 4, 4
 #: Phrases of site furniture, as they stand in lower-cased lines.
 BOILERPLATE = re.compile(
     rb"all rights reserved|cookie policy|accept (all )?cookies|we use cookies|privacy policy|"
@@ -41,9 +48,27 @@ def line_fails(words: list[bytes], line: bytes) -> bool:
         return True
     if n >= 20 and 2 * sum(map(bytes.__eq__, words, words[1:])) > n:  # one word over and over
         return True
+    if n > HEADING_WORDS and not STOPS.search(line):          # words without a sentence
+        return True
     return n <= BOILERPLATE_WORDS and BOILERPLATE.search(line.lower()) is not None
 
 
+def menu_lines(lines: list[list[bytes]]) -> set[int]:
+    """The places of lines that are entries of a menu: short lines without a stop, several in a row.
+
+    Empty lines between entries don't end a menu.
+    """
+    found, run = set(), []
+    for i, words in enumerate([*lines, [b"."]]):
+        if words and (len(words) > ENTRY_WORDS or STOPS.search(words[-1])):
+            if len(run) >= MENU_LINES:
+                found.update(run)
+            run = []
+        elif words:
+            run.append(i)
+    return found
+
+
 def judge(text: bytes, max_lost: float = MAX_LOST) -> tuple[int, int, int, int, int, bool, bool, bytes]:
     """Counts and verdicts of one text, and what its removed lines leave."""
     words = text.split()
@@ -55,12 +80,13 @@ def judge(text: bytes, max_lost: float = MAX_LOST) -> tuple[int, int, int, int,
                 repeated += i + 3 - max(i, covered)
                 covered = i + 3
     lines, seen, doubles, kept, lost = text.split(b"\n"), set(), 0, [], 0
-    for line in lines:
-        own = line.split()
+    split = [*map(bytes.split, lines)]
+    menu = menu_lines(split)
+    for i, (line, own) in enumerate(zip(lines, split)):
         if own:
             doubles += line in seen
             seen.add(line)
-        if own and line_fails(own, line):
+        if own and (i in menu or line_fails(own, line)):
             lost += len(own)
         else:
             kept.append(line)
