@@ -22,7 +22,7 @@ SYMBOL = re.compile(rb"[#*$%&|<>]")
 SEPARATORS = {b"|", b">", b"\xc2\xbb", b"\xe2\x80\xba", b"\xc2\xb7", b"\xe2\x80\xa2", b"/"}
 #: Marks that end or divide sentences, in any of the usual scripts.
 STOPS = re.compile("|".join(map(re.escape, ".!?:;…。！？：；؟۔।")).encode())
-#: A line of more words without such a mark is no prose; one of fewer may be a heading or a menu's entry.
+#: In a text that has such marks, a line of more words without one is no prose; one of fewer may be a heading.
 HEADING_WORDS = 8
 #: So many entries of at most ENTRY_WORDS words on lines in a row are a menu.
 MENU_LINES, ENTRY_WORDS = 4, 4
@@ -48,8 +48,6 @@ def line_fails(words: list[bytes], line: bytes) -> bool:
         return True
     if n >= 20 and 2 * sum(map(bytes.__eq__, words, words[1:])) > n:  # one word over and over
         return True
-    if n > HEADING_WORDS and not STOPS.search(line):          # words without a sentence
-        return True
     return n <= BOILERPLATE_WORDS and BOILERPLATE.search(line.lower()) is not None
 
 
@@ -81,12 +79,13 @@ def judge(text: bytes, max_lost: float = MAX_LOST) -> tuple[int, int, int, int,
                 covered = i + 3
     lines, seen, doubles, kept, lost = text.split(b"\n"), set(), 0, [], 0
     split = [*map(bytes.split, lines)]
-    menu = menu_lines(split)
+    menu, has_sentences = menu_lines(split), STOPS.search(text) is not None
     for i, (line, own) in enumerate(zip(lines, split)):
         if own:
             doubles += line in seen
             seen.add(line)
-        if own and (i in menu or line_fails(own, line)):
+        unstopped = has_sentences and len(own) > HEADING_WORDS and not STOPS.search(line)
+        if own and (unstopped or i in menu or line_fails(own, line)):
             lost += len(own)
         else:
             kept.append(line)
