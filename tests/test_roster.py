@@ -1,4 +1,6 @@
 """Shop rosters from text and JSON replies, and their deduplication."""
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from twinbook.sources import roster
@@ -48,3 +50,14 @@ def test_first_user_owns_a_shared_shop(spark):
     assert shops["11"]["user_key"] == "ub"
     ad = roster.dedupe_roster(_replies(spark), "ad_shop_list").collect()
     assert sorted(r["shop_key"] for r in ad) == ["7", "8", "9"]
+
+
+def test_each_users_latest_answer_counts(spark):
+    """Made-up replies: an older list and a later error don't count; the first user keeps a shared shop."""
+    def reply(number, user, order, body, day):
+        return number, user, order, "shop_list", body, datetime(2026, 1, day)
+    rows = [reply(1, "ua", 1, "- sid: 1, name: Old, country: DE", 1),
+            reply(2, "ua", 1, "- sid: 2, name: New, country: DE\nSID： 3， name: Also， country: (FR)", 2),
+            reply(3, "ua", 1, ERROR, 3), reply(4, "ub", 2, "sid:3, Third, IT\nresidue: 9\nsid: 4, Fourth, IT", 1)]
+    shops = roster.dedupe_roster(spark.createDataFrame(rows, SCHEMA), "shop_list").collect()
+    assert {(r.sid, r.user_key, r.country) for r in shops} == {("2", "ua", "DE"), ("3", "ua", "FR"), ("4", "ub", "IT")}

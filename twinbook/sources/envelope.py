@@ -171,7 +171,8 @@ def paths(record: dict) -> dict[str, object]:
 
 def _item(record: object) -> dict:
     own = record if isinstance(record, dict) else {}
-    nested = paths({k: v for k, v in own.items() if isinstance(v, dict)})
+    inner = {k: v for k, v in own.items() if isinstance(v, dict)}
+    nested = paths(inner) if inner else inner
     return {"record": written(record), "fields": [(k, field_text(v)) for k, v in own.items()],
             "nested": [(k, field_text(v)) for k, v in nested.items()]}
 
