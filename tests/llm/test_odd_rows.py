@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from twinbook.llm import (decontaminate, language, line_dedup, line_rules, link_trust, passage_dedup, pieces,
-                          quality_votes, simhash, token_count)
+                          quality_votes, secrets, simhash, token_count)
 
 # Made-up texts; the last columns have names that the operators use themselves.
 LONG = "one two three four five six seven eight nine ten " * 4000
@@ -38,6 +38,7 @@ OPERATORS = {
     "simhash": lambda d, b: simhash.near_duplicates(d),
     "language": lambda d, b: language.identify(d, language.fit(d)),
     "tokens": lambda d, b: token_count.count_tokens(d, tokenizer("word_bpe_49k.json"), separate_words=True),
+    "secrets": lambda d, b: secrets.find_secrets(d, secrets.fit(secrets.labelled_strings(d))),
     "line dedup": lambda d, b: line_dedup.drop_shared_lines(d),
     "passages": lambda d, b: passage_dedup.drop_repeated_passages(d),
 }
