@@ -41,6 +41,30 @@ def test_benchmark_windows(spark, monkeypatch):
         assert {r.doc_id: r.text for r in decontaminate.cut_hits(found).collect()}[1] == "x  y"
 
 
+def test_benchmark_hits_equal_brute_force():
+    """Few different words, so that windows repeat within and across items."""
+    pick = random.Random(4)
+    def text(most):
+        return " ".join(pick.choices(["a", "B", "ç", "d7", "--"], k=pick.randrange(most)))
+    items = [(f"i{n % 50}", text(12)) for n in range(60)] + [(None, text(9)), ("none", None)]
+    texts = [text(60) + pick.choice(["", " new ", " a a a a a"]) for _ in range(80)] + ["", "a"]
+    words = {t: re.findall("[^\\x00-/:-`{-\x7f]+", t.lower()) for t in texts + [t or "" for _, t in items]}
+    expected = []
+    for t in texts:
+        hit, found = set(), set()
+        for item, own in items:
+            own = words[own or ""]
+            size = min(6, len(own))
+            windows = {tuple(own[i:i + size]) for i in range(len(own) - size + 1)} if size else ()
+            for i in range(len(words[t]) - size + 1):
+                if tuple(words[t][i:i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    found.add(item)
+        expected.append((len(words[t]), sorted(hit), sorted(found - {None})))
+    got = decontaminate.find_hits([t.encode() for t in texts], decontaminate.window_table(items, 6))
+    assert [(n, h.tolist(), i) for n, h, i in zip(*got)] == expected
+
+
 def test_line_rules():
     prose = b"Ships sail to the far islands when the wind turns, and come home in autumn with salt and wool. " * 4
     menu = b"Home | News | Sport | Shop | About | Help\n" * 3
