@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from twinbook.llm import simhash
 from twinbook.llm.components import components
@@ -91,16 +92,56 @@ def test_linked_fingerprints(spark, most):
     assert len(same) == len({a for a, _ in same}) == len({b for _, b in same})
 
 
-def test_large_groups_are_passed_on_whole(spark):
-    """Also those that end in the middle of a batch in which the next large group starts."""
+def test_groups_are_linked_whole(spark):
+    """Also those that end in the middle of a batch in which the next group starts."""
     own = spark.newSession()
     own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     own.conf.set("spark.sql.shuffle.partitions", "1")
-    members = [(group, 0, 100 * group + i) for group in range(4) for i in range(12)]
-    table = own.createDataFrame(members, "`group` long, start long, node long")
-    out = simhash.link_groups(table, 6).collect()
-    assert sorted((r.group, r.start, r.a) for r in out if r.b is None) == members
-    assert all(r.b is None for r in out)
+    near = [0, *(1 << i for i in range(11))]                   # all within 2 bits of each other
+    members = [(group, 0, (group << 20) + n) for group in range(4) for n in near]
+    out = simhash.link_groups(own.createDataFrame(members, "`group` long, start long, node long")).collect()
+    assert len(out) == 4 * 11 and all(r.a >> 20 == r.b >> 20 for r in out)
+    assert {n for r in out for n in (r.a, r.b)} == {m[2] for m in members}
+
+
+def test_crowded_keys_are_narrowed(spark):
+    """Thousands of fingerprints that share most of their bits are linked as by comparing all pairs."""
+    pick = random.Random(5)
+    values = np.array(sorted({0xABCDEF0123456789 ^ sum(1 << pick.randrange(40) for _ in range(9))
+                              for _ in range(3000)}), np.uint64)
+    root = np.arange(len(values))
+    for i in range(len(values)):
+        for j in np.flatnonzero(np.bitwise_count(values ^ values[i]) <= 3):
+            if root[j] != root[i]:
+                root[root == max(root[i], root[j])] = min(root[i], root[j])
+    table = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "node long")
+    found = {r.node: r.root for r in components(simhash.link_fingerprints(table, 50)).collect()}
+    pairs = {(int(r), found.get(int(v), int(v))) for r, v in zip(root, values.view(np.int64))}
+    assert 1 < len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) < len(values)
+
+
+def test_fingerprints_equal_their_definition(monkeypatch):
+    """A bit is set if it is in over half the hashes of three-word runs; long texts are counted in chunks."""
+    pick = random.Random(8)
+    texts = ["", " \t", "One", "one two", "A b C d", "x " * 500] + [
+        " ".join(pick.choices(WORDS, k=pick.randrange(1, 200))) for _ in range(20)]
+    expected = []
+    for text in texts:
+        words = re.findall("[^ \t-\r]+", lower(text))
+        runs = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64(run.encode(), seed=42).intdigest() for run in runs]
+        expected.append(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    for chunk in (7, simhash.CHUNK):
+        monkeypatch.setattr(simhash, "CHUNK", chunk)
+        assert simhash.fingerprints([t.encode() for t in texts]).view(np.uint64).tolist() == expected
+
+
+def test_one_document_of_each_group_stays(spark):
+    """Rows without an id and repeated rows of the smallest id stay too."""
+    text = "ships sail to the far islands when the wind turns"
+    rows = [(3, text), (2, text), (2, text), (None, text), (9, "something else entirely"), (None, None)]
+    out = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in out) == ["2", "2", "9", "None", "None"]
 
 
 def test_components_of_long_chains(spark):

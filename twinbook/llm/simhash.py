@@ -8,6 +8,10 @@ in the first two segments, one in the first five.  So the first two and one half
 of the next three are equal there, which makes 16 exact keys for a fingerprint.
 Fingerprints that share a key are tested chain by chain and last as a whole.
 
+A key that too many fingerprints share is narrowed in the same way: of four equal
+parts of its free bits, one must be equal too.  Each time fewer bits are free, so
+no group stays large, and none reaches a task before it is small.
+
 Equal fingerprints are one node, and a group of candidates yields the edges of a
 spanning forest instead of all its pairs.
 """
@@ -15,7 +19,8 @@ spanning forest instead of all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,28 +34,34 @@ from twinbook.llm.components import components
 SHINGLE, SEED = 3, 42
 #: Bits in which linked fingerprints may differ, and segments of the ring.
 MAX_BITS, SEGMENTS = 3, 8
-#: Fingerprints compared in one task; larger groups are split into pairs of blocks.
+#: Fingerprints of a group that are compared with each other; larger groups are narrowed.
 GROUP = 1 << 13
+#: Bits that a ring key leaves free, and hashes whose bits are counted at once.
+FREE_BITS, CHUNK = 36, 1 << 16
 
 
 def fingerprints(texts: list[bytes]) -> np.ndarray:
     """The fingerprint of each text; a text without words has 0."""
     from xxhash import xxh64_intdigest
-    hashes, counts = [], []
+    hashes, counts = [np.zeros(0, np.uint64)], []
     for text in texts:
         words = text.lower().split()
         size = min(SHINGLE, len(words))
-        shingles = map(b" ".join, zip(*(words[i:] for i in range(size)))) if size else ()
-        found = [xxh64_intdigest(s, SEED) for s in shingles]
-        hashes += found
-        counts.append(len(found))
-    counts = np.array(counts)
+        shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(size)))) if size else ()
+        hashes.append(np.fromiter((xxh64_intdigest(s, SEED) for s in shingles), np.uint64))
+        counts.append(len(hashes[-1]))
+    counts, hashes = np.array(counts, np.int64), np.concatenate(hashes)
     out = np.zeros(len(texts), np.int64)
     some = np.flatnonzero(counts)
     if len(some):
-        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, 64)
-        starts = np.cumsum(np.r_[0, counts[some][:-1]])
-        ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+        starts = np.cumsum(counts[some]) - counts[some]
+        cuts = np.union1d(starts, np.arange(0, len(hashes), CHUNK))
+        sums = []
+        for first in range(0, len(hashes), CHUNK):
+            bits = np.unpackbits(hashes[first:first + CHUNK].astype(">u8").view(np.uint8)).reshape(-1, 64)
+            own = cuts[np.searchsorted(cuts, first):np.searchsorted(cuts, first + CHUNK)]
+            sums.append(np.add.reduceat(bits, own - first, axis=0, dtype=np.int64))
+        ones = np.add.reduceat(np.concatenate(sums), np.searchsorted(cuts, starts), axis=0)
         out[some] = np.packbits(2 * ones > counts[some, None], axis=1).view(">i8").ravel()
     return out
 
@@ -96,62 +107,68 @@ def spanning_edges(group: np.ndarray, start: int) -> list[tuple[int, int]]:
     return edges
 
 
-def link_groups(members: DataFrame, most: int | None) -> DataFrame:
+def link_groups(members: DataFrame) -> DataFrame:
     """Edges (a, b) between the linked fingerprints ``node`` of each group.
 
-    ``start`` is the group's first segment.  The members of groups larger than
-    ``most`` come back instead of edges, as rows (a, null) with their group and
-    start.  Groups are read in order, so a task holds one group at most.
+    ``start`` is the group's first segment.  Groups are read in order, so a task
+    holds one group at most.
     """
-    def rows(a, b, group, start) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(a, pa.int64()), pa.array(b, pa.int64()) if b is not None else pa.nulls(len(a), pa.int64()),
-             pa.array(group, pa.int64()), pa.array(start, pa.int64())], ["a", "b", "group", "start"])
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, large = np.zeros((3, 0), np.int64), None
+        held = np.zeros((3, 0), np.int64)
         for batch in chain(batches, [None]):
-            before = large                                     # its last rows may be held still
             if batch is None:
                 end = held.shape[1]
             else:
                 held = np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
                 end = int(np.searchsorted(held[0], held[0, -1])) if held.shape[1] else 0
-                if most and held.shape[1] - end > most:        # pass a large group on as it comes
-                    large, end = held[0, -1], held.shape[1]
-            cuts = np.r_[0, np.flatnonzero(np.diff(held[0, :end])) + 1, end]
-            sizes, edges = np.diff(cuts), []
-            for i in np.flatnonzero(sizes > 1):
-                if not most or sizes[i] <= most and held[0, cuts[i]] not in (before, large):
-                    nodes = np.unique(held[2, cuts[i]:cuts[i + 1]].view(np.uint64))
-                    edges += spanning_edges(nodes, int(held[1, cuts[i]]))
+            cuts = np.r_[0, np.flatnonzero(np.diff(held[:2, :end]).any(axis=0)) + 1, end]
+            edges = []
+            for i in np.flatnonzero(np.diff(cuts) > 1):
+                nodes = np.unique(held[2, cuts[i]:cuts[i + 1]].view(np.uint64))
+                edges += spanning_edges(nodes, int(held[1, cuts[i]]))
             if edges:
                 pairs = np.array(edges, np.uint64).view(np.int64)
-                yield rows(pairs[:, 0], pairs[:, 1], np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64))
-            passed = np.zeros(end, bool)
-            if most:
-                passed = np.repeat(sizes > most, sizes) | (held[0, :end] == before) | (held[0, :end] == large)
-            if passed.any():
-                yield rows(held[2, :end][passed], None, held[0, :end][passed], held[1, :end][passed])
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
             held = held[:, end:]
 
-    return (members.select("group", "start", "node").repartition("group").sortWithinPartitions("group")
-            .mapInArrow(link, "a long, b long, `group` long, start long"))
+    return (members.select("group", F.col("start").cast("long"), "node").repartition("group")
+            .sortWithinPartitions("group", "start").mapInArrow(link, "a long, b long"))
+
+
+def narrowed(members: DataFrame, free: int) -> DataFrame:
+    """Each member in four smaller groups, of which two linked fingerprints share one.
+
+    The last ``free`` bits of ``rest`` may still differ within a group, in 3
+    places at most: of four parts, one is equal.  It leaves ``rest``.
+    """
+    width = free // 4
+    parts = []
+    for low in range(0, 4 * width, width):
+        part = F.shiftright("rest", low).bitwiseAND(F.lit((1 << width) - 1))
+        rest = F.shiftleft(F.shiftright("rest", low + width), low).bitwiseOR(
+            F.col("rest").bitwiseAND(F.lit((1 << low) - 1)))
+        parts.append(F.struct(F.xxhash64("group", F.lit(low), part).alias("group"), rest.cast("long").alias("rest")))
+    return members.select("node", "start", F.explode(F.array(*parts)).alias("part")).select("node", "start", "part.*")
 
 
 def link_fingerprints(nodes: DataFrame, most: int = GROUP) -> DataFrame:
-    """Edges (a, b) that connect all linked fingerprints of the column ``node``."""
-    keyed = nodes.select("node", F.explode(ring_keys(F.col("node"))).alias("group")).withColumn(
-        "start", F.shiftright("group", 29))
-    found = stored(link_groups(keyed, most), "links")
-    large = found.where("b is null").select(F.col("a").alias("node"), "group", "start")
-    blocks = large.groupBy("group").agg(F.ceil(2 * F.count(F.lit(1)) / most).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pairs = (large.join(blocks, "group").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .where("own <> other")
-             .withColumn("group", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))))
-    return found.where("b is not null").select("a", "b").union(link_groups(pairs, None).select("a", "b"))
+    """Edges (a, b) that connect all linked fingerprints of the column ``node``, each of which occurs once."""
+    ring = F.expr("shiftleft(node, 8 * start) | shiftrightunsigned(node, 64 - 8 * start)")
+    other = F.expr("shiftrightunsigned(ring, 24 + 12 * half) & 4095")
+    members = nodes.select("node", F.explode(ring_keys(F.col("node"))).alias("group")).withColumns({
+        "start": F.shiftright("group", 29).cast("int"),
+        "half": F.shiftright("group", 28).bitwiseAND(F.lit(1)).cast("int")}).withColumn("ring", ring).select(
+            "node", "start", "group", F.shiftleft(other, 24).bitwiseOR(F.col("ring").bitwiseAND(F.lit(0xFFFFFF))).alias("rest"))
+    free, edges = FREE_BITS, []
+    while free > MAX_BITS:                                     # fingerprints with fewer free bits are all linked
+        large = stored(members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+                       .select("group"), "large-groups")
+        if large.isEmpty():
+            break
+        edges.append(stored(link_groups(members.join(large, "group", "left_anti")), "links"))
+        members = stored(narrowed(members.join(large, "group", "left_semi"), free), "narrowed-groups")
+        free -= free // 4
+    return reduce(DataFrame.union, edges, link_groups(members))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -172,7 +189,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates of a smaller id, unchanged."""
+    """The documents without near-duplicates of a smaller id, unchanged.
+
+    Rows that cannot be told apart by their ids stay: those without an id, and all
+    rows of the smallest id of a group.
+    """
     extra = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra")).distinct()
     return docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti")
 
