@@ -190,3 +190,15 @@ def test_tool_key_scope_on_the_aligned_table(spark):
     got = {(r["s"], r["k"]): (r["presence"], r["db_value"]) for r in rows}
     assert got == {("1", "A "): ("tool_only", None), ("1", "A"): ("db_only", D(5)),
                    ("2", " "): ("tool_only", None)}
+
+
+def test_failures_come_first(spark):
+    """Each metric's rows: failed keys, then the others, both by key with missing keys last."""
+    rows = [("t", "b", True), ("t", None, False), ("t", "c", False), ("t", "a", True), ("t", None, True),
+            ("u", "b", False), ("u", "a", True)]
+    long = spark.createDataFrame(rows, "tool_field STRING, k STRING, passed BOOLEAN").selectExpr(
+        "*", "'1' AS tool_value", "'2' AS db_value", "1 AS diff")
+    out = report.failures_first(long, KEYS).orderBy("tool_field", "position").collect()
+    assert [(r.tool_field, r.position, r.k, r.passed) for r in out] == [
+        ("t", 1, "c", False), ("t", 2, None, False), ("t", 3, "a", True), ("t", 4, "b", True), ("t", 5, None, True),
+        ("u", 1, "b", False), ("u", 2, "a", True)]
