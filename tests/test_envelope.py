@@ -1,6 +1,7 @@
 """Decoding landed responses: status classes, record lists, totals, field text."""
 import json
 
+import pyarrow as pa
 from hypothesis import given, strategies as st
 from pyspark.sql import functions as F
 
@@ -227,3 +228,12 @@ def test_landing_publishes_its_four_tables_together(spark, tmp_path):
     assert {r.response_id for r in tables["response_rejects"].collect()} == {7, 8, 9, 11, 12, 61, 99}
     assert tables["page_audit"].count() == len(PAYLOADS) + 2
     assert [r.request_id for r in tables["skipped_batches"].collect()] == ["z"]
+
+
+def test_pages_are_parsed_in_portions_of_bounded_size():
+    size = envelope.PORTION // 4 + 1
+    texts = ["x" * size, None, "é" * size, "x" * size, "x" * (3 * size), "x" * (5 * size), None, "x"]
+    batch = pa.RecordBatch.from_pydict({"payload": texts})
+    portions = [p.column("payload").to_pylist() for p in envelope._portions(batch)]
+    assert sum(portions, []) == texts
+    assert all(len(p) == 1 or sum(len((t or "").encode()) for t in p) <= envelope.PORTION for p in portions)
