@@ -237,3 +237,13 @@ def test_pages_are_parsed_in_portions_of_bounded_size():
     portions = [p.column("payload").to_pylist() for p in envelope._portions(batch)]
     assert sum(portions, []) == texts
     assert all(len(p) == 1 or sum(len((t or "").encode()) for t in p) <= envelope.PORTION for p in portions)
+
+
+def test_counting_calls_makes_no_records(spark):
+    calls = _responses(spark)
+    counted = envelope.count_records(calls)
+    assert "items" not in counted.columns
+    decoded = envelope.with_counts(envelope.decode(calls))
+    assert sorted(map(str, counted.collect())) == sorted(map(str, decoded.drop("items").collect()))
+    plan = landing.skipped_batches(calls)._jdf.queryExecution().optimizedPlan().toString()
+    assert "items" not in plan and "n_records" in plan

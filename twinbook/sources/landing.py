@@ -22,8 +22,8 @@ DEFAULT_MAX_PAGES = 1000
 
 
 def _per_call(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
-    d = decoded if decoded is not None else envelope.decode(responses)
-    return d.withColumn("n_records", F.coalesce(F.size("items"), F.lit(0)))
+    calls = envelope.count_records(responses) if decoded is None else envelope.with_counts(decoded)
+    return calls.withColumn("n_records", F.coalesce("n_records", F.lit(0)))
 
 
 def page_audit(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
