@@ -202,3 +202,14 @@ def test_failures_come_first(spark):
     assert [(r.tool_field, r.position, r.k, r.passed) for r in out] == [
         ("t", 1, "c", False), ("t", 2, None, False), ("t", 3, "a", True), ("t", 4, "b", True), ("t", 5, None, True),
         ("u", 1, "b", False), ("u", 2, "a", True)]
+
+
+def test_many_text_metrics_make_code_that_the_jvm_compiles(spark):
+    names = [f"m{i}" for i in range(22)]
+    rows = spark.createDataFrame([("a", *["1.5"] * 21, "--"), ("a", *["2"] * 22)], ["k", *names])
+    sums = compare.side_sums(rows, rows, ["k"], [(m, m) for m in names]).collect()
+    assert [sums[0][f"{s}{i}"] for i in range(22) for s in ("_t", "_d")] == [D("3.5")] * 42 + [D(2)] * 2
+    plan = compare.aligned(rows, ["k"], names, "tool")._jdf.queryExecution()
+    stages = plan.debug().codegenToSeq()
+    longest = max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+    assert longest < 8000                                     # HotSpot only interprets longer methods

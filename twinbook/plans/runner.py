@@ -24,6 +24,8 @@ from twinbook.session import work_dir
 from twinbook.sources import envelope, landing, versions
 from twinbook.sources.tables import Tables
 
+# Cases, or tools to decode, that are worked on at a time.
+SIDE_BY_SIDE = 4
 DETAIL_COLUMNS = ("case_name", "metric", "period", "position")
 
 
@@ -55,14 +57,22 @@ def run_case(t: Tables, case: str | UserCase, out_dir: str, cleaner=None) -> Dat
 
     Returns the stored long comparison table.
     """
+    result, long = write_case(t, case, out_dir, cleaner)
+    result.publish()
+    return long
+
+
+def write_case(t: Tables, case: str | UserCase, out_dir: str, cleaner=None) -> tuple[versions.Result, DataFrame]:
+    """Write all tables of one case; return them, still to be published, and the long comparison table."""
     spark = t.spark
     spec, build = (case.spec, case.sides) if isinstance(case, UserCase) else C.CASES[case]
     result = versions.Result(spark, out_dir, result_name(spec))
     if t.decoded_calls(spec.tool_name) is None:
-        calls = envelope.decode(C.calls_of(t, spec.tool_name))
+        calls = envelope.with_counts(envelope.decode(C.calls_of(t, spec.tool_name)))
         t.use_decoded(result.write(calls, "decoded_calls"), spec.tool_name)
     sides = build(t)
-    sides.tool, sides.db = result.write(sides.tool, "tool_side"), result.write(sides.db, "db_side")
+    with ThreadPoolExecutor(2) as pool:
+        sides.tool, sides.db = pool.map(result.write, (sides.tool, sides.db), ("tool_side", "db_side"))
     long = result.write(C.reconcile_case(sides, cleaner), "long")
     calls, decoded = C.calls_of(t, spec.tool_name), t.decoded_calls(spec.tool_name)
     context = ("case_name STRING, tool_name STRING, table_name STRING, period STRING, tolerance DOUBLE",
@@ -90,26 +100,41 @@ def run_case(t: Tables, case: str | UserCase, out_dir: str, cleaner=None) -> Dat
         jobs += [pool.submit(write_report, name) for name in reports]
         for job in jobs:
             job.result()
-    result.publish()
-    return long
+    return result, long
 
 
-def store_decoded(t: Tables, path: str) -> Tables:
-    """Decode every landed call once, store it, and let the cases read it.
+def store_decoded(t: Tables, path: str, names=None) -> Tables:
+    """Decode the landed calls of every case once, store them by tool, and let the cases read them.
 
     Decoding JSON is the costliest step and every case needs it; storing the
     decoded calls also cuts the lineage, so a lost executor re-reads the stored
-    table instead of re-decoding.
+    table instead of re-decoding.  A case reads the calls of its own tool only.  The
+    records' own JSON text is left out: cases read fields.
+
+    Returns the tables to run the cases on; ``t`` stays as it is.
     """
-    envelope.decode(t.tool_responses).write.parquet(path)
-    return t.use_decoded(t.spark.read.parquet(path))
+    def store(tool: str) -> DataFrame:
+        decoded = envelope.with_counts(envelope.decode(C.calls_of(t, tool), record_text=False))
+        decoded.write.parquet(f"{path}/{tool}")
+        return t.spark.read.schema(decoded.schema).parquet(f"{path}/{tool}")
+
+    tools = list(dict.fromkeys(C.CASES[name][0].tool_name for name in names or C.CASES))
+    out = t.replacing()
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        for tool, stored in zip(tools, pool.map(store, tools)):
+            out.use_decoded(stored, tool)
+    return out
 
 
 def run_suite(t: Tables, out_dir: str, names=None) -> DataFrame:
-    """Run every case; return the combined run log published under ``out_dir``."""
-    store_decoded(t, work_dir(t.spark, "decoded-calls"))
-    for name in names or C.CASES:
-        run_case(t, name, out_dir)
+    """Run every case; return the combined run log published under ``out_dir``.
+
+    Much of a case is planning and small jobs, so some cases run side by side.
+    """
+    t = store_decoded(t, work_dir(t.spark, "decoded-calls"), names)
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        for result, _ in pool.map(lambda name: write_case(t, name, out_dir), names or C.CASES):
+            result.publish()
     return versions.current(t.spark, out_dir, "run_log")
 
 
@@ -119,7 +144,7 @@ def suite_summary(t: Tables, names=None, work: str | None = None) -> DataFrame:
     With ``work`` the decoded calls are stored there once and shared by all cases.
     """
     if work is not None:
-        store_decoded(t, f"{work}/decoded_calls")
+        t = store_decoded(t, f"{work}/decoded_calls", names)
     parts = []
     for name in names or C.CASES:
         spec, build = C.CASES[name]
